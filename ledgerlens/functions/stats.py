@@ -2,13 +2,14 @@
 
 Spark's exact ``percentile``/``median`` keeps every distinct value of a column in
 a single aggregation buffer, which does not survive a table-wide median over
-billions of rows. Here each wanted rank is first bracketed with
-``percentile_approx``, whose rank error is at most n/accuracy, in the same pass
-that counts the values. A second pass counts the values below each bracket and
-returns the distinct values inside it with their counts: a set whose size is
-bounded by the sketch's accuracy (about 4n/accuracy values), never by n. The
-rank is then resolved among those. Several columns share both passes. If a
-bracket misses its rank, the sketch is refined and the step repeated.
+billions of rows. Here the values are put in long form (group, value) and each
+wanted rank is first bracketed with ``percentile_approx``, whose rank error is at
+most n/accuracy, in the same pass that counts the values. A second pass counts
+the values below each bracket and returns the distinct values inside it with
+their counts: a set bounded by the sketch's accuracy (about 4n/accuracy values
+per group), never by n. The rank is resolved among those. Any number of groups
+(columns) share the two passes. If a bracket misses its rank (ties can make it
+tight), it is widened and the step repeated.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import finite, nan_to_null
+from ledgerlens.functions import sqltext as sqlt
+from ledgerlens.functions.numeric import finite
 
 # Rank error of the bracketing sketch is n / ACCURACY.
 ACCURACY = 100_000
@@ -32,46 +34,67 @@ def _ranks(n: int, q: float) -> tuple[int, int, float]:
     return lo + 1, hi + 1, pos - lo
 
 
-def exact_quantiles_many(df: DataFrame, columns: dict[str, Column], qs: list[float],
+def _long(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
+    """(g, v) rows: group index and the value as a double, NaN and NULL dropped."""
+    if all(isinstance(e, str) for e in columns.values()):
+        exprs = [f"named_struct('g', {i}, 'v', {sqlt.nan_to_null(e)})" for i, e in enumerate(columns.values())]
+        arr = F.expr(sqlt.array_of(exprs))
+    else:
+        arr = F.array(*[F.struct(F.lit(i).alias("g"), F.nanvl(e.cast("double"), F.lit(None).cast("double")).alias("v"))
+                        for i, e in enumerate(columns.values())])
+    return df.select(F.explode(arr).alias("s")).select("s.g", "s.v").where(F.col("v").isNotNull())
+
+
+def exact_quantiles_many(df: DataFrame, columns: dict[str, Column | str], qs: list[float],
                          accuracy: int = ACCURACY) -> dict[str, list[float | None]]:
-    """Exact quantiles, linear interpolation between order statistics, nulls ignored.
+    """Exact quantiles per column, linear interpolation between order statistics.
 
-    ``columns`` maps a name to an expression (NaN is treated as NULL). For
-    q = 0.5 and an even count this is the mean of the two middle values.
+    ``columns`` maps a name to an expression (Column or SQL text); NULL and NaN
+    are ignored. For q = 0.5 and an even count this is the mean of the two middle
+    values.
     """
     names = list(columns)
-    vals = df.select(*[nan_to_null(e.cast("double")).alias(f"v{i}") for i, e in enumerate(columns.values())])
-    out: dict[str, list[float | None]] = {}
-    pending = list(range(len(names)))
-    counts: dict[int, int] = {}
+    long = _long(df, columns)
+    res = grouped_quantiles(long, "g", "v", qs, accuracy)
+    return {name: res.get(i, [None for _ in qs]) for i, name in enumerate(names)}
+
+
+def grouped_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
+                      accuracy: int = ACCURACY) -> dict:
+    """Exact quantiles of ``value`` per ``group`` over a long (group, value) frame."""
+    out: dict = {}
+    counts: dict = {}
+    pending: set | None = None
     attempt = 0
-    while pending:
-        # Fractions around each q: the sketch's own error, widened by a few ranks
-        # (relative to the count, once known) on every retry.
-        slack = {i: 2.0 / accuracy + (4.0 * attempt / counts[i] if counts.get(i) else 0.0) for i in pending}
-        fr = {i: sorted({min(1.0, max(0.0, q + d * slack[i])) for q in qs for d in (-1, 1)}) for i in pending}
-        aggs = []
-        for i in pending:
-            aggs += [F.count(f"v{i}").alias(f"n{i}"), F.percentile_approx(f"v{i}", fr[i], accuracy).alias(f"b{i}")]
-        first = vals.agg(*aggs).first()
-        brackets: dict[int, list[tuple[float, float]]] = {}
-        for i in list(pending):
-            n = first[f"n{i}"]
-            counts[i] = n
-            if n == 0:
-                out[names[i]] = [None for _ in qs]
-                pending.remove(i)
-                continue
-            b = dict(zip(fr[i], first[f"b{i}"]))
-            brackets[i] = [(float(b[min(1.0, max(0.0, q - slack[i]))]), float(b[min(1.0, max(0.0, q + slack[i]))]))
-                           for q in qs]
+    while pending is None or pending:
+        # The sketch's own error, widened by a few ranks of the smallest group on
+        # every retry (ties and tiny groups can make a bracket too tight).
+        step = 2.0 / accuracy + (4.0 * attempt / max(1, min(counts.values())) if counts else 0.0)
+        fr = sorted({min(1.0, max(0.0, q + d * step)) for q in qs for d in (-1, 0, 1)})
+        frac_sql = "array(" + ", ".join(repr(x) for x in fr) + ")"
+        src = long if pending is None else long.where(F.col(group).isin(list(pending)))
+        sketch = src.groupBy(group).agg(F.count(value).alias("n"),
+                                        F.expr(f"percentile_approx({value}, {frac_sql}, {accuracy})").alias("b"))
+        brackets = {}
+        for r in sketch.collect():
+            n = r["n"]
+            counts[r[group]] = n
+            b = dict(zip(fr, r["b"]))
+            per_q = []
+            for q in qs:
+                lo_v = b[min(1.0, max(0.0, q - step))]
+                hi_v = b[min(1.0, max(0.0, q + step))]
+                per_q.append((float(lo_v), float(hi_v)))
+            brackets[r[group]] = per_q
+        if pending is None:
+            pending = set(brackets)
         if not brackets:
             break
-        found = _resolve(vals, brackets, counts, qs)
-        for i, res in found.items():
-            if res is not None:
-                out[names[i]] = res
-                pending.remove(i)
+        found = _resolve(long, group, value, brackets, counts, qs)
+        for g, v in found.items():
+            if v is not None:
+                out[g] = v
+                pending.discard(g)
         if pending:
             attempt += 1
             if attempt > 8:
@@ -80,53 +103,48 @@ def exact_quantiles_many(df: DataFrame, columns: dict[str, Column], qs: list[flo
     return out
 
 
-def _resolve(vals: DataFrame, brackets: dict[int, list[tuple[float, float]]], counts: dict[int, int],
-             qs: list[float]) -> dict[int, list[float] | None]:
-    """Second pass: per column and bracket, the count below and the values inside."""
-    parts = []
-    for i, bs in brackets.items():
-        for j, (lo, hi) in enumerate(bs):
-            v = F.col(f"v{i}")
-            parts.append(F.when(v <= F.lit(hi), F.struct(
-                F.lit(i).alias("col"), F.lit(j).alias("q"),
-                F.when(v >= F.lit(lo), v).alias("v"))))
-    exploded = vals.select(F.explode(F.array(*parts)).alias("s")).where(F.col("s").isNotNull())
-    rows = (exploded.groupBy(F.col("s.col").alias("col"), F.col("s.q").alias("q"), F.col("s.v").alias("v"))
-            .agg(F.count(F.lit(1)).alias("c")).collect())
-    table: dict[tuple[int, int], dict] = {}
-    for r in rows:
-        entry = table.setdefault((r["col"], r["q"]), {"below": 0, "inside": []})
-        if r["v"] is None:
-            entry["below"] += r["c"]
+def _resolve(long: DataFrame, group: str, value: str, brackets: dict, counts: dict, qs: list[float]) -> dict:
+    """Per group and bracket: the count below it and the distinct values inside it."""
+    spark = long.sparkSession
+    rows = [(int(g), j, lo, hi) for g, bs in brackets.items() for j, (lo, hi) in enumerate(bs)]
+    table = spark.createDataFrame(rows, f"{group} long, q int, lo double, hi double")
+    joined = long.join(F.broadcast(table), group).where(F.col(value) <= F.col("hi"))
+    inside = F.when(F.col(value) >= F.col("lo"), F.col(value))
+    got = joined.groupBy(group, "q", inside.alias("x")).agg(F.count(F.lit(1)).alias("c")).collect()
+    acc: dict = {}
+    for r in got:
+        e = acc.setdefault((r[group], r["q"]), {"below": 0, "inside": []})
+        if r["x"] is None:
+            e["below"] += r["c"]
         else:
-            entry["inside"].append((r["v"], r["c"]))
-    result: dict[int, list[float] | None] = {}
-    for i, bs in brackets.items():
-        n = counts[i]
-        values: list[float] = []
+            e["inside"].append((r["x"], r["c"]))
+    result: dict = {}
+    for g in brackets:
+        n = counts[g]
+        vals = []
         ok = True
         for j, q in enumerate(qs):
-            entry = table.get((i, j), {"below": 0, "inside": []})
-            inside = sorted(entry["inside"])
-            total_inside = sum(c for _, c in inside)
+            e = acc.get((g, j), {"below": 0, "inside": []})
+            inside_vals = sorted(e["inside"])
+            total = sum(c for _, c in inside_vals)
             k1, k2, w = _ranks(n, q)
             picks = []
             for k in (k1, k2):
-                r = k - entry["below"]
-                if r < 1 or r > total_inside:
+                r_ = k - e["below"]
+                if r_ < 1 or r_ > total:
                     ok = False
                     break
                 run = 0
-                for v, c in inside:
+                for v, c in inside_vals:
                     run += c
-                    if run >= r:
+                    if run >= r_:
                         picks.append(v)
                         break
             if not ok:
                 break
             a, b = picks
-            values.append(a if k1 == k2 or w == 0 else a + (b - a) * w)
-        result[i] = values if ok else None
+            vals.append(a if k1 == k2 or w == 0 else a + (b - a) * w)
+        result[g] = vals if ok else None
     return result
 
 
@@ -141,7 +159,7 @@ def exact_median(df: DataFrame, column: str | Column, *, finite_only: bool = Fal
     return exact_quantiles(df, column, [0.5], finite_only=finite_only)[0]
 
 
-def exact_medians(df: DataFrame, columns: dict[str, Column]) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, columns: dict[str, Column | str]) -> dict[str, float | None]:
     """Exact medians of several expressions in two shared passes."""
     res = exact_quantiles_many(df, columns, [0.5])
     return {k: v[0] for k, v in res.items()}

@@ -72,13 +72,13 @@ def add_rule_score(df: DataFrame, revenue_median: float | None) -> DataFrame:
     for _, weight, hit in rule_hits(df, revenue_median):
         total = total + F.when(hit, F.lit(weight)).otherwise(F.lit(0.0))
         count = count + F.when(hit, F.lit(1)).otherwise(F.lit(0))
-    return df.withColumns({"rule_sum": total, "n_rules": count.cast("int")})
+    return df.select("*", total.alias("rule_sum"), count.cast("int").alias("n_rules"))
 
 
 def add_fraud_label(df: DataFrame) -> DataFrame:
     """score = clip(rule_sum / 1.5, 0, 1); Fraud = score > 0.5."""
     score = clip01(F.col("rule_sum") / F.lit(1.5))
-    return df.withColumn("score", score).withColumn("Fraud", (F.col("score") > F.lit(0.5)).cast("int"))
+    return df.select("*", score.alias("score"), (score > F.lit(0.5)).cast("int").alias("Fraud"))
 
 
 def jitter(seed: int = SEED) -> Column:
@@ -89,7 +89,7 @@ def jitter(seed: int = SEED) -> Column:
 
 def add_jittered_probability(df: DataFrame, seed: int = SEED) -> DataFrame:
     """FraudProbability = clip(score + offset, 0, 1); the label is not changed."""
-    return df.withColumn("FraudProbability", clip01(F.col("score") + jitter(seed)))
+    return df.select("*", clip01(F.col("score") + jitter(seed)).alias("FraudProbability"))
 
 
 def label(df: DataFrame, revenue_median: float | None | str = "compute") -> tuple[DataFrame, float | None]:

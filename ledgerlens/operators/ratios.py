@@ -122,33 +122,31 @@ def _present(df: DataFrame) -> set[str]:
     return set(df.columns)
 
 
-def add_ratio_group(df: DataFrame, group: dict[str, Formula], present: set[str]) -> tuple[DataFrame, set[str]]:
-    """Add one group of ratios. Returns the frame and the ratios actually computed."""
-    computed: set[str] = set()
+def ratio_exprs(present: set[str]) -> tuple[dict[str, Column], set[str]]:
+    """The 27 plain ratio expressions (NULL where an input column is absent)."""
     exprs: dict[str, Column] = {}
-    for name, (inputs, formula) in group.items():
-        if all(i in present for i in inputs):
-            exprs[name] = formula()
-            computed.add(name)
-        else:
-            exprs[name] = null_double()
-    return df.withColumns(exprs), computed
+    computed: set[str] = set()
+    for group in GROUPS.values():
+        for name, (inputs, formula) in group.items():
+            if all(i in present for i in inputs):
+                exprs[name] = formula()
+                computed.add(name)
+            else:
+                exprs[name] = null_double()
+    return exprs, computed
 
 
 def add_ratios(df: DataFrame) -> tuple[DataFrame, set[str]]:
-    """Add the 27 plain ratios (all but the two scores). Returns the computed set."""
+    """Add the 27 plain ratios (all but the two scores) in one projection."""
     present = _present(df)
+    base = df
     if "Inventory" not in present:
         # The quick ratio counts a missing inventory as zero, column absent or not;
         # a temporary NULL column lets its formula stay the same.
-        df = df.withColumn("Inventory", null_double())
-    computed: set[str] = set()
-    for group in GROUPS.values():
-        df, done = add_ratio_group(df, group, present)
-        computed |= done
-    if "Inventory" not in present:
-        df = df.drop("Inventory")
-    return df, computed
+        base = df.withColumn("Inventory", null_double())
+    exprs, computed = ratio_exprs(present)
+    out = base.select(*[F.col(f"`{c}`") for c in df.columns], *[e.alias(n) for n, e in exprs.items()])
+    return out, computed
 
 
 def altman_z_expr(computed: set[str]) -> Column:
@@ -209,8 +207,8 @@ def table_medians(with_ratios: DataFrame, computed: set[str]) -> tuple[float | N
 
 def add_scores(df: DataFrame, computed: set[str], dsr_median: float | None) -> DataFrame:
     """AltmanZScore and BeneishMScore on a frame that has the 27 plain ratios."""
-    df = df.withColumn("AltmanZScore", altman_z_expr(computed))
-    return df.withColumn("BeneishMScore", beneish_m_expr(computed, dsr_median))
+    return df.select("*", altman_z_expr(computed).alias("AltmanZScore"),
+                     beneish_m_expr(computed, dsr_median).alias("BeneishMScore"))
 
 
 def score_computed(computed: set[str]) -> set[str]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import sqltext as sqlt
 from ledgerlens.functions.items import ITEM_NAMES, item_name
 
 KEYS = ["company", "period"]
@@ -76,14 +77,18 @@ def wide_statements(cells: DataFrame, item_keys: list[str] | None = None, named:
     """One row per statement, one double column per item key in code-point order.
 
     Columns carry the dictionary name when ``named`` (the raw key otherwise).
-    Passing ``item_keys`` skips the small job that finds them.
+    Each statement's cells are gathered into one map (a statement has at most a
+    few hundred cells), and the columns are read out of it; this keeps the plan
+    small however many item keys there are. Passing ``item_keys`` skips the small
+    job that finds them.
     """
     if item_keys is None:
         item_keys = distinct_item_keys(cells)
-    pivoted = cells.groupBy(*KEYS).pivot("item_key", item_keys).agg(F.first("amount"))
-    if not named:
-        return pivoted
-    return pivoted.select(*KEYS, *[F.col(f"`{k}`").alias(item_name(k)) for k in item_keys])
+    per_statement = cells.groupBy(*KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct("item_key", "amount"))).alias("_cells"))
+    return per_statement.selectExpr(*KEYS, *[
+        f"_cells[{sqlt.text(k)}] AS {sqlt.ident(item_name(k) if named else k)}" for k in item_keys
+    ])
 
 
 def build_statements(items: DataFrame) -> tuple[DataFrame, list[str]]:

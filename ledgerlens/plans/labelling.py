@@ -9,6 +9,7 @@ lost executor costs a re-read, not a rebuild from the feed.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -69,14 +70,40 @@ def label_statements_frame(statements: DataFrame, item_keys: list[str]) -> Label
     return Labelled(labelled, item_keys, rat.score_computed(computed), dsr_median, revenue_median)
 
 
-def build_labelled(spark: SparkSession, data_dir: str, materialise: bool = True) -> Labelled:
-    """Run the labelling chain over the feed in ``data_dir``."""
+# Labelled tables already built in this application, by feed snapshot. The
+# table is a reliable checkpoint, so reusing it is as safe as re-reading a
+# written table; a changed feed file has a new snapshot key and is rebuilt.
+_BUILT: dict[tuple, Labelled] = {}
+
+
+def _snapshot_key(spark: SparkSession, data_dir: str) -> tuple:
+    path = tables.table_path(data_dir, "line_items")
+    try:
+        st_ = os.stat(path)
+        stamp = (st_.st_mtime_ns, st_.st_size)
+    except OSError:
+        stamp = None
+    return (spark.sparkContext.applicationId, os.path.abspath(path), stamp)
+
+
+def build_labelled(spark: SparkSession, data_dir: str, materialise: bool = True, reuse: bool = True) -> Labelled:
+    """Run the labelling chain over the feed in ``data_dir``.
+
+    The materialised result is kept for the life of the application and reused
+    by later jobs over the same, unchanged feed; ``reuse=False`` rebuilds.
+    """
     ensure_checkpoint_dir(spark)
+    key = _snapshot_key(spark, data_dir)
+    if reuse and key in _BUILT and key[2] is not None:
+        cached = _BUILT[key]
+        return Labelled(cached.table, list(cached.item_keys), set(cached.computed), cached.dsr_median,
+                        cached.revenue_median)
     items = tables.read_line_items(spark, data_dir)
     statements, keys = statements_from_items(items)
     result = label_statements_frame(statements, keys)
     if materialise:
         result.table = result.table.checkpoint(eager=True)
+        _BUILT[key] = result
     return result
 
 

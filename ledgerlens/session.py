@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Item keys and company names are compared exactly: 'balancesheet_23' and
     # 'BalanceSheet_23' are different items and become different columns.
     "spark.sql.caseSensitive": "true",
