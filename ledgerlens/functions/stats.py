@@ -34,19 +34,23 @@ def _ranks(n: int, q: float) -> tuple[int, int, float]:
     return lo + 1, hi + 1, pos - lo
 
 
-def _long(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
-    """(g, v) rows: group index and the value as a double, NaN and NULL dropped."""
+def _long(df: DataFrame, columns: dict[str, Column | str], finite_only: bool = False) -> DataFrame:
+    """(g, v) rows: column index and value as a double; NULL and NaN (and with
+    ``finite_only`` also infinities) dropped. The cleaning runs once per exploded
+    value, so the projection stays small however many columns there are."""
     if all(isinstance(e, str) for e in columns.values()):
-        exprs = [f"named_struct('g', {i}, 'v', {sqlt.nan_to_null(e)})" for i, e in enumerate(columns.values())]
-        arr = F.expr(sqlt.array_of(exprs))
+        arr = F.expr(sqlt.array_of([f"CAST({e} AS DOUBLE)" for e in columns.values()]))
     else:
-        arr = F.array(*[F.struct(F.lit(i).alias("g"), F.nanvl(e.cast("double"), F.lit(None).cast("double")).alias("v"))
-                        for i, e in enumerate(columns.values())])
-    return df.select(F.explode(arr).alias("s")).select("s.g", "s.v").where(F.col("v").isNotNull())
+        arr = F.array(*[e.cast("double") for e in columns.values()])
+    long = df.select(F.posexplode(arr).alias("g", "v"))
+    keep = F.col("v").isNotNull() & ~F.isnan("v")
+    if finite_only:
+        keep = keep & (F.abs("v") != F.lit(float("inf")))
+    return long.where(keep)
 
 
 def exact_quantiles_many(df: DataFrame, columns: dict[str, Column | str], qs: list[float],
-                         accuracy: int = ACCURACY) -> dict[str, list[float | None]]:
+                         accuracy: int = ACCURACY, finite_only: bool = False) -> dict[str, list[float | None]]:
     """Exact quantiles per column, linear interpolation between order statistics.
 
     ``columns`` maps a name to an expression (Column or SQL text); NULL and NaN
@@ -54,7 +58,7 @@ def exact_quantiles_many(df: DataFrame, columns: dict[str, Column | str], qs: li
     values.
     """
     names = list(columns)
-    long = _long(df, columns)
+    long = _long(df, columns, finite_only)
     res = grouped_quantiles(long, "g", "v", qs, accuracy)
     return {name: res.get(i, [None for _ in qs]) for i, name in enumerate(names)}
 

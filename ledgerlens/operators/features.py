@@ -206,23 +206,47 @@ class FeatureStats:
                 for f, fl in zip(self.features, self.fill)]
 
     def scaled(self, df: DataFrame) -> Column:
-        """The filled, standardised features as one array column."""
-        out = []
-        for x, mu, sd in zip(self.filled(df), self.mean, self.std):
-            out.append("CAST(0.0 AS DOUBLE)" if not sd else f"(({x}) - {sqlt.double(mu)}) / {sqlt.double(sd)}")
-        return F.expr(sqlt.array_of(out))
+        """The filled, standardised features as one array column.
+
+        One lambda over the raw feature array with the statistics as constant
+        arrays, instead of one expression per feature.
+        """
+        def lit_array(values: list[float]) -> str:
+            return sqlt.array_of([sqlt.double(float(v)) for v in values])
+
+        raw = raw_feature_array(df, self.features)
+        params = F.expr(f"arrays_zip({lit_array(self.fill)}, {lit_array(self.mean)}, {lit_array(self.std)})")
+        return F.zip_with(raw, params, lambda x, p: F.when(
+            p["2"] == 0, F.lit(0.0)).otherwise(
+            (F.coalesce(F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x), p["0"]) - p["1"]) / p["2"]))
+
+
+def raw_feature_array(df: DataFrame, features: list[str]) -> Column:
+    """The listed columns as one array of doubles (an absent column is NULL)."""
+    cols = set(df.columns)
+    return F.expr(sqlt.array_of([f"CAST({sqlt.ident(f)} AS DOUBLE)" if f in cols else "CAST(NULL AS DOUBLE)"
+                                 for f in features]))
 
 
 def fit_feature_stats(df: DataFrame, features: list[str]) -> FeatureStats:
-    """Exact medians (finite values), then mean and population std of the filled columns."""
-    fin = {f: sqlt.finite(sqlt.ident(f)) for f in features}
-    q = exact_quantiles_many(df, fin, [0.5])
-    counts = df.agg(*[F.expr(f"count({fin[f]})").alias(f"n{j}") for j, f in enumerate(features)]).first()
+    """Exact medians of the finite values, then mean and population std after filling.
+
+    Works on the long form (feature position, value) so two small aggregations
+    serve any number of features.
+    """
+    raw = df.select(raw_feature_array(df, features).alias("x")).persist()
+    q = exact_quantiles_many(raw, {f: F.col("x")[i] for i, f in enumerate(features)}, [0.5], finite_only=True)
     median = [q[f][0] for f in features]
     fill = [m if m is not None else 0.0 for m in median]
-    filled = [f"coalesce({fin[f]}, {sqlt.double(fl)})" for f, fl in zip(features, fill)]
-    row = df.agg(*[F.expr(e) for j, x in enumerate(filled) for e in (
-        f"avg({x}) AS m{j}", f"stddev_pop({x}) AS s{j}")]).first()
-    return FeatureStats(features, [counts[f"n{j}"] for j in range(len(features))], median, fill,
-                        [row[f"m{j}"] or 0.0 for j in range(len(features))],
-                        [row[f"s{j}"] or 0.0 for j in range(len(features))])
+    fills = F.array(*[F.lit(float(v)) for v in fill]) if len(fill) < 64 else F.expr(
+        sqlt.array_of([sqlt.double(float(v)) for v in fill]))
+    long = raw.select(F.posexplode("x").alias("g", "v"))
+    finite_v = F.when(~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))), F.col("v"))
+    filled = F.coalesce(finite_v, F.element_at(fills, F.col("g") + 1))
+    agg = long.groupBy("g").agg(F.count(finite_v).alias("n"), F.avg(filled).alias("m"),
+                                F.stddev_pop(filled).alias("s")).collect()
+    raw.unpersist()
+    by = {r["g"]: r for r in agg}
+    return FeatureStats(features, [int(by[i]["n"]) if i in by else 0 for i in range(len(features))], median, fill,
+                        [float(by[i]["m"] or 0.0) if i in by else 0.0 for i in range(len(features))],
+                        [float(by[i]["s"] or 0.0) if i in by else 0.0 for i in range(len(features))])
