@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import sqltext as sqlt
 from ledgerlens.functions.items import ITEM_NAMES
 from ledgerlens.operators import labels as lab
 from ledgerlens.operators import profile as prof
@@ -22,6 +23,7 @@ from ledgerlens.plans.labelling import Labelled, build_labelled, statements_from
 from ledgerlens.session import ensure_checkpoint_dir, work_dir
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import DERIVED_COLUMNS
+from ledgerlens.streaming import store as store_mod
 
 KEYS = ["company", "period"]
 log = logging.getLogger(__name__)
@@ -305,3 +307,31 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.approx_indicator_quantiles(_labelled(spark, data_dir).table)
 
+
+
+# Loads before this instant seed the store; later loads are merged into it.
+UPSERT_SPLIT = "2016-01-01 00:00:00"
+
+
+def upsert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells after seeding a store with early loads and merging the later ones."""
+    items = tables.raw_line_items(spark, data_dir)
+    store_dir = _run_dir(spark, "cell-store")
+    cells = store_mod.upsert_statements(spark, items, store_dir, UPSERT_SPLIT)
+    wide = st.wide_statements(cells, None, named=False)
+    wide.write.mode("overwrite").parquet(_run_dir(spark, "statements-from-store"))
+    return cells
+
+
+def export_labelled_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the labelled table as header CSV and read the files back."""
+    labelled = _labelled(spark, data_dir)
+    table = labelled.written()
+    out = _run_dir(spark, "labelled-csv")
+    (table.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("nullValue", "")
+     .option("escape", '"').csv(out))
+    back = (spark.read.option("header", True).option("encoding", "UTF-8").option("nullValue", "")
+            .option("escape", '"').schema(table.schema).csv(out))
+    empty = F.expr("size(filter(array(" + ", ".join(
+        f"CAST({sqlt.ident(c)} AS STRING)" for c in table.columns) + "), v -> v IS NULL))")
+    return back.select("company", "period", "FraudProbability", "Fraud", empty.cast("int").alias("n_empty"))
