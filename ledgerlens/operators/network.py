@@ -252,9 +252,11 @@ def kernel_shap(f, x: np.ndarray, background: np.ndarray, n_coalitions: int, see
         weights = np.ones(len(masks))
     m = background.shape[0]
     vals = np.empty(len(masks))
-    for r, mask in enumerate(masks):
-        mixed = background * (1 - mask)[None, :] + x[None, :] * mask[None, :]
-        vals[r] = f(mixed).mean()
+    step = max(1, 8192 // max(m, 1))
+    for start in range(0, len(masks), step):
+        chunk = masks[start:start + step]
+        mixed = background[None, :, :] * (1 - chunk)[:, None, :] + x[None, None, :] * chunk[:, None, :]
+        vals[start:start + len(chunk)] = f(mixed.reshape(-1, d)).reshape(len(chunk), m).mean(axis=1)
     # Eliminate the last feature with the additivity constraint and solve.
     y = vals - base
     total = fx - base
