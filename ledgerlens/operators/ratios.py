@@ -145,7 +145,9 @@ def add_ratios(df: DataFrame) -> tuple[DataFrame, set[str]]:
         # a temporary NULL column lets its formula stay the same.
         base = df.withColumn("Inventory", null_double())
     exprs, computed = ratio_exprs(present)
-    out = base.select(*[F.col(f"`{c}`") for c in df.columns], *[e.alias(n) for n, e in exprs.items()])
+    out = base.select("*", *[e.alias(n) for n, e in exprs.items()])
+    if "Inventory" not in present:
+        out = out.drop("Inventory")
     return out, computed
 
 
