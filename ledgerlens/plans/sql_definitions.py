@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the statement and label jobs return.
+"""Independent SQL (DuckDB dialect) stating what the statement and label jobs return.
 
 Each constant is a complete query over views named like the input tables
 (``line_items``, ``metric_sheets``, ...). The test suite runs them in DuckDB and

@@ -24,6 +24,13 @@ CASES = [
     ("jittered_probability", sj.jittered_probability, S.JITTERED_PROBABILITY_SQL, ["company", "period"]),
     ("label_statements", sj.label_statements, S.LABEL_STATEMENTS_SQL, ["company", "period"]),
     ("rule_hits_summary", sj.rule_hits_summary, S.RULE_HITS_SUMMARY_SQL, ["rule"]),
+    ("profitability_ratios", sj.profitability_ratios, S.ratio_group_sql(
+        ["GrossProfitMargin", "OperatingProfitMargin", "NetProfitMargin", "ROA", "ROE"]), ["company", "period"]),
+    ("liquidity_ratios", sj.liquidity_ratios, S.ratio_group_sql(["CurrentRatio", "QuickRatio", "CashRatio"]),
+     ["company", "period"]),
+    ("altman_z", sj.altman_z, S.ratio_group_sql(["AltmanZScore"]), ["company", "period"]),
+    ("beneish_components", sj.beneish_components, S.ratio_group_sql(
+        ["DaysSalesReceivables", "AssetQualityIndex", "LeverageIndex"]), ["company", "period"]),
 ]
 
 
