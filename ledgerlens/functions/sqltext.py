@@ -35,3 +35,16 @@ def array_of(exprs: list[str]) -> str:
 
 def double(x: float) -> str:
     return f"double('{x!r}')" if x != x or x in (float("inf"), float("-inf")) else f"CAST({x!r} AS DOUBLE)"
+
+
+def ieee_div(a: str, b: str) -> str:
+    """a / b as SQL text: x/0 is ±inf by the sign of x; 0/0, NULL and NaN give NULL."""
+    a, b = nan_to_null(a), nan_to_null(b)
+    q = (f"CASE WHEN {b} = 0 THEN (CASE WHEN {a} > 0 THEN double('Infinity') "
+         f"WHEN {a} < 0 THEN double('-Infinity') END) ELSE {a} / {b} END")
+    return nan_to_null(q)
+
+
+def eps_div(a: str, b: str, eps: float = 1e-10) -> str:
+    """a / (b + eps), the guarded ratio of the statement formulas."""
+    return ieee_div(a, f"({b}) + {double(eps)}")

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import EPS, clip01, eps_div, seeded_hash32
+from ledgerlens.functions import sqltext as sqlt
+from ledgerlens.functions.numeric import EPS, clip01, seeded_hash32
 from ledgerlens.functions.stats import exact_median
 
 REV = "TotalOperatingRevenue"
@@ -23,56 +24,61 @@ OCF = "NetOperatingCashFlow"
 SEED = 42
 
 
-def _col_or_null(df_cols: set[str], name: str) -> Column:
-    return F.col(name) if name in df_cols else F.lit(None).cast("double")
-
-
-def rule_conditions(df_cols: set[str], revenue_median: float | None) -> list[tuple[int, float, Column]]:
-    """(rule number, weight, condition) for the fifteen rules, in summing order."""
-    def c(name: str) -> Column:
-        return _col_or_null(df_cols, name)
+def rule_texts(df_cols: set[str], revenue_median: float | None) -> list[tuple[int, float, str]]:
+    """(rule number, weight, condition as SQL text) for the fifteen rules, in summing order."""
+    def c(name: str) -> str:
+        return sqlt.ident(name) if name in df_cols else "CAST(NULL AS DOUBLE)"
 
     z, m, acc = c("AltmanZScore"), c("BeneishMScore"), c("AccrualsRatio")
     ocf, np_, rev = c(OCF), c("NetProfit"), c(REV)
     debt, te, npm, ar = c("DebtRatio"), c("TotalEquity"), c("NetProfitMargin"), c("AccountsReceivable")
-    med = F.lit(revenue_median).cast("double")
-    ar_to_rev = eps_div(ar, F.abs(rev))
+    med = "CAST(NULL AS DOUBLE)" if revenue_median is None else sqlt.double(revenue_median)
+    ar_to_rev = sqlt.eps_div(ar, f"abs({rev})")
     return [
-        (1, 0.30, z < 1.8),
-        (2, 0.20, z < 1.0),
-        (3, 0.25, m > -2.22),
-        (4, 0.15, m > 0),
-        (5, 0.15, acc > 0.1),
-        (6, 0.10, acc > 0.2),
-        (7, 0.20, (ocf < 0) & (np_ > 0)),
-        (8, 0.10, (rev > med) & (ocf < 0)),
-        (9, 0.15, debt > 0.8),
-        (10, 0.10, debt > 0.9),
-        (11, 0.30, te < 0),
-        (12, 0.10, npm > 0.5),
-        (13, 0.15, npm < -0.3),
-        (14, 0.15, ar_to_rev > 0.5),
-        (15, 0.10, ar_to_rev > 1.0),
+        (1, 0.30, f"{z} < 1.8"),
+        (2, 0.20, f"{z} < 1.0"),
+        (3, 0.25, f"{m} > -2.22"),
+        (4, 0.15, f"{m} > 0"),
+        (5, 0.15, f"{acc} > 0.1"),
+        (6, 0.10, f"{acc} > 0.2"),
+        (7, 0.20, f"{ocf} < 0 AND {np_} > 0"),
+        (8, 0.10, f"{rev} > {med} AND {ocf} < 0"),
+        (9, 0.15, f"{debt} > 0.8"),
+        (10, 0.10, f"{debt} > 0.9"),
+        (11, 0.30, f"{te} < 0"),
+        (12, 0.10, f"{npm} > 0.5"),
+        (13, 0.15, f"{npm} < -0.3"),
+        (14, 0.15, f"{ar_to_rev} > 0.5"),
+        (15, 0.10, f"{ar_to_rev} > 1.0"),
     ]
 
 
+def rule_conditions(df_cols: set[str], revenue_median: float | None) -> list[tuple[int, float, Column]]:
+    """(rule number, weight, condition) for the fifteen rules, in summing order."""
+    return [(r, w, F.expr(t)) for r, w, t in rule_texts(df_cols, revenue_median)]
+
+
 def revenue_median_of(df: DataFrame) -> float | None:
     return exact_median(df, REV) if REV in df.columns else None
 
 
+def rule_hit_texts(df: DataFrame, revenue_median: float | None) -> list[tuple[int, float, str]]:
+    """Each rule as non-null boolean SQL text: it holds, or its input is NULL/absent."""
+    return [(r, w, f"coalesce({t}, false)") for r, w, t in rule_texts(set(df.columns), revenue_median)]
+
+
 def rule_hits(df: DataFrame, revenue_median: float | None) -> list[tuple[int, float, Column]]:
-    """Each rule as a non-null boolean: it holds, or its input is NULL/absent."""
-    return [(r, w, F.coalesce(cond, F.lit(False))) for r, w, cond in rule_conditions(set(df.columns), revenue_median)]
+    """Each rule as a non-null boolean column."""
+    return [(r, w, F.expr(t)) for r, w, t in rule_hit_texts(df, revenue_median)]
 
 
 def add_rule_score(df: DataFrame, revenue_median: float | None) -> DataFrame:
     """Add rule_sum (weights added left to right from 0.0) and n_rules."""
-    total: Column = F.lit(0.0)
-    count: Column = F.lit(0)
-    for _, weight, hit in rule_hits(df, revenue_median):
-        total = total + F.when(hit, F.lit(weight)).otherwise(F.lit(0.0))
-        count = count + F.when(hit, F.lit(1)).otherwise(F.lit(0))
-    return df.select("*", total.alias("rule_sum"), count.cast("int").alias("n_rules"))
+    hits = rule_hit_texts(df, revenue_median)
+    total = "CAST(0.0 AS DOUBLE)" + "".join(
+        f" + (CASE WHEN {h} THEN {sqlt.double(w)} ELSE CAST(0.0 AS DOUBLE) END)" for _, w, h in hits)
+    count = " + ".join(f"(CASE WHEN {h} THEN 1 ELSE 0 END)" for _, _, h in hits)
+    return df.select("*", F.expr(total).alias("rule_sum"), F.expr(f"CAST({count} AS INT)").alias("n_rules"))
 
 
 def add_fraud_label(df: DataFrame) -> DataFrame:

@@ -110,21 +110,25 @@ def _round_sig(c: Column, digits: int = 12) -> Column:
 
 
 def label_correlations(labelled: DataFrame, features: list[str], top: int = 20) -> DataFrame:
-    """Pearson r of each feature with Fraud over rows where the feature is finite; top by |r|."""
-    # r = sxy / sqrt(sxx * syy) over the pairs where the feature is finite;
-    # undefined (NULL) for fewer than two pairs or a constant side.
-    aggs = [F.expr(
-        f"CASE WHEN regr_sxx(y, x{j}) * regr_syy(y, x{j}) > 0 "
-        f"THEN regr_sxy(y, x{j}) / sqrt(regr_sxx(y, x{j}) * regr_syy(y, x{j})) END").alias(f"r{j}")
-        for j in range(len(features))]
-    inputs = labelled.selectExpr("CAST(Fraud AS DOUBLE) AS y",
-                                 *[f"{sqlt.finite(sqlt.ident(f))} AS x{j}" for j, f in enumerate(features)])
-    one = inputs.agg(*aggs)
-    long = one.select(F.explode(F.expr(sqlt.array_of([
-        f"named_struct('feature', {sqlt.text(f)}, 'r', r{j})" for j, f in enumerate(features)
-    ]))).alias("s")).select("s.feature", "s.r")
+    """Pearson r of each feature with Fraud over rows where the feature is finite; top by |r|.
+
+    The features are unpivoted to (feature position, value, label) rows and
+    reduced per feature with three regression aggregates, so planning does not
+    grow with the number of features. r = sxy / sqrt(sxx * syy), NULL for fewer
+    than two pairs or a constant side.
+    """
+    raw = F.expr(sqlt.array_of([f"CAST({sqlt.ident(f)} AS DOUBLE)" for f in features]))
+    long = labelled.select(F.col("Fraud").cast("double").alias("y"), F.posexplode(raw).alias("g", "x"))
+    long = long.where(F.col("x").isNotNull() & ~F.isnan("x") & (F.abs("x") != F.lit(float("inf")))
+                      & F.col("y").isNotNull())
+    per = long.groupBy("g").agg(F.expr(
+        "CASE WHEN regr_sxx(y, x) * regr_syy(y, x) > 0 "
+        "THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END").alias("r"))
+    names = F.expr(sqlt.array_of([sqlt.text(f) for f in features]))
+    all_features = labelled.sparkSession.range(len(features)).select(F.col("id").cast("int").alias("g"))
+    full = all_features.join(per, "g", "left").select(F.element_at(names, F.col("g") + 1).alias("feature"), "r")
     key = _round_sig(F.abs(F.col("r")))
-    topk = long.orderBy(key.desc_nulls_last(), F.col("feature").asc()).limit(top)
+    topk = full.orderBy(key.desc_nulls_last(), F.col("feature").asc()).limit(top)
     return topk.select(
         F.row_number().over(Window.orderBy(key.desc_nulls_last(), F.col("feature").asc())).cast("int").alias("rank"),
         "feature", "r")

@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import null_double, eps_div, ieee_div, nan_to_null
+from ledgerlens.functions import sqltext as sqlt
+from ledgerlens.functions.numeric import null_double
 from ledgerlens.functions.stats import exact_median, exact_medians
 from ledgerlens.sources.schemas import DERIVED_COLUMNS
 
@@ -29,65 +30,77 @@ CL = "TotalCurrentLiabilities"
 NP = "NetProfit"
 OCF = "NetOperatingCashFlow"
 AR = "AccountsReceivable"
+TNCA = "TotalNonCurrentAssets"
 
-# Ratio name -> (input columns that must exist, formula). Groups in output order.
-Formula = tuple[list[str], Callable[[], Column]]
+# Ratio name -> (input columns that must exist, formula as Spark SQL text).
+# Formulas are text so that a wide statement table is planned with one parse
+# per ratio rather than one driver call per sub-expression.
+Formula = tuple[list[str], str]
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
+def _q(name: str) -> str:
+    return sqlt.ident(name)
+
+
+def _eps(a: str, b: str) -> str:
+    return sqlt.eps_div(a, b)
+
+
+def _nn(x: str) -> str:
+    return sqlt.nan_to_null(x)
 
 
 PROFITABILITY: dict[str, Formula] = {
-    "GrossProfitMargin": ([REV, "OperatingCost"], lambda: eps_div(_c(REV) - _c("OperatingCost"), _c(REV))),
-    "OperatingProfitMargin": ([REV, "OperatingProfit"], lambda: eps_div(_c("OperatingProfit"), _c(REV))),
-    "NetProfitMargin": ([REV, NP], lambda: eps_div(_c(NP), _c(REV))),
-    "ROA": ([TA, NP], lambda: eps_div(_c(NP), _c(TA))),
-    "ROE": ([TE, NP], lambda: eps_div(_c(NP), _c(TE))),
+    "GrossProfitMargin": ([REV, "OperatingCost"], _eps(f"{_q(REV)} - {_q('OperatingCost')}", _q(REV))),
+    "OperatingProfitMargin": ([REV, "OperatingProfit"], _eps(_q("OperatingProfit"), _q(REV))),
+    "NetProfitMargin": ([REV, NP], _eps(_q(NP), _q(REV))),
+    "ROA": ([TA, NP], _eps(_q(NP), _q(TA))),
+    "ROE": ([TE, NP], _eps(_q(NP), _q(TE))),
 }
 
 LIQUIDITY: dict[str, Formula] = {
-    "CurrentRatio": ([CA, CL], lambda: eps_div(_c(CA), _c(CL))),
-    "QuickRatio": ([CA, CL], lambda: eps_div(_c(CA) - _inventory_or_zero(), _c(CL))),
-    "CashRatio": (["Cash", CL], lambda: eps_div(_c("Cash"), _c(CL))),
+    "CurrentRatio": ([CA, CL], _eps(_q(CA), _q(CL))),
+    # The only null fill: a missing inventory counts as zero.
+    "QuickRatio": ([CA, CL], _eps(f"{_q(CA)} - coalesce({_q('Inventory')}, CAST(0.0 AS DOUBLE))", _q(CL))),
+    "CashRatio": (["Cash", CL], _eps(_q("Cash"), _q(CL))),
 }
 
 LEVERAGE: dict[str, Formula] = {
-    "DebtToEquity": ([TL, TE], lambda: eps_div(_c(TL), _c(TE))),
-    "DebtRatio": ([TL, TA], lambda: eps_div(_c(TL), _c(TA))),
-    "EquityRatio": ([TE, TA], lambda: eps_div(_c(TE), _c(TA))),
+    "DebtToEquity": ([TL, TE], _eps(_q(TL), _q(TE))),
+    "DebtRatio": ([TL, TA], _eps(_q(TL), _q(TA))),
+    "EquityRatio": ([TE, TA], _eps(_q(TE), _q(TA))),
 }
 
 EFFICIENCY: dict[str, Formula] = {
-    "AssetTurnover": ([REV, TA], lambda: eps_div(_c(REV), _c(TA))),
-    "ReceivablesTurnover": ([REV, AR], lambda: eps_div(_c(REV), _c(AR))),
-    "InventoryTurnover": (["OperatingCost", "Inventory"], lambda: eps_div(_c("OperatingCost"), _c("Inventory"))),
+    "AssetTurnover": ([REV, TA], _eps(_q(REV), _q(TA))),
+    "ReceivablesTurnover": ([REV, AR], _eps(_q(REV), _q(AR))),
+    "InventoryTurnover": (["OperatingCost", "Inventory"], _eps(_q("OperatingCost"), _q("Inventory"))),
 }
 
 CASH_FLOW: dict[str, Formula] = {
-    "OperatingCashFlowToDebt": ([OCF, TL], lambda: eps_div(_c(OCF), _c(TL))),
-    "CashFlowToNetProfit": ([OCF, NP], lambda: eps_div(_c(OCF), F.abs(_c(NP)))),
-    "FreeCashFlow": ([OCF, "NetInvestingCashFlow"], lambda: nan_to_null(_c(OCF) + _c("NetInvestingCashFlow"))),
+    "OperatingCashFlowToDebt": ([OCF, TL], _eps(_q(OCF), _q(TL))),
+    "CashFlowToNetProfit": ([OCF, NP], _eps(_q(OCF), f"abs({_q(NP)})")),
+    "FreeCashFlow": ([OCF, "NetInvestingCashFlow"], _nn(f"{_q(OCF)} + {_q('NetInvestingCashFlow')}")),
 }
 
 ACCRUALS: dict[str, Formula] = {
-    "AccrualsRatio": ([NP, OCF, TA], lambda: eps_div(_c(NP) - _c(OCF), _c(TA))),
+    "AccrualsRatio": ([NP, OCF, TA], _eps(f"{_q(NP)} - {_q(OCF)}", _q(TA))),
 }
 
 ALTMAN_COMPONENTS: dict[str, Formula] = {
-    "WorkingCapital": ([CA, CL, TA], lambda: nan_to_null(_c(CA) - _c(CL))),
-    "WorkingCapitalToAssets": ([CA, CL, TA], lambda: eps_div(nan_to_null(_c(CA) - _c(CL)), _c(TA))),
-    "RetainedEarningsToAssets": (["UndistributedProfit", TA], lambda: eps_div(_c("UndistributedProfit"), _c(TA))),
-    "EBITToAssets": (["OperatingProfit", TA], lambda: eps_div(_c("OperatingProfit"), _c(TA))),
-    "EquityToLiabilities": ([TE, TL], lambda: eps_div(_c(TE), _c(TL))),
-    "SalesToAssets": ([REV, TA], lambda: eps_div(_c(REV), _c(TA))),
+    "WorkingCapital": ([CA, CL, TA], _nn(f"{_q(CA)} - {_q(CL)}")),
+    "WorkingCapitalToAssets": ([CA, CL, TA], _eps(_nn(f"{_q(CA)} - {_q(CL)}"), _q(TA))),
+    "RetainedEarningsToAssets": (["UndistributedProfit", TA], _eps(_q("UndistributedProfit"), _q(TA))),
+    "EBITToAssets": (["OperatingProfit", TA], _eps(_q("OperatingProfit"), _q(TA))),
+    "EquityToLiabilities": ([TE, TL], _eps(_q(TE), _q(TL))),
+    "SalesToAssets": ([REV, TA], _eps(_q(REV), _q(TA))),
 }
 
 BENEISH_COMPONENTS: dict[str, Formula] = {
-    "DaysSalesReceivables": ([AR, REV], lambda: eps_div(_c(AR), _c(REV) / F.lit(365.0))),
+    "DaysSalesReceivables": ([AR, REV], _eps(_q(AR), f"{_q(REV)} / CAST(365.0 AS DOUBLE)")),
     "AssetQualityIndex": ([CA, "TotalNonCurrentAssets", TA],
-                          lambda: nan_to_null(F.lit(1.0) - eps_div(_c(CA) + _c("TotalNonCurrentAssets"), _c(TA)))),
-    "LeverageIndex": ([TL, TA], lambda: eps_div(_c(TL), _c(TA))),
+                          _nn("CAST(1.0 AS DOUBLE) - " + _eps(f"{_q(CA)} + {_q(TNCA)}", _q(TA)))),
+    "LeverageIndex": ([TL, TA], _eps(_q(TL), _q(TA))),
 }
 
 GROUPS: dict[str, dict[str, Formula]] = {
@@ -113,11 +126,6 @@ ALTMAN_WEIGHTS = [
 BENEISH_INTERCEPT = -4.84
 
 
-def _inventory_or_zero() -> Column:
-    # Bound when the formula is built, after the presence check below.
-    return F.coalesce(_c("Inventory"), F.lit(0.0))
-
-
 def _present(df: DataFrame) -> set[str]:
     return set(df.columns)
 
@@ -129,7 +137,7 @@ def ratio_exprs(present: set[str]) -> tuple[dict[str, Column], set[str]]:
     for group in GROUPS.values():
         for name, (inputs, formula) in group.items():
             if all(i in present for i in inputs):
-                exprs[name] = formula()
+                exprs[name] = F.expr(formula)
                 computed.add(name)
             else:
                 exprs[name] = null_double()
@@ -153,40 +161,34 @@ def add_ratios(df: DataFrame) -> tuple[DataFrame, set[str]]:
 
 def altman_z_expr(computed: set[str]) -> Column:
     """Weighted sum of the available components, added left to right."""
-    total: Column | None = None
-    for name, weight in ALTMAN_WEIGHTS:
-        if name not in computed:
-            continue
-        term = F.lit(weight) * _c(name)
-        total = term if total is None else total + term
-    return null_double() if total is None else nan_to_null(total)
-
-
-def beneish_terms(computed: set[str], dsr_median: float | None) -> list[tuple[str, Column]]:
-    """The M-score terms whose inputs exist, with their sign folded in."""
-    terms: list[tuple[str, Column]] = []
+    terms = [f"{sqlt.double(w)} * {_q(name)}" for name, w in ALTMAN_WEIGHTS if name in computed]
+    if not terms:
+        return null_double()
+    return F.expr(_nn(" + ".join(terms)))
+
+
+def beneish_terms(computed: set[str], dsr_median: float | None) -> list[str]:
+    """The M-score terms whose inputs exist, as SQL text with their sign."""
+    med = "CAST(NULL AS DOUBLE)" if dsr_median is None else sqlt.double(dsr_median)
+    terms: list[str] = []
     if "DaysSalesReceivables" in computed:
-        med = F.lit(dsr_median).cast("double")
-        terms.append(("+", F.lit(0.92) * ieee_div(_c("DaysSalesReceivables"), med)))
+        terms.append(f" + {sqlt.double(0.92)} * {sqlt.ieee_div(_q('DaysSalesReceivables'), med)}")
     if "GrossProfitMargin" in computed:
-        terms.append(("+", F.lit(0.528) * (F.lit(1.0) - _c("GrossProfitMargin"))))
+        terms.append(f" + {sqlt.double(0.528)} * (CAST(1.0 AS DOUBLE) - {_q('GrossProfitMargin')})")
     if "AssetQualityIndex" in computed:
-        terms.append(("+", F.lit(0.404) * _c("AssetQualityIndex")))
+        terms.append(f" + {sqlt.double(0.404)} * {_q('AssetQualityIndex')}")
     if "SalesToAssets" in computed:
-        terms.append(("+", F.lit(0.892) * _c("SalesToAssets")))
+        terms.append(f" + {sqlt.double(0.892)} * {_q('SalesToAssets')}")
     if "AccrualsRatio" in computed:
-        terms.append(("+", F.lit(4.679) * F.abs(_c("AccrualsRatio"))))
+        terms.append(f" + {sqlt.double(4.679)} * abs({_q('AccrualsRatio')})")
     if "LeverageIndex" in computed:
-        terms.append(("-", F.lit(0.327) * _c("LeverageIndex")))
+        terms.append(f" - {sqlt.double(0.327)} * {_q('LeverageIndex')}")
     return terms
 
 
 def beneish_m_expr(computed: set[str], dsr_median: float | None) -> Column:
     """-4.84 plus the available terms, added left to right; NULL if a term is NULL."""
-    total: Column = F.lit(BENEISH_INTERCEPT)
-    for sign, term in beneish_terms(computed, dsr_median):
-        total = total + term if sign == "+" else total - term
-    return nan_to_null(total)
+    return F.expr(_nn(sqlt.double(BENEISH_INTERCEPT) + "".join(beneish_terms(computed, dsr_median))))
 
 
 def dsr_median_of(df: DataFrame) -> float | None:

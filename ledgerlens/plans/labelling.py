@@ -20,7 +20,7 @@ from ledgerlens.functions.items import item_name
 from ledgerlens.operators import labels as lab
 from ledgerlens.operators import ratios as rat
 from ledgerlens.operators import statements as st
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import checkpointed, ensure_checkpoint_dir
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import DERIVED_COLUMNS
 
@@ -55,7 +55,7 @@ def statements_from_items(items: DataFrame) -> tuple[DataFrame, list[str]]:
     """Wide named statements, materialised once for the passes that follow."""
     cells = st.statement_cells(items).persist(StorageLevel.MEMORY_AND_DISK)
     keys = st.distinct_item_keys(cells)
-    wide = st.wide_statements(cells, keys).checkpoint(eager=True)
+    wide = checkpointed(st.wide_statements(cells, keys))
     cells.unpersist()
     return wide, keys
 
@@ -102,7 +102,7 @@ def build_labelled(spark: SparkSession, data_dir: str, materialise: bool = True,
     statements, keys = statements_from_items(items)
     result = label_statements_frame(statements, keys)
     if materialise:
-        result.table = result.table.checkpoint(eager=True)
+        result.table = checkpointed(result.table)
         _BUILT[key] = result
     return result
 

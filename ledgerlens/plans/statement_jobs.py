@@ -79,10 +79,10 @@ def _write_wide(spark: SparkSession, wide: DataFrame, name: str) -> DataFrame:
 
 def _long_from_wide(wide: DataFrame, columns: list[str], name_col: str) -> DataFrame:
     """Unpivot a wide statement table back to its non-null cells."""
-    long = wide.select(*KEYS, F.explode(F.array(*[
-        F.struct(F.lit(c).alias(name_col), F.col(f"`{c}`").alias("amount")) for c in columns
-    ])).alias("s")).select(*KEYS, f"s.{name_col}", "s.amount")
-    return long.where(F.col("amount").isNotNull())
+    cells = sqlt.array_of([f"named_struct('n', {sqlt.text(c)}, 'a', {sqlt.ident(c)})" for c in columns])
+    long = wide.select(*KEYS, F.explode(F.expr(cells)).alias("s"))
+    return long.select(*KEYS, F.col("s.n").alias(name_col), F.col("s.a").alias("amount")).where(
+        F.col("amount").isNotNull())
 
 
 def pivot_statements(spark: SparkSession, data_dir: str) -> DataFrame:

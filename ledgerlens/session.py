@@ -73,3 +73,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     root = os.path.join(os.path.dirname(base.rstrip("/")), "ledgerlens-work")
     return os.path.join(root, name)
+
+
+def checkpointed(df):
+    """Write ``df`` as a reliable checkpoint in the shared folder and return it.
+
+    The frame is cached while the checkpoint is written, so its plan runs once
+    (a reliable checkpoint otherwise recomputes it for the write).
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import statements as st
+from ledgerlens.session import checkpointed
 
 CELL_KEY = ["company", "period", "item_key"]
 STORE_SCHEMA = "company string, period string, item_key string, amount double, record_no bigint, batch long"
@@ -68,7 +69,7 @@ def wide_from_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, lis
     """
     cells = read_store(spark, store_dir).select(*CELL_KEY, "amount")
     keys = st.distinct_item_keys(cells)
-    return st.wide_statements(cells, keys).checkpoint(eager=True), keys
+    return checkpointed(st.wide_statements(cells, keys)), keys
 
 
 def upsert_statements(spark: SparkSession, items: DataFrame, store_dir: str, split_at: str) -> DataFrame:
