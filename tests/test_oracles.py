@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.plans import evaluation_jobs as evj
+from ledgerlens.plans import feature_jobs as fj
+from ledgerlens.plans import generic_jobs as gj
 from ledgerlens.plans import sql_definitions as S
 from ledgerlens.plans import statement_jobs as sj
 from oracle import assert_same, duck
@@ -31,6 +34,31 @@ CASES = [
     ("altman_z", sj.altman_z, S.ratio_group_sql(["AltmanZScore"]), ["company", "period"]),
     ("beneish_components", sj.beneish_components, S.ratio_group_sql(
         ["DaysSalesReceivables", "AssetQualityIndex", "LeverageIndex"]), ["company", "period"]),
+    ("confusion_matrix", evj.confusion_matrix, S.CONFUSION_MATRIX_SQL, ["actual", "predicted"]),
+    ("classification_metrics", evj.classification_metrics, S.CLASSIFICATION_METRICS_SQL, None),
+    ("roc_auc", evj.roc_auc, S.ROC_AUC_SQL, None),
+    ("average_precision", evj.average_precision, S.AVERAGE_PRECISION_SQL, None),
+    ("roc_curve", evj.roc_curve, S.ROC_CURVE_SQL, ["threshold"]),
+    ("evaluate_rule_probability", evj.evaluate_rule_probability, S.EVALUATE_RULE_PROBABILITY_SQL, ["metric"]),
+    ("classification_report", evj.classification_report, S.CLASSIFICATION_REPORT_SQL, ["label"]),
+    ("prediction_summary", evj.prediction_summary, S.PREDICTION_SUMMARY_SQL, None),
+    ("probability_histogram", evj.probability_histogram, S.PROBABILITY_HISTOGRAM_SQL, ["bin"]),
+    ("risk_bands", evj.risk_bands, S.RISK_BANDS_SQL, ["company", "period"]),
+    ("company_risk_summary", sj.company_risk_summary, S.COMPANY_RISK_SUMMARY_SQL, ["company"]),
+    ("dataset_overview", sj.dataset_overview, S.DATASET_OVERVIEW_SQL, None),
+    ("class_weights", fj.class_weights, S.CLASS_WEIGHTS_SQL, ["Fraud"]),
+    ("indicator_histograms", sj.indicator_histograms, S.INDICATOR_HISTOGRAMS_SQL, ["indicator", "Fraud", "bin"]),
+    ("zscore_anomalies", fj.zscore_anomalies, S.ZSCORE_ANOMALIES_SQL, ["company", "period"]),
+    ("ratio_anomaly_flags", fj.ratio_anomaly_flags, S.RATIO_ANOMALY_FLAGS_SQL, ["company", "period", "indicator"]),
+    ("generic_ratios", gj.generic_ratios, S.GENERIC_RATIOS_SQL, ["sheet_id"]),
+    ("generic_altman_z", gj.generic_altman_z, S.GENERIC_ALTMAN_Z_SQL, ["sheet_id"]),
+    ("generic_beneish_m", gj.generic_beneish_m, S.GENERIC_BENEISH_M_SQL, ["sheet_id"]),
+    ("generic_scorecard", gj.generic_scorecard, S.GENERIC_SCORECARD_SQL, ["sheet_id"]),
+    ("generic_zone_counts", gj.generic_zone_counts, S.GENERIC_ZONE_COUNTS_SQL, ["z_zone", "m_flag"]),
+    ("interactions", fj.interactions, S.INTERACTIONS_SQL, ["sheet_id"]),
+    ("standard_scale", fj.standard_scale, S.STANDARD_SCALE_SQL, ["request_id"]),
+    ("minmax_scale", fj.minmax_scale, S.MINMAX_SCALE_SQL, ["request_id"]),
+    ("impute", fj.impute, S.IMPUTE_SQL, ["sheet_id"]),
 ]
 
 
