@@ -13,6 +13,7 @@ epoch, so the result does not depend on how the input was partitioned.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -74,6 +75,43 @@ def _stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=float) for v in series.values]) if len(series) else np.zeros((0, 0))
 
 
+def _train_one_epoch(base: dict, x: np.ndarray, y: np.ndarray, w: np.ndarray, lr: float, epoch: int,
+                     shard: int, cfg: TrainConfig) -> tuple[dict, float, dict]:
+    """One epoch of mini-batch Adam on a shard, from ``base`` (weights and Adam state).
+
+    Returns the new state, the summed weighted loss and the running metrics.
+    """
+    params = {k: v.copy() for k, v in base.items() if not k.startswith(("m_", "v_")) and k != "t"}
+    opt = nn.Adam(params, {k: v.copy() for k, v in base.items() if k.startswith(("m_", "v_")) or k == "t"})
+    rng = np.random.default_rng([cfg.seed, epoch, int(shard)])
+    order = rng.permutation(len(y))
+    loss_sum = 0.0
+    acc = {"correct": 0, "tp": 0, "fp": 0, "fn": 0,
+           "hist_pos": np.zeros(AUC_BINS, np.int64), "hist_neg": np.zeros(AUC_BINS, np.int64)}
+    for start in range(0, len(order), cfg.batch_size):
+        idx = order[start:start + cfg.batch_size]
+        loss, p, grads, stats = nn.forward_backward(params, x[idx], y[idx], w[idx], rng)
+        opt.step(params, grads, lr)
+        nn.update_running_stats(params, stats)
+        loss_sum += loss * len(idx)
+        m = _metrics_accumulate(p, y[idx])
+        for k in acc:
+            acc[k] = acc[k] + m[k]
+    state = dict(params)
+    state.update(opt.state)
+    return state, loss_sum, acc
+
+
+def _weights(state: dict) -> dict:
+    return {k: v for k, v in state.items() if not k.startswith(("m_", "v_")) and k != "t"}
+
+
+def _row(kind: str, shard: int, n: int, state: bytes | None, loss: float, m: dict) -> dict:
+    return {"kind": kind, "shard": shard, "n": n, "state": state, "loss": float(loss), "correct": m["correct"],
+            "tp": m["tp"], "fp": m["fp"], "fn": m["fn"], "hist_pos": np.asarray(m["hist_pos"]).tolist(),
+            "hist_neg": np.asarray(m["hist_neg"]).tolist()}
+
+
 def _epoch_task(state_bc, lr: float, epoch: int, cfg: TrainConfig, train: bool = True):
     """One job per epoch: first score the incoming (merged) weights on this
     partition's validation rows, then train one epoch on its training rows."""
@@ -83,18 +121,12 @@ def _epoch_task(state_bc, lr: float, epoch: int, cfg: TrainConfig, train: bool =
             return
         pdf = pd.concat(frames, ignore_index=True)
         base = nn.unpack(state_bc.value)
-        incoming = {k: v for k, v in base.items() if not k.startswith(("m_", "v_")) and k != "t"}
         val = pdf[pdf["split"] == "validation"]
         if len(val):
             x = _stack(val["features"])
             y = val["label"].to_numpy(dtype=float)
-            p = nn.predict(incoming, x)
-            m = _metrics_accumulate(p, y)
-            yield pd.DataFrame([{
-                "kind": "validation", "shard": -1, "n": int(len(y)), "state": None,
-                "loss": float(nn.bce(p, y).sum()), "correct": m["correct"], "tp": m["tp"], "fp": m["fp"],
-                "fn": m["fn"], "hist_pos": m["hist_pos"].tolist(), "hist_neg": m["hist_neg"].tolist(),
-            }])
+            p = nn.predict(_weights(base), x)
+            yield pd.DataFrame([_row("validation", -1, len(y), None, nn.bce(p, y).sum(), _metrics_accumulate(p, y))])
         if not train:
             return
         for shard, part in pdf[pdf["split"] == "train"].groupby("shard", sort=True):
@@ -102,29 +134,80 @@ def _epoch_task(state_bc, lr: float, epoch: int, cfg: TrainConfig, train: bool =
             x = _stack(part["features"])
             y = part["label"].to_numpy(dtype=float)
             w = part["weight"].to_numpy(dtype=float)
-            params = {k: v.copy() for k, v in incoming.items()}
-            opt = nn.Adam(params, {k: v.copy() for k, v in base.items() if k.startswith(("m_", "v_")) or k == "t"})
-            rng = np.random.default_rng([cfg.seed, epoch, int(shard)])
-            order = rng.permutation(len(y))
-            loss_sum = 0.0
-            acc = {"correct": 0, "tp": 0, "fp": 0, "fn": 0,
-                   "hist_pos": np.zeros(AUC_BINS, np.int64), "hist_neg": np.zeros(AUC_BINS, np.int64)}
-            for start in range(0, len(order), cfg.batch_size):
-                idx = order[start:start + cfg.batch_size]
-                loss, p, grads, stats = nn.forward_backward(params, x[idx], y[idx], w[idx], rng)
-                opt.step(params, grads, lr)
-                nn.update_running_stats(params, stats)
-                loss_sum += loss * len(idx)
-                m = _metrics_accumulate(p, y[idx])
-                for k in acc:
-                    acc[k] = acc[k] + m[k]
-            state = dict(params)
-            state.update(opt.state)
-            yield pd.DataFrame([{
-                "kind": "train", "shard": int(shard), "n": int(len(y)), "state": nn.pack(state),
-                "loss": float(loss_sum), "correct": acc["correct"], "tp": acc["tp"], "fp": acc["fp"],
-                "fn": acc["fn"], "hist_pos": acc["hist_pos"].tolist(), "hist_neg": acc["hist_neg"].tolist(),
-            }])
+            state, loss_sum, acc = _train_one_epoch(base, x, y, w, lr, epoch, int(shard), cfg)
+            yield pd.DataFrame([_row("train", int(shard), len(y), nn.pack(state), loss_sum, acc)])
+    return run
+
+
+class Schedule:
+    """Early stopping on the validation loss (best weights kept) and halving of
+    the learning rate after a plateau, applied epoch by epoch."""
+
+    def __init__(self, cfg: TrainConfig):
+        self.cfg = cfg
+        self.lr = cfg.learning_rate
+        self.best = float("inf")
+        self.best_params = None
+        self.wait = 0
+        self.lr_best = float("inf")
+        self.lr_wait = 0
+        self.stop = False
+
+    def update(self, monitor: float, params: dict) -> None:
+        if monitor < self.best:
+            self.best, self.best_params, self.wait = monitor, params, 0
+        else:
+            self.wait += 1
+        if monitor < self.lr_best - 1e-4:
+            self.lr_best, self.lr_wait = monitor, 0
+        else:
+            self.lr_wait += 1
+            if self.lr_wait >= self.cfg.lr_patience:
+                self.lr = max(self.lr * self.cfg.lr_factor, self.cfg.min_lr)
+                self.lr_wait = 0
+        if self.wait >= self.cfg.patience:
+            self.stop = True
+
+
+LOCAL_SCHEMA = "state binary, history string"
+
+
+def _local_fit_task(state_bc, cfg: TrainConfig):
+    """The whole fit in one task, for data that fits one shard: the same epochs,
+    validation and schedule as the distributed loop, without a job per epoch."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        tr = pdf[pdf["split"] == "train"].sort_values(["shard", "h"], kind="stable")
+        va = pdf[pdf["split"] == "validation"]
+        x, y, w = _stack(tr["features"]), tr["label"].to_numpy(dtype=float), tr["weight"].to_numpy(dtype=float)
+        xv, yv = (_stack(va["features"]), va["label"].to_numpy(dtype=float)) if len(va) else (None, None)
+        shard = int(tr["shard"].iloc[0]) if len(tr) else 0
+        state = nn.unpack(state_bc.value)
+        sched = Schedule(cfg)
+        history = []
+        for epoch in range(1, cfg.epochs + 1):
+            lr = sched.lr
+            state, loss_sum, acc = _train_one_epoch(state, x, y, w, lr, epoch, shard, cfg)
+            entry = {"epoch": epoch}
+            entry.update(_summary([_row("train", shard, len(y), None, loss_sum, acc)], "", True))
+            entry["learning_rate"] = lr
+            params = _weights(state)
+            if xv is not None:
+                p = nn.predict(params, xv)
+                entry.update(_summary([_row("validation", -1, len(yv), None, nn.bce(p, yv).sum(),
+                                            _metrics_accumulate(p, yv))], "val_", False))
+            else:
+                entry.update({k: None for k in ("val_loss", "val_accuracy", "val_precision", "val_recall", "val_auc")})
+            history.append(entry)
+            monitor = entry["val_loss"] if entry["val_loss"] is not None else entry["loss"]
+            sched.update(monitor, {k: v.copy() for k, v in params.items()})
+            if sched.stop:
+                break
+        best = sched.best_params if sched.best_params is not None else _weights(state)
+        yield pd.DataFrame([{"state": nn.pack(best), "history": json.dumps(history)}])
     return run
 
 
@@ -197,14 +280,15 @@ def prepare_shards(rows: DataFrame, shards: int, seed: int, key: list[str]) -> D
     return keyed.repartition(shards, "shard").sortWithinPartitions("shard", "h").persist()
 
 
-def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
+def train(rows: DataFrame, d: int, cfg: TrainConfig, shards: int | None = None) -> TrainResult:
     """Fit the network on cached shard rows.
 
     ``rows`` has columns shard, h, split ('train'/'validation'), features
-    (scaled, length d), label and weight. The job of epoch e also scores the
-    weights merged after epoch e-1 on the validation rows, so each epoch costs
-    one job; a final job scores the last weights. Early stopping and the
-    learning-rate plateau rule act on those validation losses as they arrive.
+    (scaled, length d), label and weight. With one shard the whole fit runs in
+    one task. Otherwise the job of epoch e also scores the weights merged after
+    epoch e-1 on the validation rows, so each epoch costs one job; a final job
+    scores the last weights. Early stopping and the learning-rate plateau rule
+    act on those validation losses as they arrive.
     """
     spark = rows.sparkSession
     sc = spark.sparkContext
@@ -214,18 +298,21 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
     state.update(opt.state)
     work = rows.where(F.col("split").isin("train", "validation")).select(
         "shard", "h", "split", "features", "label", "weight")
-    lr = cfg.learning_rate
-    best_loss, best_params = float("inf"), None
-    wait = 0
-    lr_best, lr_wait = float("inf"), 0
+    if shards == 1:
+        bc = sc.broadcast(nn.pack(state))
+        out = work.coalesce(1).mapInPandas(_local_fit_task(bc, cfg), LOCAL_SCHEMA).collect()
+        bc.destroy()
+        if out:
+            return TrainResult(nn.unpack(out[0]["state"]), json.loads(out[0]["history"]), 0)
+        return TrainResult(_weights(state), [], 0)
+    sched = Schedule(cfg)
     history: list[dict] = []
     pending: dict | None = None   # epoch entry waiting for its validation figures
     pending_params = None
     epoch = 0
-    stop = False
     while True:
-        last = stop or epoch >= cfg.epochs
-        job_lr = lr
+        last = sched.stop or epoch >= cfg.epochs
+        job_lr = sched.lr
         bc = sc.broadcast(nn.pack(state))
         results = work.mapInPandas(_epoch_task(bc, job_lr, epoch + 1, cfg, train=not last), EPOCH_SCHEMA).collect()
         bc.destroy()
@@ -239,31 +326,16 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
                                                   "val_auc")})
             history.append(pending)
             monitor = pending["val_loss"] if pending["val_loss"] is not None else pending["loss"]
-            if monitor < best_loss:
-                best_loss, best_params, wait = monitor, pending_params, 0
-            else:
-                wait += 1
-            if monitor < lr_best - 1e-4:
-                lr_best, lr_wait = monitor, 0
-            else:
-                lr_wait += 1
-                if lr_wait >= cfg.lr_patience:
-                    lr = max(lr * cfg.lr_factor, cfg.min_lr)
-                    lr_wait = 0
-            if wait >= cfg.patience:
-                stop = True
+            sched.update(monitor, pending_params)
             pending = None
-        if last or not trained:
-            break
-        if stop:
-            # The epoch just trained is beyond the stopping point; drop it.
+        if last or not trained or sched.stop:
+            # An epoch trained beyond the stopping point is dropped.
             break
         epoch += 1
         state = _merge(trained)
-        pending_params = {k: v for k, v in state.items() if not k.startswith(("m_", "v_")) and k != "t"}
+        pending_params = _weights(state)
         pending = {"epoch": epoch}
         pending.update(_summary(trained, "", True))
         pending["learning_rate"] = job_lr
-    final = best_params if best_params is not None else {k: v for k, v in state.items()
-                                                          if not k.startswith(("m_", "v_")) and k != "t"}
+    final = sched.best_params if sched.best_params is not None else _weights(state)
     return TrainResult(final, history, 0)

@@ -93,8 +93,9 @@ def fit_model(table: DataFrame, features: list[str], key: list[str], label: str
               train_rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     weights = spl.class_weights(counts, "auto")
     rows = prepared_rows(split, stats, key, label, split, weights)
-    shards = prepare_shards(rows, cfg.shard_count(sum(counts.values())), cfg.seed, key)
-    result = train(shards, len(features), cfg)
+    n_shards = cfg.shard_count(sum(counts.values()))
+    shards = prepare_shards(rows, n_shards, cfg.seed, key)
+    result = train(shards, len(features), cfg, n_shards)
     model = Model(stats, result.params, result.history)
     # Background: the first training rows in a seeded key-hash order.
     bg = (shards.where(F.col("split") == "train")
