@@ -24,6 +24,10 @@ from ledgerlens.functions.numeric import finite
 
 # Rank error of the bracketing sketch is n / ACCURACY.
 ACCURACY = 100_000
+# Groups with at most this many values are resolved exactly in one aggregation
+# (Spark's percentile keeps a group's values in its buffer, which stays small
+# below this size); larger groups use the bracketing sketch.
+SMALL_GROUP = 200_000
 
 
 def _ranks(n: int, q: float) -> tuple[int, int, float]:
@@ -66,6 +70,22 @@ def exact_quantiles_many(df: DataFrame, columns: dict[str, Column | str], qs: li
 def grouped_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
                       accuracy: int = ACCURACY) -> dict:
     """Exact quantiles of ``value`` per ``group`` over a long (group, value) frame."""
+    sizes = {r[group]: r["n"] for r in long.groupBy(group).agg(F.count(value).alias("n")).collect()}
+    small = [g for g, n in sizes.items() if 0 < n <= SMALL_GROUP]
+    out: dict = {}
+    if small:
+        q_sql = "array(" + ", ".join(repr(float(q)) for q in qs) + ")"
+        exact = (long.where(F.col(group).isin(small)).groupBy(group)
+                 .agg(F.expr(f"percentile({value}, {q_sql})").alias("q")).collect())
+        out.update({r[group]: [float(x) for x in r["q"]] for r in exact})
+    large = [g for g, n in sizes.items() if n > SMALL_GROUP]
+    if large:
+        out.update(_bracketed(long.where(F.col(group).isin(large)), group, value, qs, accuracy))
+    return out
+
+
+def _bracketed(long: DataFrame, group: str, value: str, qs: list[float], accuracy: int) -> dict:
+    """Quantiles of large groups: sketch bracket, then exact resolution inside it."""
     out: dict = {}
     counts: dict = {}
     pending: set | None = None

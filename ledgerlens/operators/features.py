@@ -242,11 +242,14 @@ def fit_feature_stats(df: DataFrame, features: list[str]) -> FeatureStats:
         sqlt.array_of([sqlt.double(float(v)) for v in fill]))
     long = raw.select(F.posexplode("x").alias("g", "v"))
     finite_v = F.when(~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))), F.col("v"))
-    filled = F.coalesce(finite_v, F.element_at(fills, F.col("g") + 1))
-    agg = long.groupBy("g").agg(F.count(finite_v).alias("n"), F.avg(filled).alias("m"),
-                                F.stddev_pop(filled).alias("s")).collect()
+    fill_g = F.element_at(fills, F.col("g") + 1)
+    # Moments of (filled - fill): centred on the median, so a column that is
+    # constant after filling has exactly zero spread instead of rounding noise.
+    shifted = F.coalesce(finite_v - fill_g, F.lit(0.0))
+    agg = long.groupBy("g").agg(F.count(finite_v).alias("n"), F.avg(shifted).alias("m"),
+                                F.stddev_pop(shifted).alias("s")).collect()
     raw.unpersist()
     by = {r["g"]: r for r in agg}
     return FeatureStats(features, [int(by[i]["n"]) if i in by else 0 for i in range(len(features))], median, fill,
-                        [float(by[i]["m"] or 0.0) if i in by else 0.0 for i in range(len(features))],
+                        [fill[i] + float(by[i]["m"] or 0.0) if i in by else fill[i] for i in range(len(features))],
                         [float(by[i]["s"] or 0.0) if i in by else 0.0 for i in range(len(features))])
