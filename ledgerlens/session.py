@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
@@ -63,6 +65,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the application.
+
+    The Python kernels (training, scoring, attribution) run in executor-side
+    Python processes; the package is zipped once per application and added
+    with ``addPyFile``, so it works whether or not it is installed there.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="ledgerlens-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "ledgerlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared work area for tables a job writes.
 
