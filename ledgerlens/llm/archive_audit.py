@@ -46,10 +46,9 @@ def _digest_of(children: str) -> Column:
     return F.sha2(F.array_join(parts, "\n"), 256)
 
 
-def hash_tree(ws: Workspace, records: DataFrame, levels: int) -> list[DataFrame]:
-    """Tables (file, at, hash) from records up to roots; ``at`` is the offset, then the node's number."""
-    leaves = records.select("file", F.col("offset").cast("long").alias("at"), F.sha2("record", 256).alias("hash"))
-    tree = [ws.save(leaves)]
+def hash_tree(ws: Workspace, leaves: DataFrame, levels: int) -> list[DataFrame]:
+    """Tables (file, at, hash) from record hashes up to roots; ``at`` is the offset, then the node's number."""
+    tree = [leaves]
     for level in range(levels):
         width = STRETCH if level == 0 else FAN_OUT
         parent = F.lit(0).cast("long") if level == levels - 1 else F.floor(F.col("at") / width)
@@ -59,8 +58,8 @@ def hash_tree(ws: Workspace, records: DataFrame, levels: int) -> list[DataFrame]
 
 
 def _levels(*replicas: DataFrame) -> int:
-    """Levels above the records so that no node has more than FAN_OUT stretches below it."""
-    last = max(r.agg(F.max("offset")).first()[0] or 0 for r in replicas)
+    """Levels above the records so that no node has more than FAN_OUT children."""
+    last = max(r.agg(F.max("at")).first()[0] or 0 for r in replicas)
     stretches, levels = last // STRETCH + 1, 2
     while stretches > FAN_OUT:
         stretches, levels = -(-stretches // FAN_OUT), levels + 1
@@ -77,8 +76,8 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     sorted list. Other columns are not read.
     """
     ws = Workspace(first.sparkSession, "archive-audit")
-    first, second = (r.select("file", F.coalesce("offset", F.lit(-1)).alias("offset"), F.coalesce("record", F.lit(b"")).alias("record"))
-                     for r in (first, second))
+    first, second = (ws.save(r.select("file", F.coalesce(F.col("offset").cast("long"), F.lit(-1)).alias("at"),
+                                      F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("hash"))) for r in (first, second))
     levels = _levels(first, second)
     left, right = hash_tree(ws, first, levels), hash_tree(ws, second, levels)
     suspects = None
