@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.workspace import Workspace
 
-# Comparison partners per bucket before the final, complete round.
-PIVOTS = 8
-
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Edges (u, v) with the smallest v of each u beside them."""
@@ -50,60 +47,69 @@ def components(ws: Workspace, links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
 
 
-def _ordered(a: str, b: str) -> list:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
-def link_buckets(ws: Workspace, members: DataFrame, may_link: Callable, confirm: Callable) -> DataFrame:
+def link_buckets(ws: Workspace, members: DataFrame, percent: int, confirm: Callable, features: Callable) -> DataFrame:
     """Components of the items whose links ``confirm`` accepts: (id, component).
 
-    ``members`` holds (key long, id long, size long): an item under every bucket key
-    it falls in. Any two items of a bucket are compared unless they are already
-    connected, which loses no component and keeps large groups of copies from being
-    compared pair by pair. Round one compares each item with one fixed member of its
-    bucket, round two with up to eight, and the last compares whatever is still
-    apart: all items outside a bucket's largest component with all of the bucket.
+    ``members`` holds (key long, id long, size long): an item, with its number of
+    features, under every bucket key it falls in. Links have a Jaccard similarity of
+    ``percent`` or more. No link between two components is missed among the items of a
+    bucket, yet large groups of copies are not compared pair by pair:
 
-    ``may_link(size_a, size_b)`` is a condition every true link meets;
-    ``confirm(pairs)`` returns the rows of (a, b) that are links.
-    """
-    order = [F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("h"), "id", "size")).alias(f"p{i}") for i in range(PIVOTS)]
-    buckets = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *order).where("n > 1")
-               .select("key", F.array_distinct(F.array(*[F.struct(f"p{i}.id", f"p{i}.size") for i in range(PIVOTS)]))
-                       .alias("pivots")))
-    shared = ws.save(members.join(buckets, "key"))
+    1. Each item is compared with one fixed member of its bucket.
+    2. Items of buckets that stay divided are compared with the bucket's most typical
+       member, the one with the fewest features that no other such item has.
+    3. Items still outside a bucket's largest component are compared with those that
+       share one of their rarest features. Two links' rarest features must overlap, so
+       copies whose many edits set them apart from their group meet none of it.
 
+    ``confirm(pairs)`` returns the rows of (a, b) that are links; ``features(ids)``
+    returns (id long, feature long) rows, distinct per item.
+    """
     def compared(pairs: DataFrame, done: DataFrame | None) -> DataFrame:
-        pairs = pairs.where(may_link(F.col("size"), F.col("other_size"))).select(*_ordered("id", "other")).distinct()
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         return ws.save(pairs if done is None else pairs.join(done, ["a", "b"], "left_anti"))
 
-    first = compared(shared.select("id", "size", F.col("pivots")[0]["id"].alias("other"),
-                                   F.col("pivots")[0]["size"].alias("other_size")).where("id <> other"), None)
-    links = ws.save(confirm(first))
-    found = components(ws, links)
-
-    def placed(df: DataFrame, on: str, out: str) -> DataFrame:
-        named = found.select(F.col("id").alias(on), F.col("component").alias(out))
-        return df.join(named, on, "left").withColumn(out, F.coalesce(out, on))
-
-    pivots = placed(shared.select("key", F.explode("pivots").alias("p")).distinct()
-                    .select("key", F.col("p.id").alias("other"), F.col("p.size").alias("other_size")), "other", "there")
-    per_key = pivots.groupBy("key").agg(F.collect_list(F.struct("other", "other_size", "there")).alias("pivots"))
-    apart = (placed(shared.select("key", "id", "size"), "id", "here").join(per_key, "key")
-             .select("id", "size", F.explode(F.filter("pivots", lambda p: p["there"] != F.col("here"))).alias("p"))
-             .select("id", "size", "p.other", "p.other_size"))
-    second = compared(apart, first)
-    links = links.union(ws.save(confirm(second)))
-    found = components(ws, links)
-
-    here = ws.save(placed(shared.select("key", "id", "size"), "id", "here"))
-    split = (here.groupBy("key", "here").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("key").agg(F.max(F.struct("n", "here"))["here"].alias("main"), F.count(F.lit(1)).alias("parts"))
-             .where("parts > 1").drop("parts"))
-    open_ = ws.save(here.join(split, "key"))
-    outside = open_.where("here <> main").select("key", "id", "size", "here")
-    others = open_.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("here").alias("there"))
-    rest = outside.join(others, (outside["key"] == others["key"]) & (F.col("here") != F.col("there"))
-                        & may_link(F.col("size"), F.col("other_size")))
-    third = compared(rest, first.union(second))
-    return components(ws, links.union(confirm(third)))
+    def placed(df: DataFrame) -> DataFrame:
+        """Items with their component so far as ``here``."""
+        found = components(ws, links).withColumnRenamed("component", "here")
+        return df.join(found, "id", "left").withColumn("here", F.coalesce("here", "id"))
+
+    def similar_size(other: str) -> Column:
+        return F.least("size", other) * 100 >= F.greatest("size", other) * percent
+
+    first = F.min(F.struct(F.xxhash64("id").alias("order"), "id", "size")).alias("first")
+    buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), first).where("n > 1")
+    shared = ws.save(members.join(buckets, "key"))
+    tried = compared(shared.where(F.col("id") != F.col("first.id")).where(similar_size("first.size"))
+                     .select("id", F.col("first.id").alias("other")), None)
+    links = ws.save(confirm(tried))
+
+    # A bucket of two is settled by now.
+    here = ws.save(placed(shared.where("n > 2").select("key", "id", "size")))
+    divided = here.groupBy("key").agg(F.min("here").alias("low"), F.max("here").alias("high")).where("low < high").select("key")
+    open_ = ws.save(here.join(divided, "key"))
+    held = ws.save(features(open_.select("id").distinct()))
+    spread = held.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    rarest = F.array_sort(F.collect_list(F.struct("n", "feature")))
+    profile = (held.join(spread, "feature").groupBy("id").agg(rarest.alias("all"))
+               .select("id", F.size("all").alias("size"), F.size(F.filter("all", lambda x: x["n"] == 1)).alias("own"),
+                       F.slice("all", 1, F.size("all") - F.ceil(F.size("all") * percent / 100).cast("int") + 1)["feature"].alias("rarest")))
+    profile = ws.save(profile)
+    known = open_.join(profile.select("id", "own"), "id")
+    typical = known.groupBy("key").agg(F.min(F.struct("own", "id", "size", "here")).alias("typical"))
+    second = compared(known.join(typical, "key").where(F.col("here") != F.col("typical.here")).where(similar_size("typical.size"))
+                      .select("id", F.col("typical.id").alias("other")), tried)
+    links = ws.save(links.union(confirm(second)))
+
+    here = ws.save(placed(open_.select("key", "id")))
+    main = (here.groupBy("key", "here").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("key").agg(F.max(F.struct("n", "here"))["here"].alias("main")))
+    state = here.join(main, "key").groupBy("id", "here").agg(F.max(F.col("here") != F.col("main")).alias("outside"))
+    rare = ws.save(profile.join(state, "id").select("id", "size", "here", "outside", F.posexplode("rarest").alias("place", "feature")))
+    others = rare.select(F.col("feature").alias("same"), F.col("id").alias("other"), F.col("size").alias("other_size"),
+                         F.col("here").alias("there"), F.col("place").alias("other_place"))
+    # What is left of both lists from a shared feature on must hold all that links have in common.
+    needed = (F.col("size") + F.col("other_size")) * percent
+    enough = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) * (100 + percent) >= needed
+    rest = rare.where("outside").join(others, (F.col("feature") == F.col("same")) & (F.col("here") != F.col("there")) & enough)
+    return components(ws, links.union(confirm(compared(rest, tried.union(second)))))

@@ -116,6 +116,10 @@ def sketch(text: Column, width: int, bands: int = BANDS, rows: int = ROWS) -> Co
 
     @F.arrow_udf(SKETCH)
     def sketched(texts: pa.Array) -> pa.Array:
+        parts = [part(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
+        return pa.concat_arrays(parts or [part(texts)])
+
+    def part(texts: pa.Array) -> pa.Array:
         sets = [shingle_hashes(t, width) for t in texts.cast(pa.binary()).to_pylist()]
         keys = band_keys(superminhash(sets, bands * rows), rows)
         sizes = [len(s) for s in sets]
@@ -127,6 +131,16 @@ def sketch(text: Column, width: int, bands: int = BANDS, rows: int = ROWS) -> Co
     return sketched(text)
 
 
+def shingles(width: int):
+    """An Arrow function: the hashes of a text's distinct shingles."""
+
+    @F.arrow_udf("array<long>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_hashes(t, width).view(np.int64) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.int64()))
+
+    return hashed
+
+
 def linked(width: int, percent: int):
     """An Arrow function: do two texts' full shingle sets reach the similarity?"""
 
@@ -176,7 +190,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return (pairs.join(left, "a").join(right, "b")
                 .where(linked(width, percent)("a_text", "b_text")).select("a", "b"))
 
-    groups = link_buckets(ws, members, lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent, confirm)
+    def features(ids: DataFrame) -> DataFrame:
+        wanted = texts.join(small_side(ws.save(ids), 8), F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
+        return wanted.select("id", F.explode(shingles(width)("text")).alias("feature"))
+
+    groups = link_buckets(ws, members, percent, confirm, features)
     merged = groups.select(F.col("id").alias("first"), "component")
     return (known.join(merged, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
