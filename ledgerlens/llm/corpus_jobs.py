@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import quality, toxicity
 from ledgerlens.llm.decontamination import find_contamination
 from ledgerlens.llm.line_dedup import remove_repeated_lines
 from ledgerlens.llm.mixing import fair_queue
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.surrogates import replace_personal_data
 from ledgerlens.llm.topk import top_k
 
 
@@ -49,3 +51,27 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the lines that no earlier document or line already had, or had nearly."""
     return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by made-up ones of the same kind."""
+    return replace_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key="corpus-release-1")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected quality grade of every document, and whether it more likely than not reaches the upper one."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit(docs, _table(spark, data_dir, "labels"))
+    rated = quality.rate(docs, model, "rating")
+    return rated.select("doc_id", "rating.expected", "rating.reaches",
+                        (F.coalesce(F.get("rating.reaches", F.lit(0)), F.lit(1.0)) >= 0.5).alias("selected"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt without the fifth that is held out for evaluation."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, "toxicity")
+    return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+                         "toxicity.passages")
