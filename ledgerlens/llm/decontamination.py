@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workspace import fresh_name
+from ledgerlens.llm.workspace import arrow_function, fresh_name
 
 WINDOW = 10
 BLOCK_BYTES = 8_000_000  # benchmark text per automaton
@@ -99,7 +99,6 @@ def _structs(rows: list[list[tuple]]) -> pa.Array:
 def _scanner(block):
     name = uuid.uuid4().hex
 
-    @F.arrow_udf(f"n_words long, items array<long>, spans array<struct<{SPAN}>>")
     def scanned(texts: pa.Array) -> pa.Array:
         automaton, patterns = _automaton(name, block)
         counts, items, spans = [], [], []
@@ -111,7 +110,7 @@ def _scanner(block):
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(items, pa.list_(pa.int64())), _structs(spans)],
                                           ["n_words", "items", "spans"])
 
-    return scanned
+    return arrow_function(scanned, f"n_words long, items array<long>, spans array<struct<{SPAN}>>")
 
 
 def _united(spans: pa.Array) -> pa.Array:
@@ -158,7 +157,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, output: str = "con
     blocks = [sc.broadcast(b) for b in _blocks(benchmark, item_col, item_text_col, window, min_words)]
     names = [fresh_name(docs, f"{output}_block_{i}") for i in range(len(blocks))]
     found = docs.select("*", *[_scanner(b)(F.col(text_col)).alias(n) for b, n in zip(blocks, names)])
-    spans = F.arrow_udf(_united, f"array<struct<{SPAN}>>")(F.flatten(F.array(*[F.col(n)["spans"] for n in names])))
+    spans = arrow_function(_united, f"array<struct<{SPAN}>>")(F.flatten(F.array(*[F.col(n)["spans"] for n in names])))
     items = F.array_distinct(F.flatten(F.array(*[F.col(n)["items"] for n in names])))
     merged = fresh_name(found, f"{output}_spans")
     found = found.withColumn(merged, spans)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import link_buckets
-from ledgerlens.llm.workspace import Workspace, small_side
+from ledgerlens.llm.workspace import Workspace, arrow_function, small_side
 
 # 20 bands of 6 components: documents of similarity 0.85 share a band with
 # probability 0.99992, those of similarity 0.3 with probability 0.015.
@@ -114,12 +114,7 @@ def band_keys(sig: np.ndarray, rows: int) -> np.ndarray:
 def sketch(text: Column, width: int, bands: int = BANDS, rows: int = ROWS) -> Column:
     """A struct with a text's shingle count, the fingerprint of its shingle set and its band keys."""
 
-    @F.arrow_udf(SKETCH)
     def sketched(texts: pa.Array) -> pa.Array:
-        parts = [part(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
-        return pa.concat_arrays(parts or [part(texts)])
-
-    def part(texts: pa.Array) -> pa.Array:
         sets = [shingle_hashes(t, width) for t in texts.cast(pa.binary()).to_pylist()]
         keys = band_keys(superminhash(sets, bands * rows), rows)
         sizes = [len(s) for s in sets]
@@ -128,17 +123,16 @@ def sketch(text: Column, width: int, bands: int = BANDS, rows: int = ROWS) -> Co
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists],
                                           ["n_shingles", "fingerprint", "bands"])
 
-    return sketched(text)
+    return arrow_function(sketched, SKETCH)(text)
 
 
 def shingles(width: int):
     """An Arrow function: the hashes of a text's distinct shingles."""
 
-    @F.arrow_udf("array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_hashes(t, width).view(np.int64) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.int64()))
 
-    return hashed
+    return arrow_function(hashed, "array<long>")
 
 
 def linked(width: int, percent: int):
@@ -148,7 +142,6 @@ def linked(width: int, percent: int):
         w = words(text)
         return set(zip(*[w[i:] for i in range(width)])) if len(w) >= width else {tuple(w)}
 
-    @F.arrow_udf("boolean")
     def decided(left: pa.Array, right: pa.Array) -> pa.Array:
         out, last, held = [], None, set()
         for a, b in zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist()):
@@ -159,7 +152,7 @@ def linked(width: int, percent: int):
             out.append(100 * both >= percent * (len(mine) + len(held) - both))
         return pa.array(out, pa.bool_())
 
-    return decided
+    return arrow_function(decided, "boolean")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

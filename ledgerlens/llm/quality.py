@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workspace import small_side
+from ledgerlens.llm.workspace import arrow_function, small_side
 
 SLOTS = 1 << 16
 MAX_FIT_ROWS = 8_000  # labelled documents the fit uses; it runs in memory
@@ -98,7 +98,7 @@ def fit(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: s
     rated = ratings.where(F.col(grade_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(grade_col).cast("double").alias("grade"))
     chosen = rated.orderBy(F.xxhash64("_id"), "_id", "grade").limit(max_fit_rows)
     rows = (docs.join(small_side(chosen, 24), docs[id_col] == F.col("_id"))
-            .select("_id", "grade", F.arrow_udf(_extracted, "slots array<int>, values array<float>")(docs[text_col]).alias("f"))
+            .select("_id", "grade", arrow_function(_extracted, "slots array<int>, values array<float>")(docs[text_col]).alias("f"))
             .select("_id", "grade", "f.*").toArrow().sort_by([("_id", "ascending"), ("grade", "ascending")]).combine_chunks())
     grades, grade = np.unique(rows["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
@@ -125,4 +125,4 @@ def rate(docs: DataFrame, model: QualityModel, output: str = "rating", text_col:
         return pa.StructArray.from_arrays([pa.array(expected, pa.float64()), pa.array(list(reaches), pa.list_(pa.float64()))],
                                           ["expected", "reaches"])
 
-    return docs.withColumn(output, F.arrow_udf(rated, "expected double, reaches array<double>")(F.col(text_col)))
+    return docs.withColumn(output, arrow_function(rated, "expected double, reaches array<double>")(F.col(text_col)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import words
-from ledgerlens.llm.workspace import small_side
+from ledgerlens.llm.workspace import arrow_function, small_side
 
 SLOTS = 1 << 18  # hashed vocabulary: bounds the score table sent to every executor (2 MB)
 PRIOR = 20.0  # pseudo-occurrences of every word, split like all words between the classes
@@ -139,7 +139,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def evidence(texts: pa.Array) -> pa.Array:
         return pa.array([_evidence(t, scores, decay)[0] for t in texts.cast(pa.binary()).to_pylist()], pa.float64())
 
-    place = F.least(F.floor(F.log1p(F.arrow_udf(evidence, "double")("text")) * 50), F.lit(BINS - 1)).alias("bin")
+    place = F.least(F.floor(F.log1p(arrow_function(evidence, "double")("text")) * 50), F.lit(BINS - 1)).alias("bin")
     bins = labelled.select(place, "label").groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).collect()
     x, n, toxic = (np.array([float(r[i]) for r in bins]) for i in range(3))
     return ToxicityModel(scores, decay, *_calibrated(x / 50, n, toxic))
@@ -163,4 +163,4 @@ def score(docs: DataFrame, model: ToxicityModel, output: str = "toxicity", text_
         passage = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("total", pa.float64())])
         return pa.array(out, pa.struct([("score", pa.float64()), ("evidence", pa.float64()), ("passages", pa.list_(passage))]))
 
-    return docs.withColumn(output, F.arrow_udf(scored, RESULT)(F.col(text_col)))
+    return docs.withColumn(output, arrow_function(scored, RESULT)(F.col(text_col)))

@@ -10,12 +10,17 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DataType
+
 from ledgerlens.session import ensure_checkpoint_dir
 
+SLICE_ROWS = 256
 # A join side is sent to every executor only when its measured size is below this.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -46,6 +51,20 @@ class Workspace:
             return
 
 
+def arrow_function(function: Callable[..., pa.Array], returns: str | DataType) -> Callable[..., Column]:
+    """A column function that runs ``function`` on a few hundred rows at a time.
+
+    Arrow hands over thousands of texts at once. Only one slice of them exists as Python
+    objects at any moment, which keeps the memory of the Python workers small.
+    """
+    def run(*columns: pa.Array) -> pa.Array:
+        starts = range(0, max(1, len(columns[0])), SLICE_ROWS)
+        parts = [function(*[c.slice(at, SLICE_ROWS) for c in columns]) for at in starts]
+        return pa.concat_arrays(parts)
+
+    return F.arrow_udf(run, returns)
+
+
 def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a written table for broadcast when its counted rows fit the bound.
 
