@@ -114,10 +114,11 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     seen = ws.save(located(docs.select(id_col, text_col)).where(F.size(found) > 0)
                    .select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(kinds)).alias("e")).select("_id", "e.*").distinct())
     given = assign(ws, seen.select("kind", "value").distinct(), key)
-    # The first kind of a value in a document decides there.
-    pairs = seen.join(given, ["kind", "value"]).groupBy("_id", "value").agg(F.min("surrogate").alias("surrogate"))
-    maps = ws.save(pairs.groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias(swaps)))
+    entry = F.struct(F.concat_ws(":", "kind", "value"), "surrogate")
+    maps = ws.save(seen.join(given, ["kind", "value"]).groupBy("_id").agg(F.map_from_entries(F.collect_list(entry)).alias(swaps)))
     joined = located(docs.join(small_side(maps, 400), docs[id_col].eqNullSafe(F.col("_id")), "left"))
-    written = F.array_join(F.transform(parts, lambda p, i: F.concat(p, F.coalesce(F.element_at(swaps, F.get(found, i)), F.lit("")))), "")
+    named = F.transform(kinds, lambda e: F.concat_ws(":", e["kind"], e["value"]))
+    made = F.transform(named, lambda e: F.element_at(swaps, e))
+    written = F.array_join(F.flatten(F.transform(F.arrays_zip(parts, made.alias("made")), lambda x: F.array(x[parts], F.coalesce(x["made"], F.lit(""))))), "")
     text = F.when(F.col(swaps).isNull(), F.col(text_col)).otherwise(written)
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], F.greatest(F.coalesce(F.size(found), F.lit(0)), F.lit(0)).alias(output))
