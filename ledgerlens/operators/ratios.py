@@ -60,8 +60,8 @@ PROFITABILITY: dict[str, Formula] = {
 
 LIQUIDITY: dict[str, Formula] = {
     "CurrentRatio": ([CA, CL], _eps(_q(CA), _q(CL))),
-    # The only null fill: a missing inventory counts as zero.
-    "QuickRatio": ([CA, CL], _eps(f"{_q(CA)} - coalesce({_q('Inventory')}, CAST(0.0 AS DOUBLE))", _q(CL))),
+    # The only null fill: a statement without inventory counts as zero.
+    "QuickRatio": ([CA, CL, "Inventory"], _eps(f"{_q(CA)} - coalesce({_q('Inventory')}, CAST(0.0 AS DOUBLE))", _q(CL))),
     "CashRatio": (["Cash", CL], _eps(_q("Cash"), _q(CL))),
 }
 
@@ -147,16 +147,8 @@ def ratio_exprs(present: set[str]) -> tuple[dict[str, Column], set[str]]:
 def add_ratios(df: DataFrame) -> tuple[DataFrame, set[str]]:
     """Add the 27 plain ratios (all but the two scores) in one projection."""
     present = _present(df)
-    base = df
-    if "Inventory" not in present:
-        # The quick ratio counts a missing inventory as zero, column absent or not;
-        # a temporary NULL column lets its formula stay the same.
-        base = df.withColumn("Inventory", null_double())
     exprs, computed = ratio_exprs(present)
-    out = base.select("*", *[e.alias(n) for n, e in exprs.items()])
-    if "Inventory" not in present:
-        out = out.drop("Inventory")
-    return out, computed
+    return df.select("*", *[e.alias(n) for n, e in exprs.items()]), computed
 
 
 def altman_z_expr(computed: set[str]) -> Column:

@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions import sqltext as sqlt
 from ledgerlens.functions.numeric import seeded_hash60
@@ -192,12 +193,22 @@ def batch_predict_frame(requests: DataFrame, model: Model) -> DataFrame:
 
 # --- persistence -------------------------------------------------------------
 
+def history_frame(spark: SparkSession, history: list[dict]) -> DataFrame:
+    """Training and validation metrics, one row per epoch."""
+    cols = ["epoch", "loss", "accuracy", "precision", "recall", "auc", "val_loss", "val_accuracy",
+            "val_precision", "val_recall", "val_auc", "learning_rate"]
+    schema = "epoch int, " + ", ".join(f"{c} double" for c in cols[1:])
+    return spark.createDataFrame([tuple(h.get(c) for c in cols) for h in history], schema)
+
+
 def save_model(spark: SparkSession, model: Model, path: str) -> str:
     """Write the model as Parquet tables: features, weights, history, background."""
     model.stats.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "features"))
     weights = [(k, [int(x) for x in v.shape], [float(x) for x in np.ravel(v)]) for k, v in sorted(model.params.items())]
     spark.createDataFrame(weights, "name string, shape array<int>, values array<double>").coalesce(1) \
         .write.mode("overwrite").parquet(os.path.join(path, "weights"))
+    if model.history:
+        history_frame(spark, model.history).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "history"))
     if model.background is not None:
         bg = [(i, list(map(str, k)), [float(x) for x in row])
               for i, (k, row) in enumerate(zip(model.background_keys, model.background))]
@@ -241,12 +252,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = statement_model(spark, data_dir)
-    cols = ["epoch", "loss", "accuracy", "precision", "recall", "auc", "val_loss", "val_accuracy",
-            "val_precision", "val_recall", "val_auc", "learning_rate"]
-    rows = [tuple(h.get(c) for c in cols) for h in model.history]
-    schema = "epoch int, " + ", ".join(f"{c} double" for c in cols[1:])
-    return spark.createDataFrame(rows, schema)
+    return history_frame(spark, statement_model(spark, data_dir).history)
 
 
 def train_on_uploaded_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,21 +274,11 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_predictions_csv(predictions: DataFrame, path: str) -> None:
     """UTF-8 CSV files with one header line, no index, NULL as an empty field."""
-    (predictions.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("nullValue", "").option("emptyValue", "\"\"").option("escape", "\"").csv(path))
-
-
-def read_predictions_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (spark.read.option("header", True).option("encoding", "UTF-8").option("nullValue", "")
-            .option("escape", "\"").schema(schema).csv(path))
+    tables.write_csv(predictions, path)
 
 
-_PRED_SCHEMA = ("request_id bigint, company string, period string, requested_at timestamp, requested_by string, "
-                "channel string, " + ", ".join(f"{c} double" for c in [
-                    "ROA", "ROE", "GrossProfitMargin", "NetProfitMargin", "CurrentRatio", "QuickRatio",
-                    "DebtToEquity", "DebtRatio", "AltmanZScore", "BeneishMScore", "AccrualsRatio",
-                    "AssetTurnover", "OperatingCashFlowToDebt"])
-                + ", Fraud_Probability double, Prediction string, Risk_Level string")
+def read_predictions_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return tables.read_csv(spark, path, schema)
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +287,7 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = batch_predict_frame(tables.read_scoring_requests(spark, data_dir), model)
     out = work_dir(spark, f"predictions-{uuid.uuid4().hex[:12]}")
     write_predictions_csv(preds, out)
-    back = read_predictions_csv(spark, out, _PRED_SCHEMA)
+    back = read_predictions_csv(spark, out, preds.schema)
     s = sc.prediction_summary(back, "Fraud_Probability").first()
     log.info("predictions written to %s: %d rows, %d predicted fraud, mean probability %s",
              out, s["n_rows"], s["n_predicted_fraud"], s["mean_probability"])
@@ -303,7 +299,7 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = batch_predict_frame(tables.read_scoring_requests(spark, data_dir), model)
     out = work_dir(spark, f"predictions-{uuid.uuid4().hex[:12]}")
     write_predictions_csv(preds, out)
-    back = read_predictions_csv(spark, out, _PRED_SCHEMA)
+    back = read_predictions_csv(spark, out, preds.schema)
     return back.select("request_id", "Fraud_Probability", "Prediction", "Risk_Level")
 
 

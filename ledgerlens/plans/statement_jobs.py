@@ -19,6 +19,7 @@ from ledgerlens.operators import labels as lab
 from ledgerlens.operators import profile as prof
 from ledgerlens.operators import ratios as rat
 from ledgerlens.operators import statements as st
+from ledgerlens.operators.trends import period_trends
 from ledgerlens.plans.labelling import Labelled, build_labelled, statements_from_items
 from ledgerlens.session import ensure_checkpoint_dir, work_dir
 from ledgerlens.sources import tables
@@ -60,7 +61,8 @@ def ingest_feed(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, i
 
 def ingest_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _run_dir(spark, "ingest")
-    ingest_feed(spark, data_dir, out)
+    for reason, n in sorted(ingest_feed(spark, data_dir, out).items()):
+        print(f"line items, {reason}: {n}")
     back = spark.read.parquet(out)
     return back.select("record_no", "company", "period", "report", "sortid", "amount", "loaded_at", "reason")
 
@@ -241,6 +243,14 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab_.table.select(*KEYS, *DERIVED_COLUMNS)
 
 
+def statement_period_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each company's ratios, scores and revenue move from quarter to quarter."""
+    table = _labelled(spark, data_dir).table
+    if "TotalOperatingRevenue" not in table.columns:
+        table = table.withColumn("TotalOperatingRevenue", F.lit(None).cast("double"))
+    return period_trends(table, [*DERIVED_COLUMNS, "TotalOperatingRevenue"])
+
+
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).table.select(*KEYS, "rule_sum", "n_rules")
 
@@ -278,7 +288,9 @@ def rule_hits_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = _labelled(spark, data_dir)
-    return prof.dataset_overview(labelled.table, len(labelled.features()))
+    overview = prof.dataset_overview(labelled.table, len(labelled.features()))
+    print("labelled statements:", ", ".join(f"{name} {value}" for name, value in overview.first().asDict().items()))
+    return overview
 
 
 def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,10 +340,8 @@ def export_labelled_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = _labelled(spark, data_dir)
     table = labelled.written()
     out = _run_dir(spark, "labelled-csv")
-    (table.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("nullValue", "")
-     .option("escape", '"').csv(out))
-    back = (spark.read.option("header", True).option("encoding", "UTF-8").option("nullValue", "")
-            .option("escape", '"').schema(table.schema).csv(out))
+    tables.write_csv(table, out)
+    back = tables.read_csv(spark, out, table.schema)
     empty = F.expr("size(filter(array(" + ", ".join(
         f"CAST({sqlt.ident(c)} AS STRING)" for c in table.columns) + "), v -> v IS NULL))")
     return back.select("company", "period", "FraudProbability", "Fraud", empty.cast("int").alias("n_empty"))

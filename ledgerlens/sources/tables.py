@@ -1,7 +1,7 @@
 """Readers for the input tables, each with its declared schema.
 
-Tables are Parquet by default; the reference format of the feed, a Latin-1 CSV
-with a header, is read by ``read_line_items_csv``. Readers only project and clean
+Tables are Parquet by default; a feed delivered as Latin-1 CSV with a header is read
+by ``read_line_items_csv``. Readers only project and clean
 (NaN to NULL); they never filter, so Catalyst can push the caller's filters and
 column choices into the scan.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions import sqltext as sqlt
 from ledgerlens.functions.numeric import nan_to_null
 from ledgerlens.sources import schemas
 
@@ -39,11 +40,42 @@ def read_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_line_items(spark, data_dir).select(*STATEMENT_FIELDS)
 
 
+# CSV files carry every value unchanged: outer blanks, quotes, and microseconds.
+CSV_FORMAT = {"header": "true", "escape": '"', "nullValue": "", "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false"}
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """UTF-8 files with a header line each; NULL is an empty field."""
+    df.write.mode("overwrite").options(**CSV_FORMAT, encoding="UTF-8", timestampFormat=CSV_TIMESTAMP).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, encoding: str = "UTF-8") -> DataFrame:
+    """CSV with a header: columns are found by name, whatever their order, and cast to ``schema``.
+
+    Columns that ``schema`` doesn't name are left out; named ones the file lacks are NULL, as
+    are values that don't fit their type. Without a schema all columns are read as doubles where
+    every value is a number, else as text.
+    """
+    reader = spark.read.options(**CSV_FORMAT, encoding=encoding)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    found = reader.csv(path)
+    there = set(found.columns)
+    cells = [found[sqlt.ident(f.name)].try_cast(f.dataType) if f.name in there else F.lit(None).cast(f.dataType)
+             for f in schema.fields]
+    return found.select(*[c.alias(f.name) for c, f in zip(cells, schema.fields)])
+
+
 def read_line_items_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The feed as the reference delivers it: Latin-1 CSV with a header."""
-    df = (spark.read.option("header", True).option("encoding", "ISO-8859-1")
-          .schema(schemas.LINE_ITEMS).csv(path))
-    return df.withColumn("amount", nan_to_null("amount")).select(*STATEMENT_FIELDS)
+    """One delivery of the feed as a Latin-1 CSV file with a header.
+
+    A file without record numbers is numbered in line order.
+    """
+    df = read_csv(spark, path, schemas.LINE_ITEMS, "ISO-8859-1")
+    return (df.withColumn("amount", nan_to_null("amount"))
+            .withColumn("record_no", F.coalesce("record_no", F.monotonically_increasing_id())).select(*STATEMENT_FIELDS))
 
 
 def _clean_doubles(df: DataFrame) -> DataFrame:
@@ -60,10 +92,8 @@ def read_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feature_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A wide feature table uploaded as CSV with a header."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema or schemas.FEATURE_UPLOADS)
-    return _clean_doubles(reader.csv(path))
+    """Any wide feature table uploaded as CSV with a header, columns as the file names them."""
+    return _clean_doubles(read_csv(spark, path, schema))
 
 
 def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
