@@ -8,11 +8,17 @@ wherever it occurs, and a check over all entities keeps different ones apart.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.workspace import Workspace, fresh_name, small_side
 
+MEN = ["Mr", "Mr.", "Herr", "Monsieur", "Sr.", "Señor", "господин"]
+WOMEN = ["Mrs", "Mrs.", "Ms", "Ms.", "Frau", "Madame", "Mme", "Sra.", "Señora", "госпожа"]
+
 # Kinds of entities by pattern; of several that match at a place, the first counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -20,10 +26,12 @@ PATTERNS = {
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)",
     "number": r"(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w])",
-    "man": r"(?<=\b(?:Mr|Mr\.|Herr|Monsieur|Sr\.|Señor|господин) )\p{Lu}\p{Ll}++",
-    "woman": r"(?<=\b(?:Mrs|Mrs\.|Ms|Ms\.|Frau|Madame|Mme|Sra\.|Señora|госпожа) )\p{Lu}\p{Ll}++",
+    "man": rf"(?<=\b(?:{'|'.join(map(re.escape, MEN))}) )\p{{Lu}}\p{{Ll}}++",
+    "woman": rf"(?<=\b(?:{'|'.join(map(re.escape, WOMEN))}) )\p{{Lu}}\p{{Ll}}++",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Every entity holds a digit or @, or follows one of these.
+SIGNS = ["password=", 'token = "', "AKIA", *[f"{t} " for t in MEN + WOMEN]]
 
 # Names start with one of these and end in syllables drawn by the key.
 NAMES = {("man", "latin"): ["Al", "Ben", "Carl", "Dan", "Ed", "Fred", "Greg", "Hugh"],
@@ -106,17 +114,19 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     ws = Workspace(docs.sparkSession, "surrogates")
     found, parts, swaps = (fresh_name(docs, n) for n in ("_found", "_parts", "_swaps"))
 
-    def located(df: DataFrame) -> DataFrame:
-        matches = F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0))
+    def located(df: DataFrame, where: Column) -> DataFrame:
+        matches = F.when(where, F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0)))
         return df.withColumn(found, matches).withColumn(parts, F.when(F.size(found) > 0, F.split(F.col(text_col), ENTITY, -1)))
 
     kinds = F.transform(found, lambda v, i: F.struct(_kind(v, F.right(F.get(parts, i), F.lit(12))).alias("kind"), v.alias("value")))
-    seen = ws.save(located(docs.select(id_col, text_col)).where(F.size(found) > 0)
+    # A plain search for signs spares most texts the long pattern.
+    signs = reduce(lambda a, b: a | b, [F.col(text_col).contains(x) for x in SIGNS], F.col(text_col).rlike("[0-9@]"))
+    seen = ws.save(located(docs.select(id_col, text_col), signs).where(F.size(found) > 0)
                    .select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(kinds)).alias("e")).select("_id", "e.*").distinct())
     given = assign(ws, seen.select("kind", "value").distinct(), key)
     entry = F.struct(F.concat_ws(":", "kind", "value"), "surrogate")
     maps = ws.save(seen.join(given, ["kind", "value"]).groupBy("_id").agg(F.map_from_entries(F.collect_list(entry)).alias(swaps)))
-    joined = located(docs.join(small_side(maps, 400), docs[id_col].eqNullSafe(F.col("_id")), "left"))
+    joined = located(docs.join(small_side(maps, 400), docs[id_col].eqNullSafe(F.col("_id")), "left"), F.col(swaps).isNotNull())
     named = F.transform(kinds, lambda e: F.concat_ws(":", e["kind"], e["value"]))
     made = F.transform(named, lambda e: F.element_at(swaps, e))
     written = F.array_join(F.flatten(F.transform(F.arrays_zip(parts, made.alias("made")), lambda x: F.array(x[parts], F.coalesce(x["made"], F.lit(""))))), "")
