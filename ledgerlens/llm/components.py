@@ -77,11 +77,12 @@ def link_buckets(ws: Workspace, members: DataFrame, percent: int, confirm: Calla
     def similar_size(other: str) -> Column:
         return F.least("size", other) * 100 >= F.greatest("size", other) * percent
 
-    first = F.min(F.struct(F.xxhash64("id").alias("order"), "id", "size")).alias("first")
-    buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), first).where("n > 1")
+    # Plain numbers, so that Spark sums up the buckets in hash maps and doesn't sort.
+    buckets = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.min_by("size", "id").alias("first_size"))
+               .where("n > 1"))
     shared = ws.save(members.join(buckets, "key"))
-    tried = compared(shared.where(F.col("id") != F.col("first.id")).where(similar_size("first.size"))
-                     .select("id", F.col("first.id").alias("other")), None)
+    tried = compared(shared.where(F.col("id") != F.col("first")).where(similar_size("first_size"))
+                     .select("id", F.col("first").alias("other")), None)
     links = ws.save(confirm(tried))
 
     # A bucket of two is settled by now.

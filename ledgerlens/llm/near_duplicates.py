@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import link_buckets
-from ledgerlens.llm.workspace import Workspace, arrow_function, small_side
+from ledgerlens.llm.workspace import Workspace, arrow_function, small_side, sorted_distinct
 
 # 20 bands of 6 components: documents of similarity 0.85 share a band with
 # probability 0.99992, those of similarity 0.3 with probability 0.015.
@@ -61,7 +61,7 @@ def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
     out = np.full(n, min(len(h), width), _U)
     for i in range(min(width, len(h))):
         out = _mix(out) + h[i:i + n]
-    return np.unique(_mix(out))
+    return sorted_distinct(_mix(out))
 
 
 def superminhash(sets: list[np.ndarray], components: int) -> np.ndarray:

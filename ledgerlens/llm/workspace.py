@@ -12,10 +12,10 @@ import atexit
 import uuid
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import DataType
 
 from ledgerlens.session import ensure_checkpoint_dir
@@ -65,6 +65,12 @@ def arrow_function(function: Callable[..., pa.Array], returns: str | DataType) -
     return F.arrow_udf(run, returns)
 
 
+def sorted_distinct(x: np.ndarray) -> np.ndarray:
+    """The distinct numbers of ``x`` in ascending order; sorting beats the hash table of ``np.unique``."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a written table for broadcast when its counted rows fit the bound.
 
