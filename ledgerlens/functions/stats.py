@@ -4,38 +4,33 @@ Spark's exact ``percentile``/``median`` keeps every distinct value of a column i
 a single aggregation buffer, which does not survive a table-wide median over
 billions of rows. Here the values are put in long form (group, value) and each
 wanted rank is first bracketed with ``percentile_approx``, whose rank error is at
-most n/accuracy, in the same pass that counts the values. A second pass counts
-the values below each bracket and returns the distinct values inside it with
-their counts: a set bounded by the sketch's accuracy (about 4n/accuracy values
-per group), never by n. The rank is resolved among those. Any number of groups
-(columns) share the two passes. If a bracket misses its rank (ties can make it
-tight), it is widened and the step repeated.
+most n/accuracy, in the same pass that counts the values. A second pass counts the
+values inside the bracket and, in one row each, those below and above it; a running
+total over these counts finds the wanted ranks. The bracket is twice as wide as the
+sketch's error, so a rank lies in it or, in small groups, is that of the nearest
+value outside. Any number of groups (columns) share the two passes, and one row
+per group comes back to the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import sqltext as sqlt
 from ledgerlens.functions.numeric import finite
 
 # Rank error of the bracketing sketch is n / ACCURACY.
-ACCURACY = 100_000
-# Groups with at most this many values are resolved exactly in one aggregation
-# (Spark's percentile keeps a group's values in its buffer, which stays small
-# below this size); larger groups use the bracketing sketch.
-SMALL_GROUP = 200_000
+ACCURACY = 10_000
 
 
 def _ranks(n: int, q: float) -> tuple[int, int, float]:
     """1-based ranks of the order statistics around position (n-1)q, and the weight."""
     pos = (n - 1) * q
     lo = math.floor(pos)
-    hi = math.ceil(pos)
-    return lo + 1, hi + 1, pos - lo
+    return lo + 1, math.ceil(pos) + 1, pos - lo
 
 
 def _long(df: DataFrame, columns: dict[str, Column | str], finite_only: bool = False) -> DataFrame:
@@ -69,109 +64,37 @@ def exact_quantiles_many(df: DataFrame, columns: dict[str, Column | str], qs: li
 
 def grouped_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
                       accuracy: int = ACCURACY) -> dict:
-    """Exact quantiles of ``value`` per ``group`` over a long (group, value) frame."""
-    sizes = {r[group]: r["n"] for r in long.groupBy(group).agg(F.count(value).alias("n")).collect()}
-    small = [g for g, n in sizes.items() if 0 < n <= SMALL_GROUP]
-    out: dict = {}
-    if small:
-        q_sql = "array(" + ", ".join(repr(float(q)) for q in qs) + ")"
-        exact = (long.where(F.col(group).isin(small)).groupBy(group)
-                 .agg(F.expr(f"percentile({value}, {q_sql})").alias("q")).collect())
-        out.update({r[group]: [float(x) for x in r["q"]] for r in exact})
-    large = [g for g, n in sizes.items() if n > SMALL_GROUP]
-    if large:
-        out.update(_bracketed(long.where(F.col(group).isin(large)), group, value, qs, accuracy))
-    return out
-
+    """Exact quantiles of ``value`` per ``group`` (a whole number) over a long (group, value) frame."""
+    ends = [min(1.0, max(0.0, q + side * 2.0 / accuracy)) for q in qs for side in (-1, 1)]
+    sketch = long.groupBy(group).agg(F.count(value).alias("n"), F.percentile_approx(value, ends, accuracy).alias("ends")).collect()
+    wanted, weights = [], {}
+    for r in sketch:
+        for i, q in enumerate(qs if r["n"] else []):
+            first, second, weights[r[group], i] = _ranks(r["n"], q)
+            wanted.append((int(r[group]), i, float(r["ends"][2 * i]), float(r["ends"][2 * i + 1]), first, second))
+    if not wanted:
+        return {}
+    brackets = long.sparkSession.createDataFrame(wanted, f"{group} long, q int, lo double, hi double, first long, second long")
+    v = F.col(value)
+    side = F.when(v < F.col("lo"), -1).when(v > F.col("hi"), 1).otherwise(0)
+    counts = (long.where(v.isNotNull()).join(F.broadcast(brackets), group)
+              .groupBy(group, "q", "first", "second", side.alias("side"), F.when(side == 0, v).alias("inside"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("least"), F.max(v).alias("most")))
+    # Of the values below a bracket the largest can be wanted, of those above it the smallest.
+    upto = F.sum("n").over(Window.partitionBy(group, "q").orderBy("side", "inside"))
+    placed = counts.select(group, "q", "first", "second", F.when(F.col("side") < 0, F.col("most")).otherwise(F.col("least")).alias("v"),
+                           (upto - F.col("n")).alias("before"), upto.alias("upto"))
+
+    def at(rank: str) -> Column:
+        return F.max(F.when((F.col("before") < F.col(rank)) & (F.col(rank) <= F.col("upto")), F.col("v"))).alias(rank)
 
-def _bracketed(long: DataFrame, group: str, value: str, qs: list[float], accuracy: int) -> dict:
-    """Quantiles of large groups: sketch bracket, then exact resolution inside it."""
     out: dict = {}
-    counts: dict = {}
-    pending: set | None = None
-    attempt = 0
-    while pending is None or pending:
-        # The sketch's own error, widened by a few ranks of the smallest group on
-        # every retry (ties and tiny groups can make a bracket too tight).
-        step = 2.0 / accuracy + (4.0 * attempt / max(1, min(counts.values())) if counts else 0.0)
-        fr = sorted({min(1.0, max(0.0, q + d * step)) for q in qs for d in (-1, 0, 1)})
-        frac_sql = "array(" + ", ".join(repr(x) for x in fr) + ")"
-        src = long if pending is None else long.where(F.col(group).isin(list(pending)))
-        sketch = src.groupBy(group).agg(F.count(value).alias("n"),
-                                        F.expr(f"percentile_approx({value}, {frac_sql}, {accuracy})").alias("b"))
-        brackets = {}
-        for r in sketch.collect():
-            n = r["n"]
-            counts[r[group]] = n
-            b = dict(zip(fr, r["b"]))
-            per_q = []
-            for q in qs:
-                lo_v = b[min(1.0, max(0.0, q - step))]
-                hi_v = b[min(1.0, max(0.0, q + step))]
-                per_q.append((float(lo_v), float(hi_v)))
-            brackets[r[group]] = per_q
-        if pending is None:
-            pending = set(brackets)
-        if not brackets:
-            break
-        found = _resolve(long, group, value, brackets, counts, qs)
-        for g, v in found.items():
-            if v is not None:
-                out[g] = v
-                pending.discard(g)
-        if pending:
-            attempt += 1
-            if attempt > 8:
-                raise RuntimeError("could not bracket the requested order statistics")
-            accuracy = min(accuracy * 10, 10**7)
+    for r in placed.groupBy(group, "q").agg(at("first"), at("second")).collect():
+        low, high, w = r["first"], r["second"], weights[r[group], r["q"]]
+        out.setdefault(r[group], [None] * len(qs))[r["q"]] = low if w == 0 or low == high else low + (high - low) * w
     return out
 
 
-def _resolve(long: DataFrame, group: str, value: str, brackets: dict, counts: dict, qs: list[float]) -> dict:
-    """Per group and bracket: the count below it and the distinct values inside it."""
-    spark = long.sparkSession
-    rows = [(int(g), j, lo, hi) for g, bs in brackets.items() for j, (lo, hi) in enumerate(bs)]
-    table = spark.createDataFrame(rows, f"{group} long, q int, lo double, hi double")
-    joined = long.join(F.broadcast(table), group).where(F.col(value) <= F.col("hi"))
-    inside = F.when(F.col(value) >= F.col("lo"), F.col(value))
-    got = joined.groupBy(group, "q", inside.alias("x")).agg(F.count(F.lit(1)).alias("c")).collect()
-    acc: dict = {}
-    for r in got:
-        e = acc.setdefault((r[group], r["q"]), {"below": 0, "inside": []})
-        if r["x"] is None:
-            e["below"] += r["c"]
-        else:
-            e["inside"].append((r["x"], r["c"]))
-    result: dict = {}
-    for g in brackets:
-        n = counts[g]
-        vals = []
-        ok = True
-        for j, q in enumerate(qs):
-            e = acc.get((g, j), {"below": 0, "inside": []})
-            inside_vals = sorted(e["inside"])
-            total = sum(c for _, c in inside_vals)
-            k1, k2, w = _ranks(n, q)
-            picks = []
-            for k in (k1, k2):
-                r_ = k - e["below"]
-                if r_ < 1 or r_ > total:
-                    ok = False
-                    break
-                run = 0
-                for v, c in inside_vals:
-                    run += c
-                    if run >= r_:
-                        picks.append(v)
-                        break
-            if not ok:
-                break
-            a, b = picks
-            vals.append(a if k1 == k2 or w == 0 else a + (b - a) * w)
-        result[g] = vals if ok else None
-    return result
-
-
 def exact_quantiles(df: DataFrame, column: str | Column, qs: list[float], *, finite_only: bool = False) -> list[float | None]:
     expr = F.col(column) if isinstance(column, str) else column
     if finite_only:
