@@ -1,19 +1,20 @@
 """Data-parallel training of the fraud network on Spark.
 
-Rows are hashed into a fixed number of shards, each shard sorted by a seeded
-key hash, and the shards are cached. Every epoch broadcasts the current weights,
-optimiser moments and batch-normalisation statistics; each task runs one epoch
-of mini-batch Adam on its shard and returns its updated state, which the driver
-averages weighted by shard size (federated averaging). A second job evaluates the
-merged weights on the validation rows. The driver applies early stopping (best
-weights restored) and learning-rate halving on the validation loss. Shard
-membership, row order and random seeds depend only on row keys, shard number and
-epoch, so the result does not depend on how the input was partitioned.
+Rows are hashed into a fixed number of shards, one task each, and the shards are
+cached. Every epoch broadcasts the current weights, optimiser moments and
+batch-normalisation statistics; each task runs one epoch of mini-batch Adam on its
+shard and returns its updated state, which the driver averages weighted by shard size
+(federated averaging). The next epoch's job evaluates the merged weights on the
+validation rows. The driver applies early stopping (best weights restored) and
+learning-rate halving on the validation loss. A fit uses at most about
+``max_fit_rows`` labelled rows, which bounds what a task holds; beyond that each class
+gives the same share of its rows. Which rows those are, shard membership, row order
+and random seeds depend only on row keys, shard number and epoch, so the result does
+not depend on how the input was partitioned.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,9 +30,6 @@ AUC_BINS = 200
 
 EPOCH_SCHEMA = ("kind string, shard int, n long, state binary, loss double, correct long, tp long, fp long, "
                 "fn long, hist_pos array<long>, hist_neg array<long>")
-EVAL_SCHEMA = ("n long, loss double, correct long, tp long, fp long, fn long, "
-               "hist_pos array<long>, hist_neg array<long>")
-
 
 @dataclass
 class TrainConfig:
@@ -43,11 +41,8 @@ class TrainConfig:
     lr_factor: float = 0.5
     min_lr: float = 1e-6
     seed: int = 42
-    shards: int = 64            # most shards (parallel tasks) per epoch
-    rows_per_shard: int = 4096  # fewer rows than this per shard is not worth a task
-
-    def shard_count(self, n_train: int) -> int:
-        return max(1, min(self.shards, n_train // self.rows_per_shard))
+    shards: int = 4               # tasks per epoch, whatever the table's size
+    max_fit_rows: int = 200_000   # labelled rows a fit uses; larger tables give a seeded share of each class
 
 
 @dataclass
@@ -169,70 +164,6 @@ class Schedule:
             self.stop = True
 
 
-LOCAL_SCHEMA = "state binary, history string"
-
-
-def _local_fit_task(state_bc, cfg: TrainConfig):
-    """The whole fit in one task, for data that fits one shard: the same epochs,
-    validation and schedule as the distributed loop, without a job per epoch."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        tr = pdf[pdf["split"] == "train"].sort_values(["shard", "h"], kind="stable")
-        va = pdf[pdf["split"] == "validation"]
-        x, y, w = _stack(tr["features"]), tr["label"].to_numpy(dtype=float), tr["weight"].to_numpy(dtype=float)
-        xv, yv = (_stack(va["features"]), va["label"].to_numpy(dtype=float)) if len(va) else (None, None)
-        shard = int(tr["shard"].iloc[0]) if len(tr) else 0
-        state = nn.unpack(state_bc.value)
-        sched = Schedule(cfg)
-        history = []
-        for epoch in range(1, cfg.epochs + 1):
-            lr = sched.lr
-            state, loss_sum, acc = _train_one_epoch(state, x, y, w, lr, epoch, shard, cfg)
-            entry = {"epoch": epoch}
-            entry.update(_summary([_row("train", shard, len(y), None, loss_sum, acc)], "", True))
-            entry["learning_rate"] = lr
-            params = _weights(state)
-            if xv is not None:
-                p = nn.predict(params, xv)
-                entry.update(_summary([_row("validation", -1, len(yv), None, nn.bce(p, yv).sum(),
-                                            _metrics_accumulate(p, yv))], "val_", False))
-            else:
-                entry.update({k: None for k in ("val_loss", "val_accuracy", "val_precision", "val_recall", "val_auc")})
-            history.append(entry)
-            monitor = entry["val_loss"] if entry["val_loss"] is not None else entry["loss"]
-            sched.update(monitor, {k: v.copy() for k, v in params.items()})
-            if sched.stop:
-                break
-        best = sched.best_params if sched.best_params is not None else _weights(state)
-        yield pd.DataFrame([{"state": nn.pack(best), "history": json.dumps(history)}])
-    return run
-
-
-def _eval_task(params_bc):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        params = nn.unpack(params_bc.value)
-        total = {"n": 0, "loss": 0.0, "correct": 0, "tp": 0, "fp": 0, "fn": 0,
-                 "hist_pos": np.zeros(AUC_BINS, np.int64), "hist_neg": np.zeros(AUC_BINS, np.int64)}
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            x = _stack(pdf["features"])
-            y = pdf["label"].to_numpy(dtype=float)
-            p = nn.predict(params, x)
-            total["n"] += len(y)
-            total["loss"] += float(nn.bce(p, y).sum())
-            m = _metrics_accumulate(p, y)
-            for k in m:
-                total[k] = total[k] + m[k]
-        total["hist_pos"] = total["hist_pos"].tolist()
-        total["hist_neg"] = total["hist_neg"].tolist()
-        yield pd.DataFrame([total])
-    return run
-
-
 def histogram_auc(pos: np.ndarray, neg: np.ndarray) -> float | None:
     """Area under the ROC curve traced at the histogram's bin edges (trapezoids)."""
     P, N = pos.sum(), neg.sum()
@@ -273,22 +204,26 @@ def _merge(rows: list) -> dict[str, np.ndarray]:
     return merged
 
 
-def prepare_shards(rows: DataFrame, shards: int, seed: int, key: list[str]) -> DataFrame:
-    """Assign each row a shard by key hash and cache the rows grouped by shard."""
-    h = seeded_hash60(seed, *key)
-    keyed = rows.withColumn("h", h).withColumn("shard", F.pmod(F.col("h"), F.lit(shards)).cast("int"))
-    return keyed.repartition(shards, "shard").sortWithinPartitions("shard", "h").persist()
+def prepare_shards(rows: DataFrame, n_rows: int, cfg: TrainConfig, key: list[str]) -> DataFrame:
+    """Choose the rows of the fit, give each a shard by key hash and cache them grouped by shard.
+
+    ``n_rows`` is the number of training and validation rows in ``rows``.
+    """
+    share = min(1.0, cfg.max_fit_rows / max(1, n_rows))
+    chosen = rows.where(F.col("split").isin("train", "validation") & (seeded_hash60(cfg.seed + 2, *key) < int(share * 2**60)))
+    h = seeded_hash60(cfg.seed, *key)
+    keyed = chosen.withColumn("h", h).withColumn("shard", F.pmod(F.col("h"), F.lit(cfg.shards)).cast("int"))
+    return keyed.repartitionById(cfg.shards, F.col("shard")).sortWithinPartitions("h").persist()
 
 
-def train(rows: DataFrame, d: int, cfg: TrainConfig, shards: int | None = None) -> TrainResult:
+def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
     """Fit the network on cached shard rows.
 
     ``rows`` has columns shard, h, split ('train'/'validation'), features
-    (scaled, length d), label and weight. With one shard the whole fit runs in
-    one task. Otherwise the job of epoch e also scores the weights merged after
-    epoch e-1 on the validation rows, so each epoch costs one job; a final job
-    scores the last weights. Early stopping and the learning-rate plateau rule
-    act on those validation losses as they arrive.
+    (scaled, length d), label and weight. The job of epoch e also scores the weights
+    merged after epoch e-1 on the validation rows, so each epoch costs one job; a final
+    job scores the last weights. Early stopping and the learning-rate plateau rule act
+    on those validation losses as they arrive.
     """
     spark = rows.sparkSession
     sc = spark.sparkContext
@@ -296,15 +231,7 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig, shards: int | None = None)
     opt = nn.Adam(params)
     state = dict(params)
     state.update(opt.state)
-    work = rows.where(F.col("split").isin("train", "validation")).select(
-        "shard", "h", "split", "features", "label", "weight")
-    if shards == 1:
-        bc = sc.broadcast(nn.pack(state))
-        out = work.coalesce(1).mapInPandas(_local_fit_task(bc, cfg), LOCAL_SCHEMA).collect()
-        bc.destroy()
-        if out:
-            return TrainResult(nn.unpack(out[0]["state"]), json.loads(out[0]["history"]), 0)
-        return TrainResult(_weights(state), [], 0)
+    work = rows.select("shard", "h", "split", "features", "label", "weight")
     sched = Schedule(cfg)
     history: list[dict] = []
     pending: dict | None = None   # epoch entry waiting for its validation figures

@@ -94,17 +94,17 @@ def fit_model(table: DataFrame, features: list[str], key: list[str], label: str
               train_rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     weights = spl.class_weights(counts, "auto")
     rows = prepared_rows(split, stats, key, label, split, weights)
-    n_shards = cfg.shard_count(sum(counts.values()))
-    shards = prepare_shards(rows, n_shards, cfg.seed, key)
-    result = train(shards, len(features), cfg, n_shards)
+    n_fit = split.where(F.col("split") != "test").count()
+    shards = prepare_shards(rows, n_fit, cfg, key)
+    result = train(shards, len(features), cfg)
     model = Model(stats, result.params, result.history)
     # Background: the first training rows in a seeded key-hash order.
-    bg = (shards.where(F.col("split") == "train")
+    bg = (rows.where(F.col("split") == "train")
           .orderBy(seeded_hash60(SEED + 1, *key), *key).limit(BACKGROUND_SIZE)
           .select(*key, "features").collect())
     model.background_keys = [tuple(r[k] for k in key) for r in bg]
     model.background = np.array([r["features"] for r in bg], dtype=float)
-    test = shards.where(F.col("split") == "test")
+    test = rows.where(F.col("split") == "test")
     scored = score_prepared(test, model).select(F.col("label").cast("int").alias("Fraud"), "p")
     metrics = ev.evaluate(ev.scored(scored, label="Fraud", prob="p")).collect()
     model.test_metrics = [(r["metric"], r["value"]) for r in metrics]
