@@ -64,8 +64,14 @@ def running_totals(df: DataFrame, bucket: Column, order: list[Column], sums: dic
     return out
 
 
-def global_rank(df: DataFrame, key: str, order: list[Column], descending: bool,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``_pos``: 1-based position in ``order``, whose first column is ``key``."""
-    bucket = quantile_buckets(df, key, buckets)
-    return running_totals(df, bucket, order, {}, descending_buckets=descending)
+def global_rank(df: DataFrame, count: str, name: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``_pos``: 1-based position by descending ``count``, ties by ascending ``name``.
+
+    Bucket boundaries are the keys of a fixed number of rows chosen by hash. They hold both
+    columns, so names that all have the same count still spread over the buckets.
+    """
+    key = F.struct((-F.col(count)).alias("c"), F.col(name).alias("n"))
+    bounds = df.select(key.alias("k")).orderBy(F.xxhash64("k")).limit(buckets - 1).select("k.*").distinct().collect()
+    limits = F.array(*[F.struct(F.lit(b["c"]).cast("bigint").alias("c"), F.lit(b["n"]).alias("n")) for b in bounds])
+    bucket = F.size(F.filter(limits, lambda b: b < key)).cast("int") if bounds else F.lit(0)
+    return running_totals(df, bucket, [F.col(count).desc(), F.col(name).asc()], {})

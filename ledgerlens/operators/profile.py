@@ -38,8 +38,7 @@ def dataset_overview(labelled: DataFrame, feature_count: int, approximate: bool
 def rows_per_company(statements: DataFrame) -> DataFrame:
     """Statements per company, with rank 1 for the most (ties by company)."""
     counts = statements.groupBy("company").agg(F.count(F.lit(1)).alias("n_statements"))
-    ranked = global_rank(counts, "n_statements", [F.col("n_statements").desc(), F.col("company").asc()],
-                         descending=True)
+    ranked = global_rank(counts, "n_statements", "company")
     return ranked.select("company", "n_statements", F.col("_pos").cast("int").alias("rank"))
 
 
@@ -51,8 +50,7 @@ def company_risk_summary(labelled: DataFrame) -> DataFrame:
         F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"),
     ).withColumn("flag_rate", F.col("n_flagged") / F.col("n_statements"))
-    ranked = global_rank(per, "n_statements", [F.col("n_statements").desc(), F.col("company").asc()],
-                         descending=True)
+    ranked = global_rank(per, "n_statements", "company")
     return ranked.select("company", F.col("_pos").cast("int").alias("rank"), "n_statements", "n_flagged",
                          "flag_rate", "mean_score", "max_score")
 
