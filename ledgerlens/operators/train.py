@@ -241,7 +241,7 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
         last = sched.stop or epoch >= cfg.epochs
         job_lr = sched.lr
         bc = sc.broadcast(nn.pack(state))
-        results = work.mapInPandas(_epoch_task(bc, job_lr, epoch + 1, cfg, train=not last), EPOCH_SCHEMA).collect()
+        results = work.mapInPandas(_epoch_task(bc, job_lr, epoch + 1, cfg, train=not last), EPOCH_SCHEMA).toArrow().to_pylist()
         bc.destroy()
         val = [r for r in results if r["kind"] == "validation"]
         trained = [r for r in results if r["kind"] == "train"]
