@@ -19,19 +19,28 @@ from ledgerlens.llm.workspace import Workspace, fresh_name, small_side
 MEN = ["Mr", "Mr.", "Herr", "Monsieur", "Sr.", "Señor", "господин"]
 WOMEN = ["Mrs", "Mrs.", "Ms", "Ms.", "Frau", "Madame", "Mme", "Sra.", "Señora", "госпожа"]
 
-# Kinds of entities by pattern; of several that match at a place, the first counts.
+# A key name of any letter case and the sign that gives it a value.
+KEY = (r"(?:(?i:pass(?:word|wd|phrase|code|wort)|kennwort|mot de passe|pwd|secret|token|credentials?|(?:api|access|secret|private|auth)[_ -]?key)"
+       r"|(?iu:contraseña|пароль))[\"']?[ \t]*+(?:=>|:?=|:)[ \t]*+")
+# A value ends at its closing quote; without one, at a blank or a quote that no letter or digit follows.
+QUOTED = [rf"{q}(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'"]
+BARE = r"[\"']?[^\s\"']++(?:[\"'](?=[\p{L}\p{N}])[^\s\"']++)*+"
+TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(map(re.escape, MEN + WOMEN))}) "
+
+# Entities by pattern, with the key name or title before them; of several that match at a place, the first counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "secret": r"(?:(?<=password=)|(?<=token = \")|(?<=AKIA))[0-9A-Za-z]{4,}+",
+    "secret": rf"{KEY}(?:{'|'.join([*QUOTED, BARE])})|AKIA[0-9A-Za-z]{{4,}}+",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)",
     "number": r"(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w])",
-    "man": rf"(?<=\b(?:{'|'.join(map(re.escape, MEN))}) )\p{{Lu}}\p{{Ll}}++",
-    "woman": rf"(?<=\b(?:{'|'.join(map(re.escape, WOMEN))}) )\p{{Lu}}\p{{Ll}}++",
+    "name": rf"{TITLE}\p{{Lu}}\p{{Ll}}++",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-# Every entity holds a digit or @, or follows one of these.
-SIGNS = ["password=", 'token = "', "AKIA", *[f"{t} " for t in MEN + WOMEN]]
+SECRET_START = rf"^(?:{KEY}[\"']?|AKIA(?=[0-9A-Za-z]++$))"
+# Every entity holds one of these characters or follows one of these words.
+SIGNS = "[0-9@=:]"
+SIGN_WORDS = ["AKIA", *[f"{t} " for t in MEN + WOMEN]]
 
 # Names start with one of these and end in syllables drawn by the key.
 NAMES = {("man", "latin"): ["Al", "Ben", "Carl", "Dan", "Ed", "Fred", "Greg", "Hugh"],
@@ -42,11 +51,19 @@ ENDINGS = {("man", "latin"): "o", ("woman", "latin"): "a", ("man", "cyrillic"):
 SYLLABLES = {"latin": "bemirosatolukade", "cyrillic": "бемиросатолукаде"}
 
 
-def _kind(value: Column, context: Column) -> Column:
-    """The kind of a matched string; names are told apart by the title before them."""
-    kind = F.when(value.contains("@"), "email").when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(value.startswith("+"), "phone")
-    kind = kind.when(context.rlike(r"(password=|token = \"|AKIA)$"), "secret").when(value.rlike(r"^[\d -]+$"), "number")
-    return kind.when(context.rlike(r"\b(Mrs\.?|Ms\.?|Frau|Madame|Mme|Sra\.|Señora|госпожа) $"), "woman").otherwise("man")
+def _kept(match: Column) -> Column:
+    """The start of a match that stays in the text: a key name or a title."""
+    return F.regexp_extract(match, f"{SECRET_START}|^{TITLE}", 0)
+
+
+def _entity(match: Column) -> Column:
+    """Kind and value of a match. Punctuation that ends a secret may belong to the sentence and isn't part of it."""
+    kept = _kept(match)
+    value = F.substring(match, F.length(kept) + 1, F.length(match))
+    kind = F.when(match.rlike(SECRET_START), "secret").when(value.contains("@"), "email").when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
+    kind = kind.when(value.startswith("+"), "phone").when(value.rlike(r"^[\d -]+$"), "number")
+    kind = kind.when(kept.rlike(rf"^(?:{'|'.join(map(re.escape, WOMEN))}) "), "woman").otherwise("man")
+    return F.struct(kind.alias("kind"), F.when(kind == "secret", F.regexp_replace(value, r"(?<=[^.,;:)\]}>])[.,;:)\]}>]++$", "")).otherwise(value).alias("value"))
 
 
 def surrogate(kind: Column, value: Column, key: Column, attempt: Column) -> Column:
@@ -115,20 +132,22 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found, parts, swaps = (fresh_name(docs, n) for n in ("_found", "_parts", "_swaps"))
 
     def located(df: DataFrame, where: Column) -> DataFrame:
-        matches = F.when(where, F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0)))
-        return df.withColumn(found, matches).withColumn(parts, F.when(F.size(found) > 0, F.split(F.col(text_col), ENTITY, -1)))
+        return df.withColumn(found, F.when(where, F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0))))
+
+    def replaced(match: Column) -> Column:
+        entity, start = _entity(match), F.length(_kept(match))
+        made = F.element_at(swaps, F.concat_ws(":", entity["kind"], entity["value"]))
+        return F.concat(F.substring(match, F.lit(1), start), made, F.substring(match, start + F.length(entity["value"]) + 1, F.length(match)))
 
-    kinds = F.transform(found, lambda v, i: F.struct(_kind(v, F.right(F.get(parts, i), F.lit(12))).alias("kind"), v.alias("value")))
     # A plain search for signs spares most texts the long pattern.
-    signs = reduce(lambda a, b: a | b, [F.col(text_col).contains(x) for x in SIGNS], F.col(text_col).rlike("[0-9@]"))
+    signs = reduce(lambda a, b: a | b, [F.col(text_col).contains(x) for x in SIGN_WORDS], F.col(text_col).rlike(SIGNS))
     seen = ws.save(located(docs.select(id_col, text_col), signs).where(F.size(found) > 0)
-                   .select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(kinds)).alias("e")).select("_id", "e.*").distinct())
+                   .select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(F.transform(found, _entity))).alias("e")).select("_id", "e.*").distinct())
     given = assign(ws, seen.select("kind", "value").distinct(), key)
     entry = F.struct(F.concat_ws(":", "kind", "value"), "surrogate")
     maps = ws.save(seen.join(given, ["kind", "value"]).groupBy("_id").agg(F.map_from_entries(F.collect_list(entry)).alias(swaps)))
     joined = located(docs.join(small_side(maps, 400), docs[id_col].eqNullSafe(F.col("_id")), "left"), F.col(swaps).isNotNull())
-    named = F.transform(kinds, lambda e: F.concat_ws(":", e["kind"], e["value"]))
-    made = F.transform(named, lambda e: F.element_at(swaps, e))
-    written = F.array_join(F.flatten(F.transform(F.arrays_zip(parts, made.alias("made")), lambda x: F.array(x[parts], F.coalesce(x["made"], F.lit(""))))), "")
-    text = F.when(F.col(swaps).isNull(), F.col(text_col)).otherwise(written)
+    joined = joined.withColumn(parts, F.when(F.size(found) > 0, F.split(F.col(text_col), ENTITY, -1)))
+    written = F.array_join(F.zip_with(parts, F.transform(found, replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    text = F.when(F.size(found) > 0, written).otherwise(F.col(text_col))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], F.greatest(F.coalesce(F.size(found), F.lit(0)), F.lit(0)).alias(output))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +157,24 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert replace_personal_data(docs_of(spark, texts), key="test").orderBy("doc_id").collect() == rows
 
 
+def replaced_texts(spark, texts):
+    return [r.text for r in replace_personal_data(docs_of(spark, texts), key="test").orderBy("doc_id").collect()]
+
+
+def test_secrets_of_any_spelling_go_whole(spark):
+    # All secrets are made up for this test.
+    secrets = {'TOKEN = "{}"': "9233A8FF01", 'token="{}"': "ab12cd34", "api_key: {}": "k3y-55.x", "password: {} ": "p@ss1234", "x DB_PASSWORD={}, y": "hunter2!x9",
+               '{{"Access-Key" : "{}"}}': 'two words \\"7', "Secret => '{}'.": 'it"s1', "pwd={}": "o'neil9", "AKIA{}": "QWER1234TYUI"}
+    texts = replaced_texts(spark, [frame.format(secret) for frame, secret in secrets.items()])
+    for (frame, secret), text in zip(secrets.items(), texts):
+        start, end = frame.format("\0").split("\0")
+        made = text[len(start):len(text) - len(end)]
+        assert text == start + made + end and len(made) == len(secret)
+        assert not any(part in made for part in re.findall(r"\w{3,}", secret)), (secret, made)
+    plain = ["the tokens: 5", 'password=""', "a secret, kept"]
+    assert replaced_texts(spark, plain) == plain
+
+
 def test_classifiers_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 5 == 0
