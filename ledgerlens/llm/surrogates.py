@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ NAMES = {("man", "latin"): ["Al", "Ben", "Carl", "Dan", "Ed", "Fred", "Greg", "H
          ("man", "cyrillic"): ["Бор", "Вад", "Глеб", "Дан", "Ег", "Ив", "Макс", "Ол"],
          ("woman", "cyrillic"): ["Анн", "Вер", "Гал", "Дар", "Ел", "Жан", "Ир", "Мар"]}
 ENDINGS = {("man", "latin"): "o", ("woman", "latin"): "a", ("man", "cyrillic"): "ов", ("woman", "cyrillic"): "ова"}
+NAMED = sorted({kind for kind, _ in NAMES})
 SYLLABLES = {"latin": "bemirosatolukade", "cyrillic": "бемиросатолукаде"}
 
 
@@ -86,15 +88,16 @@ def surrogate(kind: Column, value: Column, key: Column, attempt: Column) -> Colu
     country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     name = F.lit(None).cast("string")
+    places = F.sequence(F.lit(3), F.least(attempt * 2 + 5, F.lit(128)))  # three syllables, and two more with each further attempt
     for (gender, letters), starts in NAMES.items():
         pick = F.conv(F.substring(draws, 1, 2), 16, 10).cast("int")
         parts = [F.get(F.array(*map(F.lit, starts)), pick % len(starts))]
-        parts += [F.substring(F.lit(SYLLABLES[letters]), F.conv(F.substring(draws, 3 + i, 1), 16, 10).cast("int") % 8 * 2 + 1, F.lit(2)) for i in range(8)][:3]
+        parts.append(F.array_join(F.transform(places, lambda i: F.substring(F.lit(SYLLABLES[letters]), F.conv(F.substring(draws, i, F.lit(1)), 16, 10).cast("int") % 8 * 2 + 1, F.lit(2))), ""))
         name = F.when((kind == gender) & (script == letters), F.concat(*parts, F.lit(ENDINGS[gender, letters]))).otherwise(name)
     return (F.when(kind == "ip", octets)
             .when(kind == "email", F.concat(formatted(F.substring(value, F.lit(1), F.length(value) - F.length(ending))), ending))
             .when(kind == "phone", F.concat(country, formatted(F.substring(value, F.length(country) + 1, F.length(value)))))
-            .when(kind.isin("man", "woman"), name)
+            .when(kind.isin(NAMED), name)
             .when((kind == "secret") & value.rlike("^[0-9a-f]{1,128}$"), F.substring(draws, F.lit(1), F.length(value)))
             .otherwise(formatted(value)))
 
@@ -102,11 +105,12 @@ def surrogate(kind: Column, value: Column, key: Column, attempt: Column) -> Colu
 def assign(ws: Workspace, entities: DataFrame, key: str) -> DataFrame:
     """One surrogate per entity (kind, value), none shared and none that is itself an entity.
 
-    Clashing entities but the first draw again. After several rounds, what still clashes
-    (formats with fewer forms than entities) gets a numbered surrogate, which is always free.
+    Clashing entities but the first draw again. Names grow with each attempt, 64 times as
+    many forms each time, and draw until all are free. Of the other kinds, what still clashes after
+    several attempts (formats with fewer forms than entities) gets a numbered surrogate, which is always free.
     """
     given, waiting = None, entities.withColumn("attempt", F.lit(0))
-    for attempt in range(6):
+    for attempt in count():
         made = waiting.select("kind", "value", surrogate(F.col("kind"), F.col("value"), F.lit(key), F.lit(attempt)).alias("surrogate"))
         first = made.groupBy("surrogate").agg(F.min(F.struct("value", "kind")).alias("first"))
         real = entities.select(F.col("value").alias("surrogate")).distinct()
@@ -116,9 +120,12 @@ def assign(ws: Workspace, entities: DataFrame, key: str) -> DataFrame:
         new = ws.save(free.select("first.kind", "first.value", "surrogate"))
         given = new if given is None else given.union(new)
         waiting = ws.save(waiting.select("kind", "value").join(new, ["kind", "value"], "left_anti"))
+        if attempt == 5:
+            numbered = F.concat(F.lit("["), "kind", F.lit("-"), F.sha2(F.concat(F.lit(key), "kind", "value"), 256), F.lit("]"))
+            given = given.union(waiting.where(~F.col("kind").isin(NAMED)).select("kind", "value", numbered))
+            waiting = waiting.where(F.col("kind").isin(NAMED))
         if waiting.isEmpty():
             return given
-    return given.union(waiting.select("kind", "value", F.concat(F.lit("["), "kind", F.lit("-"), F.sha2(F.concat(F.lit(key), "kind", "value"), 256), F.lit("]"))))
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text", output: str = "replaced_entities") -> DataFrame:

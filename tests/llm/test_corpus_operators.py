@@ -18,7 +18,7 @@ from ledgerlens.llm.decontamination import find_contamination
 from ledgerlens.llm.line_dedup import remove_repeated_lines
 from ledgerlens.llm.mixing import fair_queue, mix
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
-from ledgerlens.llm.surrogates import replace_personal_data
+from ledgerlens.llm.surrogates import assign, replace_personal_data
 from ledgerlens.llm.topk import top_k
 from ledgerlens.llm.workspace import Workspace
 
@@ -175,6 +175,14 @@ def test_secrets_of_any_spelling_go_whole(spark):
     assert replaced_texts(spark, plain) == plain
 
 
+def test_names_never_run_out(spark):
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 5, "0"), "0123456789", "abcdefghij")
+    people = spark.range(9000).select(F.lit("man").alias("kind"), F.concat(F.lit("X"), letters).alias("value"))
+    given = assign(Workspace(spark, "test"), people, "test").collect()
+    assert len({r.value for r in given}) == len({r.surrogate for r in given}) == len(given) == 9000
+    assert all(re.fullmatch("[A-Z][a-z]+o", r.surrogate) for r in given)
+
+
 def test_classifiers_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 5 == 0
