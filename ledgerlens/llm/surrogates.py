@@ -19,6 +19,7 @@ from ledgerlens.llm.workspace import Workspace, fresh_name, small_side
 
 MEN = ["Mr", "Mr.", "Herr", "Monsieur", "Sr.", "Señor", "господин"]
 WOMEN = ["Mrs", "Mrs.", "Ms", "Ms.", "Frau", "Madame", "Mme", "Sra.", "Señora", "госпожа"]
+TITLES = ["Dr", "Dr.", "Dr.-Ing.", "Prof", "Prof.", "Professor"]  # of either gender
 
 # A key name of any letter case and the sign that gives it a value.
 KEY = (r"(?:(?i:pass(?:word|wd|phrase|code|wort)|kennwort|mot de passe|pwd|secret|token|credentials?|(?:api|access|secret|private|auth)[_ -]?key)"
@@ -26,7 +27,11 @@ KEY = (r"(?:(?i:pass(?:word|wd|phrase|code|wort)|kennwort|mot de passe|pwd|secre
 # A value ends at its closing quote; without one, at a blank or a quote that no letter or digit follows.
 QUOTED = [rf"{q}(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'"]
 BARE = r"[\"']?[^\s\"']++(?:[\"'](?=[\p{L}\p{N}])[^\s\"']++)*+"
-TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(map(re.escape, MEN + WOMEN))}) "
+TITLE = (rf"(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(map(re.escape, MEN + WOMEN + TITLES))}) ++)++"
+         r"(?:(?:med|dent|vet|phil|rer|nat|pol|oec|jur|iur|h\. ?c)\. ++)*+")
+# A part of a name: initials before a further part, or a capitalised word such as McDonald or O'Brien.
+PART = r"(?:(?:\p{Lu}\.-?)++(?= ?\p{Lu})|\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+)"
+PARTICLES = r"(?:(?:van|von|vom|der|den|dem|de|del|della|di|da|dos|du|la|le|zu|zur|bin|ibn|al|el|ter|ten)[ -]|[dl]['’])*+"
 
 # Entities by pattern, with the key name or title before them; of several that match at a place, the first counts.
 PATTERNS = {
@@ -35,20 +40,23 @@ PATTERNS = {
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)",
     "number": r"(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w])",
-    "name": rf"{TITLE}\p{{Lu}}\p{{Ll}}++",
+    "name": rf"{TITLE}{PARTICLES}{PART}(?:[ -]?+{PARTICLES}{PART})*+",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 SECRET_START = rf"^(?:{KEY}[\"']?|AKIA(?=[0-9A-Za-z]++$))"
 # Every entity holds one of these characters or follows one of these words.
 SIGNS = "[0-9@=:]"
-SIGN_WORDS = ["AKIA", *[f"{t} " for t in MEN + WOMEN]]
+SIGN_WORDS = ["AKIA", *[f"{t} " for t in MEN + WOMEN + TITLES]]
 
 # Names start with one of these and end in syllables drawn by the key.
 NAMES = {("man", "latin"): ["Al", "Ben", "Carl", "Dan", "Ed", "Fred", "Greg", "Hugh"],
          ("woman", "latin"): ["Ann", "Beth", "Clar", "Dian", "Em", "Flor", "Grac", "Hel"],
+         ("name", "latin"): ["Alex", "Chris", "Jo", "Kim", "Nic", "Rob", "Sam", "Ton"],
+         ("name", "cyrillic"): ["Вал", "Жен", "Ник", "Пан", "Саш", "Слав", "Шур", "Юр"],
          ("man", "cyrillic"): ["Бор", "Вад", "Глеб", "Дан", "Ег", "Ив", "Макс", "Ол"],
          ("woman", "cyrillic"): ["Анн", "Вер", "Гал", "Дар", "Ел", "Жан", "Ир", "Мар"]}
-ENDINGS = {("man", "latin"): "o", ("woman", "latin"): "a", ("man", "cyrillic"): "ов", ("woman", "cyrillic"): "ова"}
+ENDINGS = {("man", "latin"): "o", ("woman", "latin"): "a", ("man", "cyrillic"): "ов", ("woman", "cyrillic"): "ова",
+           ("name", "latin"): "e", ("name", "cyrillic"): "енко"}
 NAMED = sorted({kind for kind, _ in NAMES})
 SYLLABLES = {"latin": "bemirosatolukade", "cyrillic": "бемиросатолукаде"}
 
@@ -58,14 +66,26 @@ def _kept(match: Column) -> Column:
     return F.regexp_extract(match, f"{SECRET_START}|^{TITLE}", 0)
 
 
-def _entity(match: Column) -> Column:
-    """Kind and value of a match. Punctuation that ends a secret may belong to the sentence and isn't part of it."""
+def _entities(match: Column) -> Column:
+    """Kinds and values in a match: one for each part of a name, else one.
+
+    Names are told apart by the title before them. Punctuation that ends a secret may belong to the sentence and isn't part of it.
+    """
     kept = _kept(match)
     value = F.substring(match, F.length(kept) + 1, F.length(match))
     kind = F.when(match.rlike(SECRET_START), "secret").when(value.contains("@"), "email").when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
     kind = kind.when(value.startswith("+"), "phone").when(value.rlike(r"^[\d -]+$"), "number")
-    kind = kind.when(kept.rlike(rf"^(?:{'|'.join(map(re.escape, WOMEN))}) "), "woman").otherwise("man")
-    return F.struct(kind.alias("kind"), F.when(kind == "secret", F.regexp_replace(value, r"(?<=[^.,;:)\]}>])[.,;:)\]}>]++$", "")).otherwise(value).alias("value"))
+    for gender, titles in (("woman", WOMEN), ("man", MEN)):
+        kind = kind.when(kept.rlike(rf"(?:^| )(?:{'|'.join(map(re.escape, titles))}) "), gender)
+    kind = kind.otherwise("name")
+    whole = F.when(kind == "secret", F.regexp_replace(value, r"(?<=[^.,;:)\]}>])[.,;:)\]}>]++$", "")).otherwise(value)
+    values = F.when(kind.isin(NAMED), F.regexp_extract_all(value, F.lit(PART), F.lit(0))).otherwise(F.array(whole))
+    return F.transform(values, lambda v: F.struct(kind.alias("kind"), v.alias("value")))
+
+
+def _woven(kept: Column, made: Column) -> Column:
+    """The pieces of a split text with the replacements between them."""
+    return F.array_join(F.zip_with(kept, made, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
 
 def surrogate(kind: Column, value: Column, key: Column, attempt: Column) -> Column:
@@ -132,29 +152,38 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """``docs`` with every detected entity replaced, and the number of replacements in ``output``.
 
     The same entity gets the same surrogate everywhere, different entities get different
-    ones, and no surrogate equals an entity found in the corpus. Texts without entities, empty and null texts stay as
+    ones, and no surrogate equals an entity found in the corpus. Each part of a name has its own surrogate, which
+    also replaces the part where it stands without a title in the same document; a name of several parts counts once. Texts without entities, empty and null texts stay as
     they are. Rows may repeat an id. All columns are kept; ``output`` must be a new name.
     """
     ws = Workspace(docs.sparkSession, "surrogates")
-    found, parts, swaps = (fresh_name(docs, n) for n in ("_found", "_parts", "_swaps"))
-
-    def located(df: DataFrame, where: Column) -> DataFrame:
-        return df.withColumn(found, F.when(where, F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0))))
+    found, parts, swaps, pattern = (fresh_name(docs, n) for n in ("_found", "_parts", "_swaps", "_pattern"))
 
     def replaced(match: Column) -> Column:
-        entity, start = _entity(match), F.length(_kept(match))
-        made = F.element_at(swaps, F.concat_ws(":", entity["kind"], entity["value"]))
-        return F.concat(F.substring(match, F.lit(1), start), made, F.substring(match, start + F.length(entity["value"]) + 1, F.length(match)))
+        entities, start = _entities(match), F.length(_kept(match))
+        rest = F.substring(match, start + 1, F.length(match))
+        made = F.transform(entities, lambda e: F.element_at(swaps, F.concat_ws(":", e["kind"], e["value"])))
+        first = F.get(entities, F.lit(0))
+        whole = F.concat(F.get(made, F.lit(0)), F.substring(rest, F.length(first["value"]) + 1, F.length(rest)))
+        return F.concat(F.substring(match, F.lit(1), start), F.when(first["kind"].isin(NAMED), _woven(F.split(rest, PART, -1), made)).otherwise(whole))
 
     # A plain search for signs spares most texts the long pattern.
     signs = reduce(lambda a, b: a | b, [F.col(text_col).contains(x) for x in SIGN_WORDS], F.col(text_col).rlike(SIGNS))
-    seen = ws.save(located(docs.select(id_col, text_col), signs).where(F.size(found) > 0)
-                   .select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(F.transform(found, _entity))).alias("e")).select("_id", "e.*").distinct())
-    given = assign(ws, seen.select("kind", "value").distinct(), key)
-    entry = F.struct(F.concat_ws(":", "kind", "value"), "surrogate")
-    maps = ws.save(seen.join(given, ["kind", "value"]).groupBy("_id").agg(F.map_from_entries(F.collect_list(entry)).alias(swaps)))
-    joined = located(docs.join(small_side(maps, 400), docs[id_col].eqNullSafe(F.col("_id")), "left"), F.col(swaps).isNotNull())
-    joined = joined.withColumn(parts, F.when(F.size(found) > 0, F.split(F.col(text_col), ENTITY, -1)))
-    written = F.array_join(F.zip_with(parts, F.transform(found, replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    text = F.when(F.size(found) > 0, written).otherwise(F.col(text_col))
+    matches = docs.select(F.col(id_col).alias("_id"), F.when(signs, F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0))).alias("found"))
+    seen = ws.save(matches.where(F.size("found") > 0).select("_id", F.posexplode(F.flatten(F.transform("found", _entities))).alias("at", "e"))
+                   .groupBy("_id", "e.kind", "e.value").agg(F.min("at").alias("at")))
+    given = ws.save(seen.join(assign(ws, seen.select("kind", "value").distinct(), key), ["kind", "value"]))
+    # Without a title of one gender, a name is the person first named so in the document.
+    untitled = (given.where(F.col("kind").isin(NAMED)).groupBy("_id", "value")
+                .agg(F.min_by("surrogate", F.struct(F.col("kind") == "name", "at")).alias("surrogate")).withColumn("kind", F.lit("name")))
+    entries = given.where("kind != 'name'").drop("at").unionByName(untitled)
+    mention = F.when((F.col("kind") == "name") & F.col("value").rlike(r"^\p{L}[\p{L}\p{M}'’]"), F.col("value"))
+    names = F.array_join(F.sort_array(F.collect_set(mention), asc=False), "|")
+    maps = ws.save(entries.groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "value"), "surrogate"))).alias(swaps), names.alias(pattern)))
+    joined = docs.join(small_side(maps, 400), docs[id_col].eqNullSafe(F.col("_id")), "left")
+    mentions = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{M}])(?:"), pattern, F.lit(r")(?![\p{L}\p{M}])"))
+    joined = joined.withColumn(pattern, F.when(F.col(pattern) == "", ENTITY).otherwise(mentions))
+    joined = joined.withColumn(found, F.when(F.col(swaps).isNotNull(), F.regexp_extract_all(F.col(text_col), F.col(pattern), F.lit(0))))
+    joined = joined.withColumn(parts, F.when(F.size(found) > 0, F.split(F.col(text_col), F.col(pattern), -1)))
+    text = F.when(F.size(found) > 0, _woven(F.col(parts), F.transform(found, replaced))).otherwise(F.col(text_col))
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns], F.greatest(F.coalesce(F.size(found), F.lit(0)), F.lit(0)).alias(output))

@@ -175,6 +175,17 @@ def test_secrets_of_any_spelling_go_whole(spark):
     assert replaced_texts(spark, plain) == plain
 
 
+def test_whole_names_and_later_mentions(spark):
+    # All people are made up for this test.
+    first, second, third, fourth = replaced_texts(spark, [
+        "Mr John Smith met Mrs McDonald-O'Neil. Smith's dog and Smithson saw John.", "Prof. Dr. med. J. R. Weber rief, Weber kam. Frau Weber ging.",
+        "Smith and John stay here", "Monsieur Charles de Gaulle, puis Gaulle"])
+    john, smith, mac, neil = re.fullmatch(r"Mr (\w+o) (\w+o) met Mrs (\w+a)-(\w+a)\. \2's dog and Smithson saw \1\.", first).groups()
+    assert len({john, smith, mac, neil, "John", "Smith", "McDonald", "O'Neil"}) == 8
+    assert re.fullmatch(r"Prof\. Dr\. med\. \w+e \w+e (\w+a) rief, \1 kam\. Frau \1 ging\.", second) and "Weber" not in second
+    assert third == "Smith and John stay here" and re.fullmatch(r"Monsieur \w+o de (\w+o), puis \1", fourth)
+
+
 def test_names_never_run_out(spark):
     letters = F.translate(F.lpad(F.col("id").cast("string"), 5, "0"), "0123456789", "abcdefghij")
     people = spark.range(9000).select(F.lit("man").alias("kind"), F.concat(F.lit("X"), letters).alias("value"))
