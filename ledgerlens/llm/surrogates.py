@@ -33,12 +33,16 @@ TITLE = (rf"(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(map(re.escape, MEN + WOMEN + TI
 PART = r"(?:(?:\p{Lu}\.-?)++(?= ?\p{Lu})|\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+)"
 PARTICLES = r"(?:(?:van|von|vom|der|den|dem|de|del|della|di|da|dos|du|la|le|zu|zur|bin|ibn|al|el|ter|ten)[ -]|[dl]['’])*+"
 
+# National phone numbers: an area code in brackets, or groups between dots that are neither a date nor an amount.
+NATIONAL = (r"\(\d{2,5}\)[ ./-]?(?:\d{3}[ .-]\d{4}|\d{2}(?:[ .-]\d{2}){2,3}|\d{3,4}[ .-]\d{3,4}|\d{6,8})(?!\d)"
+            r"|(?<![\w.])(?:\d{3}\.\d{3}[.-]\d{4}|0\d(?:\.\d{2}){4}|0\d{2,4}\.\d{6,8})(?!\w|\.\d)")
+
 # Entities by pattern, with the key name or title before them; of several that match at a place, the first counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": rf"{KEY}(?:{'|'.join([*QUOTED, BARE])})|AKIA[0-9A-Za-z]{{4,}}+",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)",
+    "phone": rf"\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?[ .-]?\d{{3}}[ .-]?\d{{3,4}}(?!\d)|{NATIONAL}",
     "number": r"(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w])",
     "name": rf"{TITLE}{PARTICLES}{PART}(?:[ -]?+{PARTICLES}{PART})*+",
 }
@@ -74,7 +78,7 @@ def _entities(match: Column) -> Column:
     kept = _kept(match)
     value = F.substring(match, F.length(kept) + 1, F.length(match))
     kind = F.when(match.rlike(SECRET_START), "secret").when(value.contains("@"), "email").when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
-    kind = kind.when(value.startswith("+"), "phone").when(value.rlike(r"^[\d -]+$"), "number")
+    kind = kind.when(value.rlike(r"^[+(]|^\d+\.[\d.-]+$"), "phone").when(value.rlike(r"^[\d -]+$"), "number")
     for gender, titles in (("woman", WOMEN), ("man", MEN)):
         kind = kind.when(kept.rlike(rf"(?:^| )(?:{'|'.join(map(re.escape, titles))}) "), gender)
     kind = kind.otherwise("name")

@@ -175,6 +175,15 @@ def test_secrets_of_any_spelling_go_whole(spark):
     assert replaced_texts(spark, plain) == plain
 
 
+def test_national_and_international_phone_numbers(spark):
+    # All numbers are made up for this test.
+    numbers = ["(663) 555-6869", "555.010.2233", "(030) 12345678", "01.23.45.67.89", "0171.5550123", "+1 (555) 010-2233", "555-010-2233"]
+    for number, text in zip(numbers, replaced_texts(spark, [f"call {n}. Or 12" for n in numbers])):
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"call {number}. Or 12") and number not in text
+    plain = ["on 12.05.2024 (2019) for 12.345,50 or 3.14159"]
+    assert replaced_texts(spark, plain) == plain
+
+
 def test_whole_names_and_later_mentions(spark):
     # All people are made up for this test.
     first, second, third, fourth = replaced_texts(spark, [
