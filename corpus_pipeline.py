@@ -18,7 +18,7 @@ from ledgerlens.llm.mixing import mix
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.workspace import Workspace, fresh_name, small_side
 
-MIN_ITEM_WORDS = 8  # shorter benchmark texts occur in ordinary prose
+PASSAGE_WORDS = 8  # shorter benchmark texts occur in ordinary prose and count as whole lines or sentences only
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,9 +44,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, or a short item as a whole line or sentence."""
     name = fresh_name(docs, "contamination")
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), name, min_words=MIN_ITEM_WORDS)
+    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), name, passage_words=PASSAGE_WORDS)
     return found.where(F.col(name)["n_hit"] == 0).drop(name)
 
 

@@ -29,6 +29,7 @@ PIECE_WORDS = 5_000  # longer benchmark texts are cut into overlapping pieces
 # Words are runs of digits, letters and non-ASCII characters, A-Z in lower case.
 NORMAL = bytes(i + 32 if 65 <= i <= 90 else i if 48 <= i <= 57 or 97 <= i <= 122 or i > 127 else 32 for i in range(256))
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+BREAK = re.compile(r"[.!?]\S*\s|[\r\n]")  # between two words: the end of a sentence or line
 
 SPAN = "first:long,last:long,start:long,end:long"
 _RANGE = pa.struct([(name, pa.int64()) for name in ("first", "last", "start", "end")])
@@ -75,20 +76,28 @@ def _merged(ranges: list[tuple]) -> list[tuple]:
     return [tuple(x) for x in out]
 
 
-def _scan(text: bytes, automaton, patterns: list) -> tuple[int, list, set]:
+def _scan(text: bytes, automaton, patterns: list, passage_words: int = 1) -> tuple[int, list, set]:
     """Word count, hit ranges (first and last word, start and end character) and items of one text."""
     w = words(text)
     hits = list(automaton.iter(_joined(w))) if automaton is not None else []
     if not hits:
         return len(w), [], set()
     blanks = [0, *accumulate(len(x) + 1 for x in w)]
-    places = [m.span() for m in WORD.finditer(text.decode("utf-8", "replace"))]
-    ranges, items = set(), set()
-    for pattern in {p for _, p in hits}:
-        items |= patterns[pattern][1]
+    plain = text.decode("utf-8", "replace")
+    places = [m.span() for m in WORD.finditer(plain)]
+
+    def breaks(at: int) -> bool:
+        """Does a line or sentence start at this word?"""
+        return at in (0, len(w)) or BREAK.search(plain[places[at - 1][1]:places[at][0]]) is not None
+
+    ranges, found = set(), set()
     for end, pattern in hits:
         last = bisect_left(blanks, end) - 1
-        ranges.add((last - patterns[pattern][0] + 1, last))
+        first = last - patterns[pattern][0] + 1
+        if patterns[pattern][0] >= passage_words or breaks(first) and breaks(last + 1):
+            ranges.add((first, last))
+            found.add(pattern)
+    items = set().union(*[patterns[p][1] for p in found])
     return len(w), _merged([(a, b, places[a][0], places[b][1]) for a, b in ranges]), items
 
 
@@ -96,14 +105,14 @@ def _structs(rows: list[list[tuple]]) -> pa.Array:
     return pa.array([[dict(zip(("first", "last", "start", "end"), x)) for x in r] for r in rows], pa.list_(_RANGE))
 
 
-def _scanner(block):
+def _scanner(block, passage_words: int):
     name = uuid.uuid4().hex
 
     def scanned(texts: pa.Array) -> pa.Array:
         automaton, patterns = _automaton(name, block)
         counts, items, spans = [], [], []
         for t in texts.cast(pa.binary()).to_pylist():
-            n, ranges, found = _scan(t or b"", automaton, patterns)
+            n, ranges, found = _scan(t or b"", automaton, patterns, passage_words)
             counts.append(n)
             spans.append(ranges)
             items.append(sorted(i for i in found if i is not None))
@@ -118,7 +127,7 @@ def _united(spans: pa.Array) -> pa.Array:
     return _structs([_merged([tuple(s.values()) for s in row or []]) for row in spans.to_pylist()])
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int, min_words: int) -> list[list[tuple]]:
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> list[list[tuple]]:
     """Benchmark texts as bounded lists of (item, text piece, window)."""
 
     def pieces(batches):
@@ -126,7 +135,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int, min
             out = []
             for item, text in zip(batch["item"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                 w = words(text or b"")
-                if len(w) < max(1, min_words):
+                if not w:
                     continue
                 for at in range(0, max(1, len(w) - window + 1), PIECE_WORDS):
                     out.append({"item": item, "part": b" ".join(w[at:at + PIECE_WORDS + window - 1])})
@@ -142,21 +151,22 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int, min
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, output: str = "contamination", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
-                       min_words: int = 1) -> DataFrame:
+                       passage_words: int = 1) -> DataFrame:
     """Add a struct that says where benchmark texts occur in each document.
 
     Its fields: ``n_words``; ``n_hit``, the words inside any occurrence of a window;
     ``items``, the ids of the items whose windows occur; ``spans``, the hit passages
     by first and last word and by start and end character of the original text.
     A window is ``window`` consecutive words of an item; an item with fewer words is
-    one window, and items under ``min_words`` words are left out. Null and empty texts have no words
+    one window. Items under ``passage_words`` words also occur in ordinary prose and
+    count only where they fill whole lines or sentences. Null and empty texts have no words
     and no hits; an item without id marks words but is not listed; repeated items
     count once. All columns of ``docs`` are kept; ``output`` must be a new name.
     """
     sc = docs.sparkSession.sparkContext
-    blocks = [sc.broadcast(b) for b in _blocks(benchmark, item_col, item_text_col, window, min_words)]
+    blocks = [sc.broadcast(b) for b in _blocks(benchmark, item_col, item_text_col, window)]
     names = [fresh_name(docs, f"{output}_block_{i}") for i in range(len(blocks))]
-    found = docs.select("*", *[_scanner(b)(F.col(text_col)).alias(n) for b, n in zip(blocks, names)])
+    found = docs.select("*", *[_scanner(b, passage_words)(F.col(text_col)).alias(n) for b, n in zip(blocks, names)])
     spans = arrow_function(_united, f"array<struct<{SPAN}>>")(F.flatten(F.array(*[F.col(n)["spans"] for n in names])))
     items = F.array_distinct(F.flatten(F.array(*[F.col(n)["items"] for n in names])))
     merged = fresh_name(found, f"{output}_spans")

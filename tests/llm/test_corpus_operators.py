@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import archive_audit, chat, quality, toxicity
 from ledgerlens.llm.components import components
 from ledgerlens.llm.decontamination import find_contamination
@@ -95,6 +96,13 @@ def test_contamination_counts_words_and_maps_spans(spark):
     assert texts[0][span.start:span.end] == "ALPHA -- beta gamma"
 
 
+def test_short_benchmark_items_count_as_whole_sentences(spark, tmp_path):
+    spark.createDataFrame([(1, "Who built the old bridge?"), (2, "forty two")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["Quiz. Who built the old bridge? Nobody knows", "they asked who built the old bridge in town", "first\nForty two\nlast", "forty two", "page forty two.", "at 3.forty two", None]
+    kept = corpus_pipeline.drop_contaminated(spark, docs_of(spark, texts), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6]
+
+
 def test_mix_follows_targets(spark):
     texts = ["w " * (1 + i % 9) for i in range(3000)] + [None, ""]
     docs = docs_of(spark, texts)
