@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.workspace import Workspace, fresh_name
+
 MAX_EPOCHS = 3
 RUN_ROWS = 50_000  # documents whose running total one task computes at a time
 
@@ -57,7 +59,7 @@ def _running(rows: DataFrame, group: list[str], run: str, order: list, value: st
 
 
 def fair_queue(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-               max_epochs: int = MAX_EPOCHS, seed: int = 17) -> DataFrame:
+               max_epochs: int = MAX_EPOCHS, seed: int = 17, row_col: str | None = None) -> DataFrame:
     """Schedule all documents: one row per document and epoch it could be served in.
 
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
@@ -65,34 +67,42 @@ def fair_queue(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sourc
     sequence reaches this row within the budget, the size of all sources together).
     Documents without words appear once, never served. A null source is a source of its
     own; repeated ids are scheduled each. Other columns are not read; an empty table gives an empty one.
-    The order depends on ids and ``seed`` alone, so reruns agree.
+    The order depends on ids and ``seed`` alone, so reruns agree. ``row_col`` names a column
+    that tells rows of one id apart; it is returned as ``row``.
     """
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), count_words(text_col).alias("size"))
+    row = ["row"] if row_col else []
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), count_words(text_col).alias("size"),
+                        *[F.col(row_col).alias(r) for r in row])
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")),
                              max_epochs).withColumnRenamed("source", "_name")
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40))
     joined = (sized.join(sources, F.col("source").eqNullSafe(F.col("_name"))).drop("_name").withColumn("place", place)
               .withColumn("run", F.floor(F.col("place") / 2**40 * F.ceil(F.col("n") / RUN_ROWS))))
-    queued = _running(joined, ["source"], "run", ["place", "doc_id", "size"], "size", "done")
+    queued = _running(joined, ["source"], "run", ["place", "doc_id", "size", *row], "size", "done")
     epochs = F.when(F.col("size") > 0, F.sequence(F.lit(0), F.lit(max_epochs - 1))).otherwise(F.array(F.lit(0)))
     timed = (queued.withColumn("epoch", F.explode(epochs))
              .withColumn("finish", F.when(F.col("size") > 0, (F.col("done") + F.col("epoch") * F.col("source_size")) / F.col("target")))
-             .select("doc_id", "source", "size", "source_size", "target", "epoch", "finish", "n"))
+             .select("doc_id", "source", "size", "source_size", "target", "epoch", "finish", "n", *row))
     # All sources together serve the budget by time 1, give or take a document each, so
     # equal slices of time hold about equally many words.
     total = sized.agg(F.sum("size").alias("budget"), F.ceil(F.count(F.lit(1)) / RUN_ROWS).alias("slices"))
     sliced = timed.crossJoin(F.broadcast(total)).withColumn("slice", F.floor(F.coalesce("finish", F.lit(0.0)) * F.col("slices")))
-    served = _running(sliced, [], "slice", ["finish", "source", "doc_id", "epoch"], "size", "words")
+    served = _running(sliced, [], "slice", ["finish", "source", "doc_id", "epoch", *row], "size", "words")
     return served.select("doc_id", "source", "size", "source_size", "target", "epoch", "finish",
-                         ((F.col("words") <= F.col("budget")) & (F.col("size") > 0)).alias("served"))
+                         ((F.col("words") <= F.col("budget")) & (F.col("size") > 0)).alias("served"), *row)
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """The mixed corpus itself: served documents in queue order, repeated once per epoch.
 
-    Keeps all columns of ``docs``. Documents without words are not served.
+    Keeps all columns of ``docs``. Documents without words are not served. Each row is a
+    document of its own, also when its id is null or repeated.
     """
-    queue = fair_queue(docs, id_col, source_col, text_col).where("served").select(F.col("doc_id").alias("_id"), "finish")
+    columns, key, row = docs.columns, id_col, None
+    if not docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n")).where("id IS NULL OR n > 1").isEmpty():
+        key = row = fresh_name(docs, "_row")  # written, so that both sides of the join see the same numbers
+        docs = Workspace(docs.sparkSession, "mixing").save(docs.withColumn(row, F.monotonically_increasing_id()))
+    queue = fair_queue(docs, id_col, source_col, text_col, row_col=row).where("served").select(F.col("row" if row else "doc_id").alias("_id"), "finish")
     place = queue.groupBy("_id").agg(F.collect_list("finish").alias("_finish"))
-    return (docs.join(place, docs[id_col] == F.col("_id")).select(*[docs[c] for c in docs.columns], F.explode("_finish").alias("_at"))
+    return (docs.join(place, docs[key] == F.col("_id")).select(*[docs[c] for c in columns], F.explode("_finish").alias("_at"))
             .orderBy("_at", id_col).drop("_at"))

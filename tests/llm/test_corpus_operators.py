@@ -118,6 +118,14 @@ def test_mix_follows_targets(spark):
     assert mix(docs).count() == sum(times.values()) and mix(docs).columns == docs.columns
 
 
+def test_mix_serves_rows_without_id_and_with_repeated_ids(spark):
+    rows = [(None if i < 5 else i // 2, f"w{i} " * (i % 4 + 1), "ab"[i % 3 == 0], "x") for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    served = fair_queue(docs).where("served").groupBy("doc_id", "size").count().collect()
+    mixed = mix(docs).groupBy("doc_id", F.size(F.split(F.trim("text"), " ")).alias("size")).count().collect()
+    assert sorted(map(str, mixed)) == sorted(map(str, served)) and any(r.doc_id is None for r in mixed)
+
+
 def test_top_k_is_exact_with_ties(spark):
     rng = random.Random(3)
     vectors = [(i, [rng.choice([-0.5, -0.1, 0.0, 0.2, 0.9]) for _ in range(6)]) for i in range(300)]
