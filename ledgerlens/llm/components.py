@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.workspace import Workspace
 
+RECALL = 0.9999  # of pairs that just reach the similarity
+
+
+def bands_needed(percent: int, rows: int) -> int:
+    """Bands of ``rows`` MinHash values of which sets this similar share one with probability ``RECALL``."""
+    return 1 if percent >= 100 else math.ceil(math.log1p(-RECALL) / math.log1p(-(max(percent, 1) / 100) ** rows))
+
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Edges (u, v) with the smallest v of each u beside them."""

@@ -17,13 +17,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import link_buckets
+from ledgerlens.llm.components import bands_needed, link_buckets
 from ledgerlens.llm.workspace import Workspace, arrow_function, small_side, sorted_distinct
 
-# 20 bands of 6 components: documents of similarity 0.85 share a band with
-# probability 0.99992, those of similarity 0.3 with probability 0.015.
-BANDS = 20
-ROWS = 6
+ROWS = 6  # components per band, fewer for low similarities
+COMPONENTS = 255  # the longest signature
 
 LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 SKETCH = "n_shingles long, fingerprint binary, bands array<long>"
@@ -111,7 +109,12 @@ def band_keys(sig: np.ndarray, rows: int) -> np.ndarray:
     return _mix(out).view(np.int64)
 
 
-def sketch(text: Column, width: int, bands: int = BANDS, rows: int = ROWS) -> Column:
+def banding(percent: int) -> tuple[int, int]:
+    """Bands and components per band that find pairs of this similarity."""
+    return next(((b, r) for r in range(ROWS, 0, -1) if (b := bands_needed(percent, r)) * r <= COMPONENTS), (COMPONENTS, 1))
+
+
+def sketch(text: Column, width: int, bands: int, rows: int) -> Column:
     """A struct with a text's shingle count, the fingerprint of its shingle set and its band keys."""
 
     def sketched(texts: pa.Array) -> pa.Array:
@@ -168,7 +171,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     ws = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketched = ws.save(texts.select("doc_id", sketch(F.col("text"), width).alias("s")).select("doc_id", "s.*"))
+    sketched = ws.save(texts.select("doc_id", sketch(F.col("text"), width, *banding(percent)).alias("s")).select("doc_id", "s.*"))
     usable = sketched.where("fingerprint IS NOT NULL AND doc_id IS NOT NULL")
     copies = ws.save(usable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
                      .where("n > 1").drop("n"))

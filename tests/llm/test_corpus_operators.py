@@ -13,12 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlens.llm import archive_audit, chat, quality, toxicity
+from ledgerlens.llm import archive_audit, chat, line_dedup, quality, toxicity
 from ledgerlens.llm.components import components
 from ledgerlens.llm.decontamination import find_contamination
 from ledgerlens.llm.line_dedup import remove_repeated_lines
 from ledgerlens.llm.mixing import fair_queue, mix
-from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.near_duplicates import banding, near_duplicate_groups
 from ledgerlens.llm.surrogates import assign, replace_personal_data
 from ledgerlens.llm.topk import top_k
 from ledgerlens.llm.workspace import Workspace
@@ -76,6 +76,11 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(s), want[i], want[i] == i) for i, s in enumerate(sets)}
 
 
+def test_bands_find_pairs_at_the_threshold():
+    for percent, (bands, rows) in [(line_dedup.PERCENT, (line_dedup.BANDS, line_dedup.ROWS)), *[(p, banding(p)) for p in (50, 80, 95)]]:
+        assert 1 - (1 - (percent / 100) ** rows) ** bands >= 0.9999 and bands * rows <= 255
+
+
 def test_repeated_lines_keep_the_first(spark):
     rng = random.Random(2)
     line = " ".join(prose(rng, 40))
