@@ -4,7 +4,8 @@ Benchmark texts are cut into windows of consecutive normalised words. An automat
 over all windows of a block finds every occurrence in a document in one scan, however
 many windows there are, and the hits are mapped back to positions in the document's
 own text. An ordinary benchmark is one block; a larger one becomes several, each
-small enough to send to every executor, and the hits are merged per document.
+small enough to send to every executor. Blocks are handled one after the other, and
+their written hits are merged per document.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import re
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
 from itertools import accumulate
 
 import ahocorasick
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workspace import arrow_function, fresh_name
+from ledgerlens.llm.workspace import Workspace, arrow_function, fresh_name
 
 WINDOW = 10
 BLOCK_BYTES = 8_000_000  # benchmark text per automaton
@@ -127,8 +130,8 @@ def _united(spans: pa.Array) -> pa.Array:
     return _structs([_merged([tuple(s.values()) for s in row or []]) for row in spans.to_pylist()])
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> list[list[tuple]]:
-    """Benchmark texts as bounded lists of (item, text piece, window)."""
+def _blocks(ws: Workspace, benchmark: DataFrame, item_col: str, text_col: str, window: int) -> tuple[int, Callable[[int], list[tuple]]]:
+    """The number of blocks, and a function that fetches one: a bounded list of (item, text piece, window)."""
 
     def pieces(batches):
         for batch in batches:
@@ -141,12 +144,12 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int) ->
                     out.append({"item": item, "part": b" ".join(w[at:at + PIECE_WORDS + window - 1])})
             yield pa.RecordBatch.from_pylist(out, pa.schema([("item", pa.int64()), ("part", pa.binary())]))
 
-    cut = (benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text"))
+    cut = ws.save(benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text"))
            .mapInArrow(pieces, "item long, part binary").distinct())
     size = cut.agg(F.sum(F.length("part"))).first()[0] or 0
     n = -(-size // BLOCK_BYTES) or 1
     slot = F.pmod(F.xxhash64("part"), F.lit(n))
-    return [[(r.item, bytes(r.part), window) for r in cut.where(slot == i).collect()] for i in range(n)]
+    return n, lambda i: [(r.item, bytes(r.part), window) for r in cut.where(slot == i).collect()]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, output: str = "contamination", text_col: str = "text",
@@ -163,15 +166,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, output: str = "con
     and no hits; an item without id marks words but is not listed; repeated items
     count once. All columns of ``docs`` are kept; ``output`` must be a new name.
     """
-    sc = docs.sparkSession.sparkContext
-    blocks = [sc.broadcast(b) for b in _blocks(benchmark, item_col, item_text_col, window)]
-    names = [fresh_name(docs, f"{output}_block_{i}") for i in range(len(blocks))]
-    found = docs.select("*", *[_scanner(b, passage_words)(F.col(text_col)).alias(n) for b, n in zip(blocks, names)])
-    spans = arrow_function(_united, f"array<struct<{SPAN}>>")(F.flatten(F.array(*[F.col(n)["spans"] for n in names])))
-    items = F.array_distinct(F.flatten(F.array(*[F.col(n)["items"] for n in names])))
-    merged = fresh_name(found, f"{output}_spans")
-    found = found.withColumn(merged, spans)
+    sc, ws, columns = docs.sparkSession.sparkContext, Workspace(docs.sparkSession, "decontamination"), docs.columns
+    n, fetch = _blocks(ws, benchmark, item_col, item_text_col, window)
+    hits, merged = fresh_name(docs, f"{output}_hits"), fresh_name(docs, f"{output}_spans")
+    if n == 1:
+        found = docs.withColumn(hits, _scanner(sc.broadcast(fetch(0)), passage_words)(F.col(text_col)))
+        found = found.withColumn(merged, F.col(hits)["spans"])
+    else:
+        row = fresh_name(docs, "_row")
+        docs = ws.save(docs.withColumn(row, F.monotonically_increasing_id()))
+        written = []
+        for i in range(n):
+            block = sc.broadcast(fetch(i))
+            scanned = docs.select(F.col(row).alias("_at"), _scanner(block, passage_words)(F.col(text_col)).alias("h"))
+            written.append(ws.save(scanned.select("_at", "h.*").where(F.lit(i == 0) | (F.size("spans") > 0))))  # the first has all word counts
+            block.destroy()
+        each = reduce(DataFrame.union, written).groupBy("_at").agg(
+            F.struct(F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).alias(hits),
+            F.flatten(F.collect_list("spans")).alias(merged))
+        each = each.withColumn(merged, arrow_function(_united, f"array<struct<{SPAN}>>")(F.col(merged)))
+        found = docs.join(each, docs[row] == F.col("_at"))
     n_hit = F.aggregate(merged, F.lit(0).cast("long"), lambda acc, s: acc + s["last"] - s["first"] + 1)
-    result = F.struct(F.col(names[0])["n_words"].alias("n_words"), n_hit.alias("n_hit"), items.alias("items"),
-                      F.col(merged).alias("spans"))
-    return found.withColumn(output, result).drop(merged, *names)
+    result = F.struct(F.col(hits)["n_words"].alias("n_words"), n_hit.alias("n_hit"), F.col(hits)["items"].alias("items"), F.col(merged).alias("spans"))
+    return found.select(*columns, result.alias(output))

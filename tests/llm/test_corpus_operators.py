@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlens.llm import archive_audit, chat, line_dedup, quality, toxicity
+from ledgerlens.llm import archive_audit, chat, decontamination, line_dedup, quality, toxicity
 from ledgerlens.llm.components import components
 from ledgerlens.llm.decontamination import find_contamination
 from ledgerlens.llm.line_dedup import remove_repeated_lines
@@ -101,6 +101,29 @@ def test_contamination_counts_words_and_maps_spans(spark):
     assert texts[0][span.start:span.end] == "ALPHA -- beta gamma"
 
 
+def test_large_benchmarks_pass_block_by_block(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, 30)) for _ in range(12)] + [None, ""]
+    docs = docs_of(spark, [*texts, f"{texts[0]} so {texts[1]}", texts[2]])
+    items = docs_of(spark, texts).select(F.col("doc_id").alias("item_id"), "text")
+
+    def found():
+        return {r.doc_id: (r.c.n_words, r.c.n_hit, sorted(r.c["items"]), r.c.spans) for r in find_contamination(docs, items, "c").collect()}
+    whole, held, most = found(), set(), []
+    send = spark.sparkContext.broadcast
+
+    def counted(value):
+        block = send(value)
+        destroy = block.destroy
+        held.add(id(block))
+        most.append(len(held))
+        monkeypatch.setattr(block, "destroy", lambda: (held.discard(id(block)), destroy()), raising=False)
+        return block
+    monkeypatch.setattr(spark.sparkContext, "broadcast", counted)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 500)
+    assert found() == whole and len(most) > 2 and max(most) == 1
+
+
 def test_short_benchmark_items_count_as_whole_sentences(spark, tmp_path):
     spark.createDataFrame([(1, "Who built the old bridge?"), (2, "forty two")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     texts = ["Quiz. Who built the old bridge? Nobody knows", "they asked who built the old bridge in town", "first\nForty two\nlast", "forty two", "page forty two.", "at 3.forty two", None]
