@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import quality, toxicity
+from ledgerlens.llm import quality, toxicity, whitening
 from ledgerlens.llm.decontamination import find_contamination
 from ledgerlens.llm.line_dedup import remove_repeated_lines
 from ledgerlens.llm.mixing import fair_queue
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.packing import pack
 from ledgerlens.llm.surrogates import replace_personal_data
 from ledgerlens.llm.topk import top_k
+from ledgerlens.llm.workspace import arrow_function
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +82,28 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(docs.select("doc_id", "text"), model, "toxicity")
     return scored.select("doc_id", held_out.alias("held_out"), "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
                          "toxicity.passages")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's coordinates on the first sixteen principal components, scaled to unit variance."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    shares = [float(e / model.trace) for e in model.eigenvalues] if model else []
+    error = model.identity_error if model else 0.0
+    placed = (whitening.whiten(vectors, model, "w").where("w IS NOT NULL")
+              .select("vec_id", "w.n", "w.deviation", F.posexplode("w.whitened").alias("place", "whitened")))
+    explained = F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place"))
+    return placed.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+                         explained.alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def _checksums(ids: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(np.asarray(row.values, "<i4").tobytes()) for row in ids], pa.int64())
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048, with a checksum of each piece."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        pieces = pack(_table(spark, data_dir, "documents"), f.read())
+    return pieces.select("doc_id", "piece", "start", F.size("ids").cast("long").alias("length"),
+                         arrow_function(_checksums, "long")("ids").alias("ids_crc32"), "sequence_id", F.col("offset").cast("long").alias("offset"))
