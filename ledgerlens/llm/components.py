@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.workspace import Workspace
 
+SKETCH_WORDS = 8  # of 64 bits, in which two items' features are compared before the items are
+
 RECALL = 0.9999  # of pairs that just reach the similarity
 
 
@@ -24,6 +26,17 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(smallest, "u")
 
 
+def _parities() -> Column:
+    """A bitmap of an item's features: each bit tells whether an odd number of them fall on it.
+
+    Every feature that only one of two items has changes one bit, so the bitmaps differ in no more
+    places than the items have features of their own.
+    """
+    place = F.pmod("feature", F.lit(SKETCH_WORDS * 64))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    return F.array(*[F.bit_xor(F.when(F.floor(place / 64) == i, bit).otherwise(F.lit(0).cast("long"))) for i in range(SKETCH_WORDS)])
+
+
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
@@ -68,7 +81,8 @@ def link_buckets(ws: Workspace, members: DataFrame, percent: int, confirm: Calla
        member, the one with the fewest features that no other such item has.
     3. Items still outside a bucket's largest component are compared with those that
        share one of their rarest features. Two links' rarest features must overlap, so
-       copies whose many edits set them apart from their group meet none of it.
+       copies whose many edits set them apart from their group meet none of it. Bitmaps of
+       all features rule out most of the pairs that differ too much elsewhere.
 
     ``confirm(pairs)`` returns the rows of (a, b) that are links; ``features(ids)``
     returns (id long, feature long) rows, distinct per item.
@@ -100,8 +114,8 @@ def link_buckets(ws: Workspace, members: DataFrame, percent: int, confirm: Calla
     held = ws.save(features(open_.select("id").distinct()))
     spread = held.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
     rarest = F.array_sort(F.collect_list(F.struct("n", "feature")))
-    profile = (held.join(spread, "feature").groupBy("id").agg(rarest.alias("all"))
-               .select("id", F.size("all").alias("size"), F.size(F.filter("all", lambda x: x["n"] == 1)).alias("own"),
+    profile = (held.join(spread, "feature").groupBy("id").agg(rarest.alias("all"), _parities().alias("sketch"))
+               .select("id", "sketch", F.size("all").alias("size"), F.size(F.filter("all", lambda x: x["n"] == 1)).alias("own"),
                        F.slice("all", 1, F.size("all") - F.ceil(F.size("all") * percent / 100).cast("int") + 1)["feature"].alias("rarest")))
     profile = ws.save(profile)
     known = open_.join(profile.select("id", "own"), "id")
@@ -114,11 +128,13 @@ def link_buckets(ws: Workspace, members: DataFrame, percent: int, confirm: Calla
     main = (here.groupBy("key", "here").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("key").agg(F.max(F.struct("n", "here"))["here"].alias("main")))
     state = here.join(main, "key").groupBy("id", "here").agg(F.max(F.col("here") != F.col("main")).alias("outside"))
-    rare = ws.save(profile.join(state, "id").select("id", "size", "here", "outside", F.posexplode("rarest").alias("place", "feature")))
+    rare = ws.save(profile.join(state, "id").select("id", "size", "here", "outside", "sketch", F.posexplode("rarest").alias("place", "feature")))
     others = rare.select(F.col("feature").alias("same"), F.col("id").alias("other"), F.col("size").alias("other_size"),
-                         F.col("here").alias("there"), F.col("place").alias("other_place"))
+                         F.col("here").alias("there"), F.col("place").alias("other_place"), F.col("sketch").alias("other_sketch"))
     # What is left of both lists from a shared feature on must hold all that links have in common.
     needed = (F.col("size") + F.col("other_size")) * percent
     enough = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) * (100 + percent) >= needed
-    rest = rare.where("outside").join(others, (F.col("feature") == F.col("same")) & (F.col("here") != F.col("there")) & enough)
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    close = apart * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+    rest = rare.where("outside").join(others, (F.col("feature") == F.col("same")) & (F.col("here") != F.col("there")) & enough & close)
     return components(ws, links.union(confirm(compared(rest, tried.union(second)))))

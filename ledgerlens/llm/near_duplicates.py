@@ -169,7 +169,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     result. Rows whose id is null keep themselves: their component is null and
     ``kept`` is true. Other columns are not read. An empty table gives an empty one.
     """
-    ws = Workspace(docs.sparkSession, "near-duplicates")
+    kept, ws = (Workspace(docs.sparkSession, "near-duplicates") for _ in range(2))  # for the result, and until it is written
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketched = ws.save(texts.select("doc_id", sketch(F.col("text"), width, *banding(percent)).alias("s")).select("doc_id", "s.*"))
     usable = sketched.where("fingerprint IS NOT NULL AND doc_id IS NOT NULL")
@@ -192,6 +192,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     groups = link_buckets(ws, members, percent, confirm, features)
     merged = groups.select(F.col("id").alias("first"), "component")
-    return (known.join(merged, "first", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    found = kept.save(known.join(merged, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
+    ws.close()
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -33,15 +33,26 @@ class Workspace:
         self.folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._tables = 0
+        self._tables: list[DataFrame] = []
         atexit.register(self._remove, self.folder)
 
     def save(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once and return it as read from the written files."""
-        self._tables += 1
-        path = f"{self.folder}/{self._tables:03d}"
+        path = f"{self.folder}/{len(self._tables) + 1:03d}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append(self.spark.read.schema(df.schema).parquet(path))
+        return self._tables[-1]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete written tables that nothing will read again."""
+        for i, known in enumerate(self._tables, start=1):
+            if any(known is t for t in tables):
+                self._remove(f"{self.folder}/{i:03d}")
+
+    def close(self) -> None:
+        """Delete all tables of this workspace; what comes of them must be written elsewhere by now."""
+        atexit.unregister(self._remove)
+        self._remove(self.folder)
 
     def _remove(self, folder: str) -> None:
         try:
