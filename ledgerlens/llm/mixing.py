@@ -71,8 +71,8 @@ def fair_queue(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sourc
     that tells rows of one id apart; it is returned as ``row``.
     """
     row = ["row"] if row_col else []
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), count_words(text_col).alias("size"),
-                        *[F.col(row_col).alias(r) for r in row])
+    sized = Workspace(docs.sparkSession, "mixing").save(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), count_words(text_col).alias("size"),
+                        *[F.col(row_col).alias(r) for r in row]))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")),
                              max_epochs).withColumnRenamed("source", "_name")
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40))
@@ -82,27 +82,31 @@ def fair_queue(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sourc
     epochs = F.when(F.col("size") > 0, F.sequence(F.lit(0), F.lit(max_epochs - 1))).otherwise(F.array(F.lit(0)))
     timed = (queued.withColumn("epoch", F.explode(epochs))
              .withColumn("finish", F.when(F.col("size") > 0, (F.col("done") + F.col("epoch") * F.col("source_size")) / F.col("target")))
-             .select("doc_id", "source", "size", "source_size", "target", "epoch", "finish", "n", *row))
+             .select("doc_id", "source", "size", "source_size", "target", "epoch", "finish", "n", (F.col("place") / 2**40).alias("share"), *row))
     # All sources together serve the budget by time 1, give or take a document each, so
-    # equal slices of time hold about equally many words.
+    # equal slices of time hold about equally many words. Documents without words, which
+    # have no time, are spread over the slices.
     total = sized.agg(F.sum("size").alias("budget"), F.ceil(F.count(F.lit(1)) / RUN_ROWS).alias("slices"))
-    sliced = timed.crossJoin(F.broadcast(total)).withColumn("slice", F.floor(F.coalesce("finish", F.lit(0.0)) * F.col("slices")))
+    sliced = timed.crossJoin(F.broadcast(total)).withColumn("slice", F.floor(F.coalesce("finish", "share") * F.col("slices")))
     served = _running(sliced, [], "slice", ["finish", "source", "doc_id", "epoch", *row], "size", "words")
     return served.select("doc_id", "source", "size", "source_size", "target", "epoch", "finish",
                          ((F.col("words") <= F.col("budget")) & (F.col("size") > 0)).alias("served"), *row)
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", position_col: str | None = None) -> DataFrame:
     """The mixed corpus itself: served documents in queue order, repeated once per epoch.
 
     Keeps all columns of ``docs``. Documents without words are not served. Each row is a
-    document of its own, also when its id is null or repeated.
+    document of its own, also when its id is null or repeated. Written files don't keep the order of
+    rows; ``position_col`` names a new column to sort by after reading them (with ties by id).
     """
     columns, key, row = docs.columns, id_col, None
     if not docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n")).where("id IS NULL OR n > 1").isEmpty():
         key = row = fresh_name(docs, "_row")  # written, so that both sides of the join see the same numbers
         docs = Workspace(docs.sparkSession, "mixing").save(docs.withColumn(row, F.monotonically_increasing_id()))
-    queue = fair_queue(docs, id_col, source_col, text_col, row_col=row).where("served").select(F.col("row" if row else "doc_id").alias("_id"), "finish")
-    place = queue.groupBy("_id").agg(F.collect_list("finish").alias("_finish"))
-    return (docs.join(place, docs[key] == F.col("_id")).select(*[docs[c] for c in columns], F.explode("_finish").alias("_at"))
-            .orderBy("_at", id_col).drop("_at"))
+    served, times, at = fresh_name(docs, "_served"), fresh_name(docs, "_times"), position_col or fresh_name(docs, "_at")
+    queue = fair_queue(docs, id_col, source_col, text_col, row_col=row).where("served").select(F.col("row" if row else "doc_id").alias(served), "finish")
+    place = queue.groupBy(served).agg(F.collect_list("finish").alias(times))
+    mixed = (docs.join(place, docs[key] == F.col(served)).select(*[docs[c] for c in columns], F.explode(times).alias(at))
+             .orderBy(at, id_col))
+    return mixed if position_col else mixed.drop(at)
