@@ -24,6 +24,8 @@ TITLES = ["Dr", "Dr.", "Dr.-Ing.", "Prof", "Prof.", "Professor"]  # of either ge
 # A key name of any letter case and the sign that gives it a value.
 KEY = (r"(?:(?i:pass(?:word|wd|phrase|code|wort)|kennwort|mot de passe|pwd|secret|token|credentials?|(?:api|access|secret|private|auth)[_ -]?key)"
        r"|(?iu:contraseña|пароль))[\"']?[ \t]*+(?:=>|:?=|:)[ \t]*+")
+# In a sentence such as "the secret: never give up", a plain word follows; it isn't a value.
+PROSE = r"(?i:secret|token|credentials?):[ \t]++\p{L}++(?=[\s,.;:!?]|$)"
 # A value ends at its closing quote; without one, at a blank or a quote that no letter or digit follows.
 QUOTED = [rf"{q}(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'"]
 BARE = r"[\"']?[^\s\"']++(?:[\"'](?=[\p{L}\p{N}])[^\s\"']++)*+"
@@ -37,13 +39,17 @@ PARTICLES = r"(?:(?:van|von|vom|der|den|dem|de|del|della|di|da|dos|du|la|le|zu|z
 NATIONAL = (r"\(\d{2,5}\)[ ./-]?(?:\d{3}[ .-]\d{4}|\d{2}(?:[ .-]\d{2}){2,3}|\d{3,4}[ .-]\d{3,4}|\d{6,8})(?!\d)"
             r"|(?<![\w.])(?:\d{3}\.\d{3}[.-]\d{4}|0\d(?:\.\d{2}){4}|0\d{2,4}\.\d{6,8})(?!\w|\.\d)")
 
+# Dates and amounts are no account or card numbers, although they may have as many digits.
+DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}-\d{2}-\d{4})(?!-?\d)"
+AMOUNT = r"\d{1,3}(?: \d{3})++(?![ -]?\d)"
+
 # Entities by pattern, with the key name or title before them; of several that match at a place, the first counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "secret": rf"{KEY}(?:{'|'.join([*QUOTED, BARE])})|AKIA[0-9A-Za-z]{{4,}}+",
+    "secret": rf"(?!{PROSE}){KEY}(?:{'|'.join([*QUOTED, BARE])})|AKIA[0-9A-Za-z]{{4,}}+",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "phone": rf"\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?[ .-]?\d{{3}}[ .-]?\d{{3,4}}(?!\d)|{NATIONAL}",
-    "number": r"(?<![\w.])\d(?:[ -]?\d){8,18}(?![\w])",
+    "number": rf"(?<![\w.]|\d[ -])(?!{DATE}|{AMOUNT})\d(?:[ -]?\d){{8,18}}(?![\w]|[ -]\d)",
     "name": rf"{TITLE}{PARTICLES}{PART}(?:[ -]?+{PARTICLES}{PART})*+",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -130,21 +136,27 @@ def assign(ws: Workspace, entities: DataFrame, key: str) -> DataFrame:
     """One surrogate per entity (kind, value), none shared and none that is itself an entity.
 
     Clashing entities but the first draw again. Names grow with each attempt, 64 times as
-    many forms each time, and draw until all are free. Of the other kinds, what still clashes after
-    several attempts (formats with fewer forms than entities) gets a numbered surrogate, which is always free.
+    many forms each time, and draw until all are free. Entities of the other kinds draw as long as that finds
+    free forms. Where several draws on end find none, the format has fewer forms than entities, and
+    the rest get numbered surrogates, which are always free.
     """
-    given, waiting = None, entities.withColumn("attempt", F.lit(0))
+    given, waiting, without = None, entities.withColumn("attempt", F.lit(0)), 0
     for attempt in count():
-        made = waiting.select("kind", "value", surrogate(F.col("kind"), F.col("value"), F.lit(key), F.lit(attempt)).alias("surrogate"))
-        first = made.groupBy("surrogate").agg(F.min(F.struct("value", "kind")).alias("first"))
+        draws = F.array(F.lit(attempt))
+        if attempt > 2:  # few free forms may be left: try many at once
+            draws = F.when(F.col("kind").isin(NAMED), draws).otherwise(F.sequence(F.lit(attempt * 64), F.lit(attempt * 64 + 63)))
+        made = (waiting.select("kind", "value", F.explode(draws).alias("draw"))
+                .select("kind", "value", "draw", surrogate(F.col("kind"), F.col("value"), F.lit(key), F.col("draw")).alias("surrogate")))
+        first = made.groupBy("surrogate").agg(F.min(F.struct("value", "kind", "draw")).alias("first"))
         real = entities.select(F.col("value").alias("surrogate")).distinct()
         free = first.join(real, "surrogate", "left_anti")
         if given is not None:
             free = free.join(given.select("surrogate"), "surrogate", "left_anti")
-        new = ws.save(free.select("first.kind", "first.value", "surrogate"))
+        new = ws.save(free.groupBy("first.kind", "first.value").agg(F.min_by("surrogate", "first.draw").alias("surrogate")))
         given = new if given is None else given.union(new)
         waiting = ws.save(waiting.select("kind", "value").join(new, ["kind", "value"], "left_anti"))
-        if attempt == 5:
+        without = without + 1 if new.where(~F.col("kind").isin(NAMED)).isEmpty() else 0
+        if without == 3:
             numbered = F.concat(F.lit("["), "kind", F.lit("-"), F.sha2(F.concat(F.lit(key), "kind", "value"), 256), F.lit("]"))
             given = given.union(waiting.where(~F.col("kind").isin(NAMED)).select("kind", "value", numbered))
             waiting = waiting.where(F.col("kind").isin(NAMED))
@@ -161,7 +173,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     they are. Rows may repeat an id. All columns are kept; ``output`` must be a new name.
     """
     ws = Workspace(docs.sparkSession, "surrogates")
-    found, parts, swaps, pattern = (fresh_name(docs, n) for n in ("_found", "_parts", "_swaps", "_pattern"))
+    found, parts, swaps, pattern, owner = (fresh_name(docs, n) for n in ("_found", "_parts", "_swaps", "_pattern", "_owner"))
 
     def replaced(match: Column) -> Column:
         entities, start = _entities(match), F.length(_kept(match))
@@ -184,7 +196,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     mention = F.when((F.col("kind") == "name") & F.col("value").rlike(r"^\p{L}[\p{L}\p{M}'’]"), F.col("value"))
     names = F.array_join(F.sort_array(F.collect_set(mention), asc=False), "|")
     maps = ws.save(entries.groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "value"), "surrogate"))).alias(swaps), names.alias(pattern)))
-    joined = docs.join(small_side(maps, 400), docs[id_col].eqNullSafe(F.col("_id")), "left")
+    joined = docs.join(small_side(maps, 400).withColumnRenamed("_id", owner), docs[id_col].eqNullSafe(F.col(owner)), "left")
     mentions = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{M}])(?:"), pattern, F.lit(r")(?![\p{L}\p{M}])"))
     joined = joined.withColumn(pattern, F.when(F.col(pattern) == "", ENTITY).otherwise(mentions))
     joined = joined.withColumn(found, F.when(F.col(swaps).isNotNull(), F.regexp_extract_all(F.col(text_col), F.col(pattern), F.lit(0))))
