@@ -97,8 +97,8 @@ def fit(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: s
     """
     rated = ratings.where(F.col(grade_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(grade_col).cast("double").alias("grade"))
     chosen = rated.orderBy(F.xxhash64("_id"), "_id", "grade").limit(max_fit_rows)
-    rows = (docs.join(small_side(chosen, 24), docs[id_col] == F.col("_id"))
-            .select("_id", "grade", arrow_function(_extracted, "slots array<int>, values array<float>")(docs[text_col]).alias("f"))
+    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(small_side(chosen, 24), "_id")
+            .select("_id", "grade", arrow_function(_extracted, "slots array<int>, values array<float>")("text").alias("f"))
             .select("_id", "grade", "f.*").toArrow().sort_by([("_id", "ascending"), ("grade", "ascending")]).combine_chunks())
     grades, grade = np.unique(rows["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:

@@ -55,21 +55,21 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     if not len(positive):
         return []
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    kept: list[tuple[float, float, int, int]] = []  # total before and after, first, last
+    kept: list[tuple[float, float, int, int, int]] = []  # total before and after, first, last, nearest earlier passage with a lower total before it
     for i in positive.tolist():
         before, after, first = total[i], total[i + 1], i
         at = len(kept) - 1
         while at >= 0:
             if kept[at][0] >= before:
-                at -= 1
+                at = kept[at][4]
             elif kept[at][1] >= after:
                 break
             else:
-                before, first = kept[at][0], kept[at][2]
+                before, _, first, _, lower = kept[at]
                 del kept[at:]
-                at -= 1
-        kept.append((before, after, first, i))
-    return [(first, last, after - before) for before, after, first, last in kept]
+                at = lower
+        kept.append((before, after, first, i, at))
+    return [(first, last, after - before) for before, after, first, last, _ in kept]
 
 
 def _evidence(text: bytes | None, scores: np.ndarray, decay: float) -> tuple[float, list]:
@@ -128,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     the smoothed share of toxic labels.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).distinct()
-    labelled = docs.join(small_side(known, 16), docs[id_col] == F.col("_id")).select(docs[text_col].alias("text"), "label")
+    labelled = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(small_side(known, 16), "_id").select("text", "label")
     counts = _word_counts(labelled)
     sums = counts.sum(axis=1) + 1
     rate = sums / sums.sum()
