@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.workspace import Workspace, arrow_function, fresh_name
 
 WINDOW = 10
-BLOCK_BYTES = 8_000_000  # benchmark text per automaton
+BLOCK_BYTES = 800_000  # benchmark text per automaton, which takes about 500 times as much memory
 PIECE_WORDS = 5_000  # longer benchmark texts are cut into overlapping pieces
 
 # Words are runs of digits, letters and non-ASCII characters, A-Z in lower case.
