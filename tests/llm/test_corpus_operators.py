@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -276,3 +277,37 @@ def test_segments_match_all_best_splits():
     lambda d: toxicity.score(d, toxicity.fit(d, d.select("doc_id", F.lit(1).alias("toxic"))))])
 def test_empty_tables(spark, run):
     assert run(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_dates_amounts_and_prose_stay(spark):
+    plain = ["seen 2024-01-15 10:30", "1 250 000 000 units", "The secret: never give up", "from 15-01-2024 10 to 12 o'clock"]
+    assert replaced_texts(spark, plain) == plain
+    made, = replaced_texts(spark, ["card 4929 1234 5678 9012"])  # a made-up number
+    assert re.fullmatch(r"card \d{4} \d{4} \d{4} \d{4}", made) and "4929 1234" not in made
+
+
+def test_crowded_formats_keep_their_form(spark):
+    codes = spark.range(45).select(F.lit("number").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("value"))
+    given = [r.surrogate for r in assign(Workspace(spark, "test"), codes, "test").collect()]
+    assert len(set(given)) == 45 and all(re.fullmatch(r"\d\d", s) and int(s) >= 45 for s in given)
+
+
+def test_segments_of_a_very_long_text_in_linear_time():
+    rng = __import__("numpy").random.default_rng(6)
+    scores = rng.choice([1.0, -1.2], 400_000, p=[0.5, 0.5]) + rng.normal(size=400_000) / 10
+    start = time.perf_counter()
+    assert len(toxicity.segments(scores)) > 1000 and time.perf_counter() - start < 5
+
+
+CLASHES = ["label", "grade", "_id", "_gone", "_of", "_copy", "_at", "found", "size", "row", "n"]
+
+
+def test_clashing_column_names(spark, tmp_path):
+    texts = ["Mr Smith wrote a long line of text\nand one more"] * 3 + ["own words", None]
+    docs = docs_of(spark, texts).select("doc_id", "text", "source", *[F.lit("x").alias(c) for c in CLASHES])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"), (F.col("doc_id") % 2).alias("toxic"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    for out in (toxicity.score(docs, toxicity.fit(docs, labels)), quality.rate(docs, quality.fit(docs, labels)), replace_personal_data(docs, "k"),
+                remove_repeated_lines(docs), corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)), corpus_pipeline.mix_sources(spark, docs, str(tmp_path))):
+        rows = out.collect()
+        assert rows and set(docs.columns) <= set(out.columns) and all(r[c] == "x" for r in rows for c in CLASHES)
