@@ -38,9 +38,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    groups = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("_copy"))
-    copies = small_side(Workspace(spark, "pipeline").save(groups), 8)
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    copies = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    return docs.join(small_side(copies, 8), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +50,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Weigh the sources and put the documents in training order, repeated where a source is short."""
-    return mix(docs)
+    """Weigh the sources and number the documents in training order, repeated where a source is short.
+
+    Sort by ``position`` to read them in that order.
+    """
+    return mix(docs, position_col=fresh_name(docs, "position"))
 
 
 def _counted(docs: DataFrame) -> DataFrame:
