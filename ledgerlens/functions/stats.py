@@ -15,6 +15,7 @@ per group comes back to the driver.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,15 +63,19 @@ def exact_quantiles_many(df: DataFrame, columns: dict[str, Column | str], qs: li
     return {name: res.get(i, [None for _ in qs]) for i, name in enumerate(names)}
 
 
-def grouped_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
-                      accuracy: int = ACCURACY) -> dict:
-    """Exact quantiles of ``value`` per ``group`` (a whole number) over a long (group, value) frame."""
-    ends = [min(1.0, max(0.0, q + side * 2.0 / accuracy)) for q in qs for side in (-1, 1)]
+def grouped_quantiles(long: DataFrame, group: str, value: str, qs: list[float | Fraction],
+                      accuracy: int = ACCURACY, interpolate: bool = True) -> dict:
+    """Exact quantiles of ``value`` per ``group`` (a whole number) over a long (group, value) frame.
+
+    Without ``interpolate``, a quantile is the smallest value that at least that share of the values does not exceed.
+    """
+    ends = [min(1.0, max(0.0, float(q) + side * 2.0 / accuracy)) for q in qs for side in (-1, 1)]
     sketch = long.groupBy(group).agg(F.count(value).alias("n"), F.percentile_approx(value, ends, accuracy).alias("ends")).collect()
     wanted, weights = [], {}
     for r in sketch:
         for i, q in enumerate(qs if r["n"] else []):
-            first, second, weights[r[group], i] = _ranks(r["n"], q)
+            rank = max(1, math.ceil(q * r["n"]))
+            first, second, weights[r[group], i] = _ranks(r["n"], q) if interpolate else (rank, rank, 0)
             wanted.append((int(r[group]), i, float(r["ends"][2 * i]), float(r["ends"][2 * i + 1]), first, second))
     if not wanted:
         return {}

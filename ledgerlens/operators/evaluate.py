@@ -194,3 +194,32 @@ def evaluate(s: DataFrame) -> DataFrame:
     auc = roc_auc(s).select(F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("value"))
     ap = average_precision(s).select(F.lit("pr_auc").alias("metric"), F.col("pr_auc").alias("value"))
     return counts.unionByName(auc).unionByName(ap)
+
+
+def metrics_by_group(s: DataFrame, group: str) -> DataFrame:
+    """Per group: row, positive and predicted counts, precision, recall and the area under the ROC curve.
+
+    ``s`` has the columns of ``scored`` and ``group``. Scores are summed up per group and distinct value first, so
+    a large group is never sorted in one task.
+    """
+    tp, fp, fn, tn = (F.count_if((F.col("y") == y) & (F.col("yhat") == p)) for y, p in ((1, 1), (0, 1), (1, 0), (0, 0)))
+    metrics = _metric_columns(tp, fp, fn, tn)
+    counts = s.groupBy(group).agg(F.count(F.lit(1)).alias("n_statements"), (tp + fn).alias("n_fraud"), (tp + fp).alias("n_predicted"),
+                                  metrics["precision"].alias("precision"), metrics["recall"].alias("recall"))
+    groups = s.groupBy(group, "p").agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")).persist()
+    ranked = running_totals(groups, quantile_buckets(groups, "p"), [F.col("p").desc()], {"tp": F.col("pos")}, group=[group], descending_buckets=True)
+    won = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2))
+    area = ranked.groupBy(group).agg(F.expr("try_divide(1.0D, CAST(sum(pos) AS DOUBLE) * sum(neg))").alias("share"), won.alias("won"))
+    return counts.join(area.select(group, (F.col("won") * F.col("share")).alias("roc_auc")), group)
+
+
+def calibration(s: DataFrame, ties: list[str], bins: int = 10) -> DataFrame:
+    """Predicted against actual positives in bins of equal count, by exact position in the order of ``p``, then ``ties``."""
+    n = s.count()
+    order = [F.col(c).asc() for c in ("p", *ties)]
+    placed = running_totals(s, quantile_buckets(s, "p"), order, {})
+    place = F.expr(f"CAST((_pos - 1) * {int(bins)} div {max(n, 1)} AS INT) + 1")
+    return placed.groupBy(place.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_statements"), F.min("p").alias("min_probability"), F.max("p").alias("max_probability"),
+        F.avg("p").alias("mean_probability"), F.count_if(F.col("y") == 1).alias("n_fraud"),
+        F.avg((F.col("y") == 1).cast("double")).alias("fraud_rate"))

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from ledgerlens.functions import sqltext as sqlt
-from ledgerlens.functions.numeric import EPS, clip01, seeded_hash32
+from ledgerlens.functions.numeric import EPS, clip01, nan_to_null, seeded_hash32
 from ledgerlens.functions.stats import exact_median
 
 REV = "TotalOperatingRevenue"
@@ -106,4 +107,27 @@ def label(df: DataFrame, revenue_median: float | None | str = "compute") -> tupl
     return out, revenue_median
 
 
-__all__ = ["EPS", "add_rule_score", "add_fraud_label", "add_jittered_probability", "label", "rule_hits"]
+def rule_precision(df: DataFrame, label_col: str = "Fraud") -> DataFrame:
+    """How often each rule, and the rule label as a whole (rule 0), holds on labelled rows, and how often rightly.
+
+    ``df`` is any table with columns the rules know and a 0/1 label; NaN counts as null. Lift compares the precision
+    with the share of positive rows. One aggregation counts everything.
+    """
+    doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, DoubleType)}
+    rows = df.where(F.col(label_col).isNotNull()).select(
+        F.col(label_col).alias("_label"), *[nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in df.columns if c != label_col])
+    median = revenue_median_of(rows)
+    judged = add_fraud_label(add_rule_score(rows, median))
+    conditions = [(0, F.col("Fraud") == 1), *[(r, hit) for r, _, hit in rule_hits(rows, median)]]
+    right = F.col("_label") == 1
+    counts = judged.agg(F.count(F.lit(1)).alias("n"), F.count_if(right).alias("f"), *[
+        c for r, hit in conditions for c in (F.count_if(hit).alias(f"hits{r}"), F.count_if(hit & right).alias(f"right{r}"))])
+    each = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"hits{r}").alias("n_hits"), F.col(f"right{r}").alias("n_fraud_hits")) for r, _ in conditions])
+    ratio = F.try_divide
+    precision = ratio(F.col("n_fraud_hits").cast("double"), F.col("n_hits"))
+    return (counts.select("n", "f", F.inline(each))
+            .select("rule", "n_hits", "n_fraud_hits", precision.alias("precision"), ratio(F.col("n_fraud_hits").cast("double"), F.col("f")).alias("recall"),
+                    ratio(precision, ratio(F.col("f").cast("double"), F.col("n"))).alias("lift")))
+
+
+__all__ = ["EPS", "add_rule_score", "add_fraud_label", "add_jittered_probability", "label", "rule_hits", "rule_precision"]

@@ -102,5 +102,7 @@ def class_weight_frame(df: DataFrame, label: str = "Fraud", mode: str = "auto")
 
 
 def weight_column(weights: dict[int, float], label: str = "Fraud") -> Column:
+    if not weights:
+        return F.lit(1.0)
     m = F.create_map(*[x for c, w in weights.items() for x in (F.lit(c), F.lit(float(w)))])
     return F.coalesce(F.element_at(m, F.col(label).cast("int")), F.lit(1.0))

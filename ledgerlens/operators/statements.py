@@ -10,7 +10,7 @@ a small fraction of the feed, into one wide row per statement.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import sqltext as sqlt
@@ -53,6 +53,45 @@ def statement_cells(items: DataFrame) -> DataFrame:
     )
 
 
+def first_and_last_cells(items: DataFrame) -> DataFrame:
+    """Each cell's amount as first reported and as last restated, from one pass over the feed."""
+    return (
+        usable_rows(items)
+        .select(*KEYS, item_key_expr().alias("item_key"), "amount", "record_no")
+        .groupBy(*KEYS, "item_key")
+        .agg(F.min_by("amount", "record_no").alias("first"), F.max_by("amount", "record_no").alias("last"))
+    )
+
+
+def cells_over_time(items: DataFrame) -> DataFrame:
+    """The amount each cell shows over time: company, period, item_key, amount, since, until.
+
+    At any moment a cell shows the usable record with the smallest number among those loaded
+    by then. So a record counts from its own load until one with a smaller number is loaded,
+    and a record that is loaded no earlier than a smaller one never counts. ``until`` is null for the
+    amount that stays. A cell that is sent again and again keeps a single row.
+    """
+    earlier = Window.partitionBy(*KEYS, "item_key").orderBy("record_no").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        usable_rows(items)
+        .select(*KEYS, item_key_expr().alias("item_key"), "amount", "record_no", F.col("loaded_at").alias("since"))
+        .withColumn("until", F.min("since").over(earlier))
+        .where("until IS NULL OR since < until")
+        .drop("record_no")
+    )
+
+
+def cells_known_at(items: DataFrame, moments: DataFrame, key: str, at: str) -> DataFrame:
+    """The cells of each moment's statement as known then: (key, item_key, amount).
+
+    ``moments`` has a unique ``key``, a company, a period and the time ``at``. Exactly one row per
+    cell comes out however often the statement was sent, because a cell's spans don't overlap.
+    """
+    asked = moments.select(key, *KEYS, F.col(at).alias("_at"))
+    seen = (F.col("since") <= F.col("_at")) & (F.col("until").isNull() | (F.col("_at") < F.col("until")))
+    return asked.join(cells_over_time(items), KEYS).where(seen).select(key, "item_key", "amount")
+
+
 def named_cells(cells: DataFrame) -> DataFrame:
     """Replace each item key by its dictionary name; unmapped keys keep the key."""
     mapping = F.create_map(*[x for k, v in sorted(ITEM_NAMES.items()) for x in (F.lit(k), F.lit(v))])
@@ -73,8 +112,9 @@ def distinct_item_keys(cells: DataFrame) -> list[str]:
     return sorted(keys)
 
 
-def wide_statements(cells: DataFrame, item_keys: list[str] | None = None, named: bool = True) -> DataFrame:
-    """One row per statement, one double column per item key in code-point order.
+def wide_statements(cells: DataFrame, item_keys: list[str] | None = None, named: bool = True,
+                    by: list[str] | None = None) -> DataFrame:
+    """One row per statement (or other key in ``by``), one double column per item key in code-point order.
 
     Columns carry the dictionary name when ``named`` (the raw key otherwise).
     Each statement's cells are gathered into one map (a statement has at most a
@@ -84,9 +124,10 @@ def wide_statements(cells: DataFrame, item_keys: list[str] | None = None, named:
     """
     if item_keys is None:
         item_keys = distinct_item_keys(cells)
-    per_statement = cells.groupBy(*KEYS).agg(
+    by = by or KEYS
+    per_statement = cells.groupBy(*by).agg(
         F.map_from_entries(F.collect_list(F.struct("item_key", "amount"))).alias("_cells"))
-    return per_statement.selectExpr(*KEYS, *[
+    return per_statement.selectExpr(*by, *[
         f"_cells[{sqlt.text(k)}] AS {sqlt.ident(item_name(k) if named else k)}" for k in item_keys
     ])
 

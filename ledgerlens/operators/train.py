@@ -41,6 +41,7 @@ class TrainConfig:
     lr_factor: float = 0.5
     min_lr: float = 1e-6
     seed: int = 42
+    class_weight: str = "auto"    # how much the rare class counts: 'auto', 'fixed' or 'none'
     shards: int = 4               # tasks per epoch, whatever the table's size
     max_fit_rows: int = 200_000   # labelled rows a fit uses; larger tables give a seeded share of each class
 

@@ -82,17 +82,20 @@ def prepared_rows(table: DataFrame, stats: FeatureStats, key: list[str], label:
     )
 
 
-def fit_model(table: DataFrame, features: list[str], key: list[str], label: str = "Fraud",
-              cfg: TrainConfig | None = None) -> tuple[Model, DataFrame]:
-    """Split, fit statistics on the training rows, train, evaluate on the test rows."""
+def fit_model(table: DataFrame, features: list[str], key: list[str], label: str = "Fraud", cfg: TrainConfig | None = None,
+              test_size: float = spl.TEST_SIZE, validation_size: float = spl.VALIDATION_SIZE) -> tuple[Model, DataFrame]:
+    """Split, fit statistics on the training rows, train, evaluate on the test rows.
+
+    ``test_size`` 0 leaves all rows to training and validation, for tests on other tables.
+    """
     cfg = cfg or TrainConfig()
     data = table.where(F.col(label).isNotNull())
-    split = spl.stratified_split(data, label=label, key=key, seed=SEED).persist()
+    split = spl.stratified_split(data, label=label, key=key, seed=SEED, test_size=test_size, validation_size=validation_size).persist()
     train_rows = split.where(F.col("split") == "train")
     stats = fit_feature_stats(train_rows, features)
     counts = {int(r[label]): int(r["n"]) for r in
               train_rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    weights = spl.class_weights(counts, "auto")
+    weights = spl.class_weights(counts, cfg.class_weight)
     rows = prepared_rows(split, stats, key, label, split, weights)
     n_fit = split.where(F.col("split") != "test").count()
     shards = prepare_shards(rows, n_fit, cfg, key)
@@ -104,10 +107,11 @@ def fit_model(table: DataFrame, features: list[str], key: list[str], label: str
           .select(*key, "features").collect())
     model.background_keys = [tuple(r[k] for k in key) for r in bg]
     model.background = np.array([r["features"] for r in bg], dtype=float)
-    test = rows.where(F.col("split") == "test")
-    scored = score_prepared(test, model).select(F.col("label").cast("int").alias("Fraud"), "p")
-    metrics = ev.evaluate(ev.scored(scored, label="Fraud", prob="p")).collect()
-    model.test_metrics = [(r["metric"], r["value"]) for r in metrics]
+    if test_size:
+        test = rows.where(F.col("split") == "test")
+        scored = score_prepared(test, model).select(F.col("label").cast("int").alias("Fraud"), "p")
+        metrics = ev.evaluate(ev.scored(scored, label="Fraud", prob="p")).collect()
+        model.test_metrics = [(r["metric"], r["value"]) for r in metrics]
     shards.unpersist()
     split.unpersist()
     return model, rows
@@ -148,11 +152,12 @@ def statement_model(spark: SparkSession, data_dir: str, cfg: TrainConfig | None
     return model
 
 
-def upload_model(spark: SparkSession, data_dir: str, cfg: TrainConfig | None = None) -> Model:
+def upload_model(spark: SparkSession, data_dir: str, cfg: TrainConfig | None = None, path: str | None = None) -> Model:
+    """The classifier trained on analysts' feature tables, saved under ``path`` or in the work area."""
     uploads = tables.read_feature_table(spark, data_dir)
     features = UPLOAD_ITEMS + DERIVED_COLUMNS
     model, _ = fit_model(uploads, features, ["upload_row"], "Fraud", cfg)
-    save_model(spark, model, work_dir(spark, f"model-{uuid.uuid4().hex[:12]}"))
+    save_model(spark, model, path or work_dir(spark, f"model-{uuid.uuid4().hex[:12]}"))
     return model
 
 

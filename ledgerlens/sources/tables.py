@@ -9,6 +9,8 @@ column choices into the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +80,41 @@ def read_line_items_csv(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("record_no", F.coalesce("record_no", F.monotonically_increasing_id())).select(*STATEMENT_FIELDS))
 
 
+# Text a Latin-1 file of lines can't carry: line breaks and all other characters.
+NOT_DELIVERABLE = r"[\r\n]|[^\x00-\xFF]"
+
+
+def write_delivery(records: DataFrame, columns: list[str], path: str, quarantine: str) -> None:
+    """Write records as Latin-1 CSV files with a header each, in record order by file name and line.
+
+    Records whose text would not survive go to ``quarantine`` as Parquet instead, with all their columns.
+    """
+    text = [f.name for f in records.schema.fields if f.name in columns and isinstance(f.dataType, T.StringType)]
+    spoilt = F.lit(False)
+    for c in text:
+        spoilt = spoilt | F.coalesce(F.col(c).rlike(NOT_DELIVERABLE), F.lit(False))
+    records.where(spoilt).write.parquet(quarantine)
+    (records.where(~spoilt).repartitionByRange("record_no").sortWithinPartitions("record_no").select(*columns)
+     .write.options(**CSV_FORMAT, encoding="ISO-8859-1", timestampFormat=CSV_TIMESTAMP).csv(path))
+
+
+def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Statement fields from folders of Latin-1 CSV files; ``record_no`` is the place of the line.
+
+    Each folder has its own header, read by column name; other columns are left out. Places sort by folder as given, then
+    file name, then line, however Spark splits or orders the files. Empty fields are null.
+    """
+    wanted = [f for f in schemas.LINE_ITEMS.fields if f.name in STATEMENT_FIELDS and f.name != "record_no"]
+    parts = []
+    for number, path in enumerate(paths):
+        found = spark.read.options(**CSV_FORMAT, encoding="ISO-8859-1").csv(path)
+        place = F.struct(F.lit(number).alias("delivery"), F.col("_metadata.file_name").alias("file"),
+                         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+        cells = [F.col(sqlt.ident(f.name)).try_cast(f.dataType) if f.name in found.columns else F.lit(None).cast(f.dataType) for f in wanted]
+        parts.append(found.select(place.alias("record_no"), *[c.alias(f.name) for c, f in zip(cells, wanted)]))
+    return reduce(DataFrame.unionByName, parts).withColumn("amount", nan_to_null("amount")).select(*STATEMENT_FIELDS)
+
+
 def _clean_doubles(df: DataFrame) -> DataFrame:
     """NaN becomes NULL in every double column; infinities are kept."""
     return df.select(*[
