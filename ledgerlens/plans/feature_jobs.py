@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators import profile as prof
 from ledgerlens.operators import split as spl
 from ledgerlens.plans.labelling import build_labelled
+from ledgerlens.session import work_dir
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import METRIC_AMOUNTS, METRIC_INDICES, REQUEST_FEATURES
 
@@ -64,14 +67,25 @@ def ratio_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, fill, mean and deviation of each model feature, as stored for later jobs."""
+    return spark.read.parquet(save_statistics(spark, data_dir))
+
+
+def save_statistics(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Fit the feature statistics of the labelled statements and write them to ``path`` or the work area."""
     labelled = build_labelled(spark, data_dir)
-    return feat.fit_feature_stats(labelled.table, labelled.features()).to_frame(spark)
+    path = path or work_dir(spark, f"feature-statistics-{uuid.uuid4().hex[:12]}")
+    feat.fit_feature_stats(labelled.table, labelled.features()).to_frame(spark).coalesce(1).write.parquet(path)
+    return path
+
 
+def preprocess(spark: SparkSession, data_dir: str, statistics: str | None = None) -> DataFrame:
+    """Dense, imputed, standardised feature vectors with the label.
 
-def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense, imputed, standardised feature vectors with the label (statistics on all rows)."""
+    ``statistics`` is the folder an earlier job saved them in; without it they are fitted on all rows and saved first.
+    """
     labelled = build_labelled(spark, data_dir)
-    stats = feat.fit_feature_stats(labelled.table, labelled.features())
+    stats = feat.FeatureStats.from_rows(spark.read.parquet(statistics or save_statistics(spark, data_dir)).collect())
     return labelled.table.select(*KEYS, stats.scaled(labelled.table).alias("features"), "Fraud")
 
 

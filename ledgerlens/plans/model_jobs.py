@@ -11,7 +11,6 @@ reloaded in another session.
 
 from __future__ import annotations
 
-import logging
 import os
 import uuid
 from collections.abc import Iterator
@@ -36,8 +35,6 @@ from ledgerlens.session import ensure_checkpoint_dir, work_dir
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import DERIVED_COLUMNS, UPLOAD_ITEMS
 
-log = logging.getLogger(__name__)
-
 BACKGROUND_SIZE = 100
 SEED = 42
 
@@ -288,15 +285,14 @@ def read_predictions_csv(spark: SparkSession, path: str, schema: T.StructType) -
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every request, write the predictions file and log the summary."""
+    """Score every request, write the predictions file and print the summary."""
     model = statement_model(spark, data_dir)
     preds = batch_predict_frame(tables.read_scoring_requests(spark, data_dir), model)
     out = work_dir(spark, f"predictions-{uuid.uuid4().hex[:12]}")
     write_predictions_csv(preds, out)
     back = read_predictions_csv(spark, out, preds.schema)
     s = sc.prediction_summary(back, "Fraud_Probability").first()
-    log.info("predictions written to %s: %d rows, %d predicted fraud, mean probability %s",
-             out, s["n_rows"], s["n_predicted_fraud"], s["mean_probability"])
+    print(f"predictions: {s['n_rows']} rows, {s['n_predicted_fraud']} predicted fraud, mean probability {s['mean_probability']}")
     return preds.select("request_id", "company", "period", "Fraud_Probability", "Prediction", "Risk_Level")
 
 

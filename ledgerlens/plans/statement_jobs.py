@@ -7,7 +7,6 @@ work area first and return what they wrote, read back.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,6 @@ from ledgerlens.sources.schemas import DERIVED_COLUMNS
 from ledgerlens.streaming import store as store_mod
 
 KEYS = ["company", "period"]
-log = logging.getLogger(__name__)
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
@@ -239,8 +237,10 @@ def approx_beneish_m(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    lab_ = _labelled(spark, data_dir)
-    return lab_.table.select(*KEYS, *DERIVED_COLUMNS)
+    """All 29 derived columns; the written table keeps the items beside them."""
+    labelled = _labelled(spark, data_dir)
+    wide = _write_wide(spark, labelled.table.select(*KEYS, *labelled.item_columns, *DERIVED_COLUMNS), "financial-ratios")
+    return wide.select(*KEYS, *DERIVED_COLUMNS)
 
 
 def statement_period_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,14 +269,13 @@ def write_labelled(labelled: Labelled, out_dir: str) -> None:
 
 
 def label_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled statements; the full table is written and its run summary logged."""
+    """Labelled statements; the full table is written and its run summary printed."""
     labelled = _labelled(spark, data_dir)
     out = _run_dir(spark, "labelled")
     write_labelled(labelled, out)
     summary = prof.dataset_overview(spark.read.parquet(out), len(labelled.features())).first()
-    log.info("labelled statements written to %s: %d rows, %d feature columns, %d companies, "
-             "%d flagged (rate %.4f)", out, summary["n_rows"], summary["n_columns"], summary["n_companies"],
-             summary["n_fraud"] or 0, summary["fraud_rate"] or 0.0)
+    print(f"labelled statements: {summary['n_rows']} rows, {summary['n_columns']} feature columns, {summary['n_companies']} companies, "
+          f"{summary['n_fraud'] or 0} flagged (rate {summary['fraud_rate'] or 0.0:.4f})")
     return labelled.table.select(*KEYS, "AltmanZScore", "BeneishMScore", "score", "FraudProbability", "Fraud")
 
 

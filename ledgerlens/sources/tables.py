@@ -12,7 +12,7 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,11 +45,12 @@ def read_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 # CSV files carry every value unchanged: outer blanks, quotes, and microseconds.
 CSV_FORMAT = {"header": "true", "escape": '"', "nullValue": "", "ignoreLeadingWhiteSpace": "false",
               "ignoreTrailingWhiteSpace": "false"}
+EMPTY_TEXT = "\u0001"  # what the reader turns a quoted empty field into, to tell it from null
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 files with a header line each; NULL is an empty field."""
+    """UTF-8 files with a header line each; NULL is an empty field, empty text a quoted one."""
     df.write.mode("overwrite").options(**CSV_FORMAT, encoding="UTF-8", timestampFormat=CSV_TIMESTAMP).csv(path)
 
 
@@ -58,15 +59,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     Columns that ``schema`` doesn't name are left out; named ones the file lacks are NULL, as
     are values that don't fit their type. Without a schema all columns are read as doubles where
-    every value is a number, else as text.
+    every value is a number, else as text. Quoted text may hold line breaks.
     """
-    reader = spark.read.options(**CSV_FORMAT, encoding=encoding)
+    reader = spark.read.options(**CSV_FORMAT, encoding=encoding, multiLine="true")
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    found = reader.csv(path)
+    found = reader.option("emptyValue", EMPTY_TEXT).csv(path)
     there = set(found.columns)
-    cells = [found[sqlt.ident(f.name)].try_cast(f.dataType) if f.name in there else F.lit(None).cast(f.dataType)
-             for f in schema.fields]
+
+    def cell(f: T.StructField) -> Column:
+        if f.name not in there:
+            return F.lit(None).cast(f.dataType)
+        value = found[sqlt.ident(f.name)]
+        return F.when(value == EMPTY_TEXT, F.lit("")).otherwise(value) if isinstance(f.dataType, T.StringType) else value.try_cast(f.dataType)
+
+    cells = [cell(f) for f in schema.fields]
     return found.select(*[c.alias(f.name) for c, f in zip(cells, schema.fields)])
 
 

@@ -29,10 +29,11 @@ def test_any_feature_table_is_read(spark, tmp_path):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     at = dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
-    df = spark.createDataFrame([(1, " Acme ", at, 0.1 + 0.2, 'a "b", c'), (2, None, None, float("inf"), "x")],
+    df = spark.createDataFrame([(1, " Acme ", at, 0.1 + 0.2, 'a "b", c'), (2, None, None, float("inf"), "x"),
+                                (3, "", at, 1.0, None), (4, "two\nlines", at, 2.0, "two\r\nmore"), (5, "\r", at, 3.0, " \n")],
                                "id long, ` company` string, at timestamp, v double, note string")
     tables.write_csv(df, str(tmp_path / "out"))
-    assert sorted(tables.read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
+    assert sorted(tables.read_csv(spark, str(tmp_path / "out"), df.schema).collect(), key=lambda r: r.id) == df.collect()
 
 
 def test_quick_ratio_needs_inventory(spark):
