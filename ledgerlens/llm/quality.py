@@ -23,6 +23,7 @@ from ledgerlens.llm.workspace import arrow_function, small_side
 SLOTS = 1 << 16
 MAX_FIT_ROWS = 8_000  # labelled documents the fit uses; it runs in memory
 STEPS = 200
+PART = 1 << 18  # feature entries a step of the fit works on at a time
 FEATURES = pa.struct([("slots", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
 
 # A word's shape: its runs of lower-case letters, capitals and digits as one a, A or 0.
@@ -64,6 +65,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _summed(index: np.ndarray, size: int, weight) -> np.ndarray:
+    """Sums of ``weight(part)`` by index, over one part of the entries after the other, to keep temporary arrays small."""
+    total = np.zeros(size)
+    for at in range(0, len(index), PART):
+        part = slice(at, at + PART)
+        total += np.bincount(index[part], weight(part), minlength=size)
+    return total
+
+
 def _solve(row: np.ndarray, slot: np.ndarray, value: np.ndarray, grade: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
     """Maximum likelihood by Adam over all rows; thresholds stay ordered as a start plus positive steps."""
     share = np.bincount(grade, minlength=levels) / len(grade)
@@ -73,14 +83,15 @@ def _solve(row: np.ndarray, slot: np.ndarray, value: np.ndarray, grade: np.ndarr
     mean, square = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, STEPS + 1):
         cuts = x[SLOTS] + np.concatenate([[0.0], np.cumsum(np.exp(x[SLOTS + 1:]))])
-        place = np.bincount(row, value * x[slot], minlength=len(grade))
+        place = _summed(row, len(grade), lambda part: value[part] * x[slot[part]])
         upper = np.where(grade < levels - 1, _sigmoid(np.append(cuts, 0)[grade] - place), 1.0)
         lower = np.where(grade > 0, _sigmoid(np.append(cuts, 0)[grade - 1] - place), 0.0)
         p = np.maximum(upper - lower, 1e-9)
         up, down = upper * (1 - upper) / p, lower * (1 - lower) / p  # slopes of the log-likelihood in either threshold
         by_cut = np.bincount(grade, up, minlength=levels)[:-1] - np.bincount(grade, down, minlength=levels)[1:]
         later = np.cumsum(by_cut[::-1])[::-1]
-        by_weight = np.bincount(slot, (down - up)[row] * value, minlength=SLOTS)
+        pull = down - up
+        by_weight = _summed(slot, SLOTS, lambda part: pull[row[part]] * value[part])
         gradient = -np.concatenate([by_weight, later[:1], later[1:] * np.exp(x[SLOTS + 1:])]) / len(grade)
         gradient[:SLOTS] += 1e-5 * x[:SLOTS]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
@@ -104,8 +115,8 @@ def fit(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: s
     if len(grades) < 2:
         return QualityModel([float(g) for g in grades] or [0.0], np.zeros(SLOTS), np.zeros(0))
     lists = rows["slots"].combine_chunks()
-    row = np.repeat(np.arange(len(grade)), np.diff(lists.offsets.to_numpy()))
-    weights, cuts = _solve(row, lists.values.to_numpy(), rows["values"].combine_chunks().values.to_numpy().astype(float), grade, len(grades))
+    row = np.repeat(np.arange(len(grade), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    weights, cuts = _solve(row, lists.values.to_numpy(), rows["values"].combine_chunks().values.to_numpy(), grade, len(grades))
     return QualityModel([float(g) for g in grades], weights, cuts)
 
 
