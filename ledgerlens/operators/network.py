@@ -118,12 +118,16 @@ def forward_backward(params: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray
         dzl = da * (z > 0)
         grads[f"W{i}"] = h_in.T @ dzl
         grads[f"b{i}"] = dzl.sum(axis=0)
-        dh = dzl @ params[f"W{i}"].T
+        if i:
+            dh = dzl @ params[f"W{i}"].T
     return loss, p, grads, stats
 
 
 class Adam:
-    """Adam with bias correction, state kept as plain arrays so it can be merged."""
+    """Adam with bias correction, state kept as plain arrays so it can be merged.
+
+    A step changes parameters and state in place: with over 100,000 weights, new arrays would cost more than the sums.
+    """
 
     def __init__(self, params: dict[str, np.ndarray], state: dict[str, np.ndarray] | None = None):
         if state is None:
@@ -131,6 +135,7 @@ class Adam:
             state.update({f"v_{k}": np.zeros_like(v) for k, v in params.items() if trainable(k)})
             state["t"] = np.zeros(1)
         self.state = state
+        self._room: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
     def step(self, params: dict[str, np.ndarray], grads: dict[str, np.ndarray], lr: float) -> None:
         s = self.state
@@ -138,9 +143,16 @@ class Adam:
         t = s["t"][0]
         alpha = lr * np.sqrt(1 - ADAM_BETA2 ** t) / (1 - ADAM_BETA1 ** t)
         for k, g in grads.items():
-            m = s[f"m_{k}"] = ADAM_BETA1 * s[f"m_{k}"] + (1 - ADAM_BETA1) * g
-            v = s[f"v_{k}"] = ADAM_BETA2 * s[f"v_{k}"] + (1 - ADAM_BETA2) * g * g
-            params[k] = params[k] - alpha * m / (np.sqrt(v) + ADAM_EPS)
+            m, v = s[f"m_{k}"], s[f"v_{k}"]
+            a, b = self._room.setdefault(k, (np.empty_like(g), np.empty_like(g)))
+            m *= ADAM_BETA1
+            m += np.multiply(g, 1 - ADAM_BETA1, out=a)
+            np.multiply(g, 1 - ADAM_BETA2, out=a)
+            v *= ADAM_BETA2
+            v += np.multiply(a, g, out=a)
+            np.sqrt(v, out=a)
+            a += ADAM_EPS
+            params[k] -= np.divide(np.multiply(m, alpha, out=b), a, out=b)
 
 
 def update_running_stats(params: dict[str, np.ndarray], stats) -> None:

@@ -108,7 +108,29 @@ def _row(kind: str, shard: int, n: int, state: bytes | None, loss: float, m: dic
             "hist_neg": np.asarray(m["hist_neg"]).tolist()}
 
 
-def _epoch_task(state_bc, lr: float, epoch: int, cfg: TrainConfig, train: bool = True):
+BLOCK_ROWS = 8_192
+BLOCK_SCHEMA = "shard int, split string, x binary, y binary, w binary"
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of a partition as blocks of numbers, in their seeded order, so that no epoch converts them again."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    for (shard, split), part in pd.concat(frames, ignore_index=True).groupby(["shard", "split"], sort=True):
+        part = part.sort_values("h", kind="stable")
+        for at in range(0, len(part), BLOCK_ROWS):
+            block = part.iloc[at:at + BLOCK_ROWS]
+            yield pd.DataFrame([{"shard": int(shard), "split": split, "x": _stack(block["features"]).tobytes(),
+                                 "y": block["label"].to_numpy(dtype=float).tobytes(), "w": block["weight"].to_numpy(dtype=float).tobytes()}])
+
+
+def _unblocked(part: pd.DataFrame, d: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    x, y, w = (np.frombuffer(b"".join(part[c]), float) for c in ("x", "y", "w"))
+    return x.reshape(-1, d), y, w
+
+
+def _epoch_task(state_bc, d: int, lr: float, epoch: int, cfg: TrainConfig, train: bool = True):
     """One job per epoch: first score the incoming (merged) weights on this
     partition's validation rows, then train one epoch on its training rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,17 +141,13 @@ def _epoch_task(state_bc, lr: float, epoch: int, cfg: TrainConfig, train: bool =
         base = nn.unpack(state_bc.value)
         val = pdf[pdf["split"] == "validation"]
         if len(val):
-            x = _stack(val["features"])
-            y = val["label"].to_numpy(dtype=float)
+            x, y, _ = _unblocked(val, d)
             p = nn.predict(_weights(base), x)
             yield pd.DataFrame([_row("validation", -1, len(y), None, nn.bce(p, y).sum(), _metrics_accumulate(p, y))])
         if not train:
             return
         for shard, part in pdf[pdf["split"] == "train"].groupby("shard", sort=True):
-            part = part.sort_values("h", kind="stable")
-            x = _stack(part["features"])
-            y = part["label"].to_numpy(dtype=float)
-            w = part["weight"].to_numpy(dtype=float)
+            x, y, w = _unblocked(part, d)
             state, loss_sum, acc = _train_one_epoch(base, x, y, w, lr, epoch, int(shard), cfg)
             yield pd.DataFrame([_row("train", int(shard), len(y), nn.pack(state), loss_sum, acc)])
     return run
@@ -232,7 +250,7 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
     opt = nn.Adam(params)
     state = dict(params)
     state.update(opt.state)
-    work = rows.select("shard", "h", "split", "features", "label", "weight")
+    work = rows.select("shard", "h", "split", "features", "label", "weight").mapInPandas(_blocks, BLOCK_SCHEMA).persist()
     sched = Schedule(cfg)
     history: list[dict] = []
     pending: dict | None = None   # epoch entry waiting for its validation figures
@@ -242,7 +260,7 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
         last = sched.stop or epoch >= cfg.epochs
         job_lr = sched.lr
         bc = sc.broadcast(nn.pack(state))
-        results = work.mapInPandas(_epoch_task(bc, job_lr, epoch + 1, cfg, train=not last), EPOCH_SCHEMA).toArrow().to_pylist()
+        results = work.mapInPandas(_epoch_task(bc, d, job_lr, epoch + 1, cfg, train=not last), EPOCH_SCHEMA).toArrow().to_pylist()
         bc.destroy()
         val = [r for r in results if r["kind"] == "validation"]
         trained = [r for r in results if r["kind"] == "train"]
@@ -265,5 +283,6 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
         pending = {"epoch": epoch}
         pending.update(_summary(trained, "", True))
         pending["learning_rate"] = job_lr
+    work.unpersist()
     final = sched.best_params if sched.best_params is not None else _weights(state)
     return TrainResult(final, history, 0)
