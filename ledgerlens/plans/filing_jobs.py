@@ -16,10 +16,10 @@ from ledgerlens.plans.explain_jobs import attributions, ranked_contributions
 from ledgerlens.plans.labelling import Labelled, build_labelled, label_statements_frame, statements_from_items
 from ledgerlens.plans.model_jobs import load_model, probability_column, statement_model, upload_model
 from ledgerlens.session import ensure_checkpoint_dir, work_dir
-from ledgerlens.sources import schemas, tables
+from ledgerlens.sources import tables
+from ledgerlens.sources.schemas import REQUEST_FEATURES
 
 KEYS = ["company", "period"]
-REQUEST_FEATURES = [f.name for f in schemas.SCORING_REQUESTS.fields if f.dataType.simpleString() == "double"]
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
