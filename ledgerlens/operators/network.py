@@ -65,6 +65,34 @@ def predict(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return sigmoid(h @ params[f"W{k}"] + params[f"b{k}"])[:, 0]
 
 
+def single_precision(params: dict[str, np.ndarray]):
+    """``predict`` in single precision, for estimates that need very many predictions.
+
+    Batch normalisation is folded into the weights of the next layer, and the rows
+    go through in blocks that stay in the processor's cache.
+    """
+    layers, scale, shift = [], np.ones(len(params["W0"])), np.zeros(len(params["W0"]))
+    for i in range(len(HIDDEN) + 1):
+        w, b = params[f"W{i}"], params[f"b{i}"]
+        layers.append(((scale[:, None] * w).astype(np.float32), (shift @ w + b).astype(np.float32)))
+        if i < len(HIDDEN):
+            scale = params[f"gamma{i}"] / np.sqrt(params[f"rvar{i}"] + BN_EPS)
+            shift = params[f"beta{i}"] - params[f"rmean{i}"] * scale
+
+    def run(x: np.ndarray) -> np.ndarray:
+        out = np.empty(len(x))
+        for at in range(0, len(x), 1024):
+            h = x[at:at + 1024].astype(np.float32, copy=False)
+            for w, b in layers[:-1]:
+                h = h @ w
+                h += b
+                np.maximum(h, 0, out=h)
+            w, b = layers[-1]
+            out[at:at + 1024] = sigmoid((h @ w + b)[:, 0].astype(float))
+        return out
+    return run
+
+
 def bce(p: np.ndarray, y: np.ndarray) -> np.ndarray:
     p = np.clip(p, PROB_EPS, 1 - PROB_EPS)
     return -(y * np.log(p) + (1 - y) * np.log(1 - p))
@@ -231,15 +259,17 @@ def deep_shap(params: dict[str, np.ndarray], x: np.ndarray, background: np.ndarr
     return out
 
 
-def kernel_shap(f, x: np.ndarray, background: np.ndarray, n_coalitions: int, seed: int) -> np.ndarray:
+def kernel_shap(f, x: np.ndarray, background: np.ndarray, n_coalitions: int, seed: int, quick=None) -> np.ndarray:
     """Kernel SHAP for one row: weighted least squares over sampled coalitions.
 
     Absent features take background values (the model output is averaged over
     the background). The Shapley kernel weights the coalitions and the fit is
     constrained so the attributions add up to f(x) minus the mean background
-    output. With few features every coalition is enumerated.
+    output. With few features every coalition is enumerated. ``quick`` may give a faster
+    form of ``f`` for the coalitions, whose sampling error is far above rounding.
     """
     d = x.shape[0]
+    quick = quick or f
     base = f(background).mean()
     fx = f(x[None, :])[0]
     if d == 1:
@@ -267,8 +297,8 @@ def kernel_shap(f, x: np.ndarray, background: np.ndarray, n_coalitions: int, see
     step = max(1, 8192 // max(m, 1))
     for start in range(0, len(masks), step):
         chunk = masks[start:start + step]
-        mixed = background[None, :, :] * (1 - chunk)[:, None, :] + x[None, None, :] * chunk[:, None, :]
-        vals[start:start + len(chunk)] = f(mixed.reshape(-1, d)).reshape(len(chunk), m).mean(axis=1)
+        mixed = np.where(chunk[:, None, :] > 0, x[None, None, :], background[None, :, :])
+        vals[start:start + len(chunk)] = quick(mixed.reshape(-1, d)).reshape(len(chunk), m).mean(axis=1)
     # Eliminate the last feature with the additivity constraint and solve.
     y = vals - base
     total = fx - base
@@ -279,5 +309,4 @@ def kernel_shap(f, x: np.ndarray, background: np.ndarray, n_coalitions: int, see
     phi = np.empty(d)
     phi[:-1] = coef
     phi[-1] = total - coef.sum()
-    del m
     return phi

@@ -15,6 +15,7 @@ not depend on how the input was partitioned.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -82,20 +83,34 @@ def _train_one_epoch(base: dict, x: np.ndarray, y: np.ndarray, w: np.ndarray, lr
     rng = np.random.default_rng([cfg.seed, epoch, int(shard)])
     order = rng.permutation(len(y))
     loss_sum = 0.0
-    acc = {"correct": 0, "tp": 0, "fp": 0, "fn": 0,
-           "hist_pos": np.zeros(AUC_BINS, np.int64), "hist_neg": np.zeros(AUC_BINS, np.int64)}
+    seen = np.empty(len(y))
     for start in range(0, len(order), cfg.batch_size):
         idx = order[start:start + cfg.batch_size]
         loss, p, grads, stats = nn.forward_backward(params, x[idx], y[idx], w[idx], rng)
         opt.step(params, grads, lr)
         nn.update_running_stats(params, stats)
         loss_sum += loss * len(idx)
-        m = _metrics_accumulate(p, y[idx])
-        for k in acc:
-            acc[k] = acc[k] + m[k]
+        seen[idx] = p
     state = dict(params)
     state.update(opt.state)
-    return state, loss_sum, acc
+    return state, loss_sum, _metrics_accumulate(seen, y)
+
+
+Layout = list[tuple[str, tuple[int, ...]]]
+
+
+def _to_vector(state: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([v.ravel() for v in state.values()])
+
+
+def _from_vector(vector: np.ndarray, layout: Layout) -> dict[str, np.ndarray]:
+    """The named arrays as views of one vector, which travels and merges faster than dozens of arrays."""
+    state, at = {}, 0
+    for name, shape in layout:
+        size = math.prod(shape)
+        state[name] = vector[at:at + size].reshape(shape)
+        at += size
+    return state
 
 
 def _weights(state: dict) -> dict:
@@ -130,7 +145,7 @@ def _unblocked(part: pd.DataFrame, d: int) -> tuple[np.ndarray, np.ndarray, np.n
     return x.reshape(-1, d), y, w
 
 
-def _epoch_task(state_bc, d: int, lr: float, epoch: int, cfg: TrainConfig, train: bool = True):
+def _epoch_task(state_bc, layout: Layout, d: int, lr: float, epoch: int, cfg: TrainConfig, train: bool = True):
     """One job per epoch: first score the incoming (merged) weights on this
     partition's validation rows, then train one epoch on its training rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,7 +153,7 @@ def _epoch_task(state_bc, d: int, lr: float, epoch: int, cfg: TrainConfig, train
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        base = nn.unpack(state_bc.value)
+        base = _from_vector(np.frombuffer(state_bc.value), layout)
         val = pdf[pdf["split"] == "validation"]
         if len(val):
             x, y, _ = _unblocked(val, d)
@@ -149,7 +164,7 @@ def _epoch_task(state_bc, d: int, lr: float, epoch: int, cfg: TrainConfig, train
         for shard, part in pdf[pdf["split"] == "train"].groupby("shard", sort=True):
             x, y, w = _unblocked(part, d)
             state, loss_sum, acc = _train_one_epoch(base, x, y, w, lr, epoch, int(shard), cfg)
-            yield pd.DataFrame([_row("train", int(shard), len(y), nn.pack(state), loss_sum, acc)])
+            yield pd.DataFrame([_row("train", int(shard), len(y), _to_vector(state).tobytes(), loss_sum, acc)])
     return run
 
 
@@ -210,17 +225,11 @@ def _summary(rows: list, prefix: str, weighted_loss: bool) -> dict:
     }
 
 
-def _merge(rows: list) -> dict[str, np.ndarray]:
+def _merge(rows: list) -> np.ndarray:
     """Average shard states weighted by their row counts, in shard order."""
     rows = sorted(rows, key=lambda r: r["shard"])
     total = sum(r["n"] for r in rows)
-    merged: dict[str, np.ndarray] = {}
-    for r in rows:
-        st = nn.unpack(r["state"])
-        share = r["n"] / total
-        for k, v in st.items():
-            merged[k] = merged.get(k, 0.0) + v * share
-    return merged
+    return sum(np.frombuffer(r["state"]) * (r["n"] / total) for r in rows)
 
 
 def prepare_shards(rows: DataFrame, n_rows: int, cfg: TrainConfig, key: list[str]) -> DataFrame:
@@ -250,6 +259,8 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
     opt = nn.Adam(params)
     state = dict(params)
     state.update(opt.state)
+    layout = [(k, v.shape) for k, v in state.items()]
+    merged = _to_vector(state)
     work = rows.select("shard", "h", "split", "features", "label", "weight").mapInPandas(_blocks, BLOCK_SCHEMA).persist()
     sched = Schedule(cfg)
     history: list[dict] = []
@@ -259,8 +270,8 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
     while True:
         last = sched.stop or epoch >= cfg.epochs
         job_lr = sched.lr
-        bc = sc.broadcast(nn.pack(state))
-        results = work.mapInPandas(_epoch_task(bc, d, job_lr, epoch + 1, cfg, train=not last), EPOCH_SCHEMA).toArrow().to_pylist()
+        bc = sc.broadcast(merged.tobytes())
+        results = work.mapInPandas(_epoch_task(bc, layout, d, job_lr, epoch + 1, cfg, train=not last), EPOCH_SCHEMA).toArrow().to_pylist()
         bc.destroy()
         val = [r for r in results if r["kind"] == "validation"]
         trained = [r for r in results if r["kind"] == "train"]
@@ -278,7 +289,8 @@ def train(rows: DataFrame, d: int, cfg: TrainConfig) -> TrainResult:
             # An epoch trained beyond the stopping point is dropped.
             break
         epoch += 1
-        state = _merge(trained)
+        merged = _merge(trained)
+        state = _from_vector(merged, layout)
         pending_params = _weights(state)
         pending = {"epoch": epoch}
         pending.update(_summary(trained, "", True))

@@ -109,3 +109,16 @@ def test_network_gradient_and_attribution_additivity():
     assert np.abs(phi.sum(axis=1) - gap).max() < 1e-9
     k = nn.kernel_shap(lambda z: nn.predict(p, z), x[0], bg, 200, 7)
     assert k.sum() == pytest.approx(gap[0], abs=1e-9)
+
+
+def test_single_precision_predictions_and_estimates_agree_with_double():
+    rng = np.random.default_rng(4)
+    p = {k: v + rng.random(v.shape) * 0.2 if k.startswith(("gamma", "beta", "rmean", "rvar")) else v
+         for k, v in nn.init_params(9).items()}
+    quick = nn.single_precision(p)
+    x = rng.normal(size=(2500, 9))
+    assert np.allclose(quick(x), nn.predict(p, x), atol=1e-5)
+    exact = nn.kernel_shap(lambda z: nn.predict(p, z), x[0], x[1:50], 64, 3)
+    fast = nn.kernel_shap(lambda z: nn.predict(p, z), x[0], x[1:50], 64, 3, quick=quick)
+    assert np.allclose(exact, fast, atol=1e-5)
+    assert abs(fast.sum() - (nn.predict(p, x[:1])[0] - nn.predict(p, x[1:50]).mean())) < 1e-12
