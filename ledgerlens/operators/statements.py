@@ -132,6 +132,24 @@ def wide_statements(cells: DataFrame, item_keys: list[str] | None = None, named:
     ])
 
 
+def statements_with(items: DataFrame, names: list[str]) -> DataFrame:
+    """One row per statement with only the named items, from one aggregation of the feed.
+
+    The values are those of ``wide_statements``: the first amount in feed order. Every
+    statement has a row, also one without any of these items. An item that occurs in no
+    statement gets no column. Only a handful of amounts per statement is shuffled, however
+    often a company sent it.
+    """
+    usable = usable_rows(items).select(*KEYS, item_key_expr().alias("item_key"), "amount", "record_no")
+    wanted = {key: name for key, name in ITEM_NAMES.items() if name in names}
+    found = {r[0] for r in usable.where(F.col("item_key").isin(list(wanted))).select("item_key").distinct().collect()}
+    firsts = [F.min_by("amount", F.when(F.col("item_key") == key, F.col("record_no"))).alias(name)
+              for key, name in wanted.items() if key in found]
+    if not firsts:
+        return usable.select(*KEYS).distinct()
+    return usable.groupBy(*KEYS).agg(*firsts)
+
+
 def build_statements(items: DataFrame) -> tuple[DataFrame, list[str]]:
     """Wide named statements from line items, and the ordered raw item keys."""
     cells = statement_cells(items)

@@ -19,8 +19,8 @@ from ledgerlens.operators import profile as prof
 from ledgerlens.operators import ratios as rat
 from ledgerlens.operators import statements as st
 from ledgerlens.operators.trends import period_trends
-from ledgerlens.plans.labelling import Labelled, build_labelled, statements_from_items
-from ledgerlens.session import ensure_checkpoint_dir, work_dir
+from ledgerlens.plans.labelling import Labelled, build_labelled
+from ledgerlens.session import checkpointed, ensure_checkpoint_dir, work_dir
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import DERIVED_COLUMNS
 from ledgerlens.streaming import store as store_mod
@@ -164,15 +164,16 @@ def _labelled(spark: SparkSession, data_dir: str) -> Labelled:
 
 
 def ratio_group(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    """One group of ratios per statement, computed from the statements alone."""
-    ensure_checkpoint_dir(spark)
-    statements, _ = _statements(spark, data_dir)
-    plain, _ = rat.add_ratios(statements)
+    """One group of ratios per statement, computed from just the items they need."""
+    plain, _ = _with_ratios(spark, data_dir, [group])
     return plain.select(*KEYS, *_GROUP_COLUMNS[group])
 
 
-def _statements(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    return statements_from_items(tables.read_line_items(spark, data_dir))
+def _with_ratios(spark: SparkSession, data_dir: str, groups: list[str]) -> tuple[DataFrame, set[str]]:
+    """Statements with the ratios of these groups, and the names of those that could be computed."""
+    ensure_checkpoint_dir(spark)
+    inputs = {i for g in groups for needed, _ in rat.GROUPS[g].values() for i in needed}
+    return rat.add_ratios(st.statements_with(tables.read_line_items(spark, data_dir), sorted(inputs)))
 
 
 def profitability_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,16 +209,13 @@ def beneish_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def altman_z(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    statements, _ = _statements(spark, data_dir)
-    plain, computed = rat.add_ratios(statements)
+    plain, computed = _with_ratios(spark, data_dir, ["altman_components"])
     return plain.select(*KEYS, rat.altman_z_expr(computed).alias("AltmanZScore"))
 
 
 def beneish_m(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    statements, _ = _statements(spark, data_dir)
-    plain, computed = rat.add_ratios(statements)
+    plain, computed = _with_ratios(spark, data_dir, list(rat.GROUPS))
+    plain = checkpointed(plain)   # read for the median, then for the scores
     med = rat.dsr_median_of(plain) if "DaysSalesReceivables" in computed else None
     return plain.select(*KEYS, rat.beneish_m_expr(computed, med).alias("BeneishMScore"),
                         F.lit(med).cast("double").alias("dsr_median"))
@@ -225,9 +223,8 @@ def beneish_m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_beneish_m(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """M-score with a sketch median of receivable days (rank error below 0.001 n + 1)."""
-    ensure_checkpoint_dir(spark)
-    statements, _ = _statements(spark, data_dir)
-    plain, computed = rat.add_ratios(statements)
+    plain, computed = _with_ratios(spark, data_dir, list(rat.GROUPS))
+    plain = checkpointed(plain)   # read for the median, then for the scores
     med = None
     if "DaysSalesReceivables" in computed:
         med = plain.agg(F.percentile_approx(F.nanvl("DaysSalesReceivables", F.lit(None).cast("double")),

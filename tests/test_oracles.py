@@ -31,6 +31,15 @@ CASES = [
         ["GrossProfitMargin", "OperatingProfitMargin", "NetProfitMargin", "ROA", "ROE"]), ["company", "period"]),
     ("liquidity_ratios", sj.liquidity_ratios, S.ratio_group_sql(["CurrentRatio", "QuickRatio", "CashRatio"]),
      ["company", "period"]),
+    ("leverage_ratios", sj.leverage_ratios, S.ratio_group_sql(["DebtToEquity", "DebtRatio", "EquityRatio"]), ["company", "period"]),
+    ("efficiency_ratios", sj.efficiency_ratios, S.ratio_group_sql(
+        ["AssetTurnover", "ReceivablesTurnover", "InventoryTurnover"]), ["company", "period"]),
+    ("cash_flow_ratios", sj.cash_flow_ratios, S.ratio_group_sql(
+        ["OperatingCashFlowToDebt", "CashFlowToNetProfit", "FreeCashFlow"]), ["company", "period"]),
+    ("accruals_ratio", sj.accruals_ratio, S.ratio_group_sql(["AccrualsRatio"]), ["company", "period"]),
+    ("altman_components", sj.altman_components, S.ratio_group_sql(
+        ["WorkingCapital", "WorkingCapitalToAssets", "RetainedEarningsToAssets", "EBITToAssets",
+         "EquityToLiabilities", "SalesToAssets"]), ["company", "period"]),
     ("altman_z", sj.altman_z, S.ratio_group_sql(["AltmanZScore"]), ["company", "period"]),
     ("beneish_components", sj.beneish_components, S.ratio_group_sql(
         ["DaysSalesReceivables", "AssetQualityIndex", "LeverageIndex"]), ["company", "period"]),
