@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import bands_needed, link_buckets
+from ledgerlens.llm.components import bands_needed, link_buckets, shared_buckets
 from ledgerlens.llm.workspace import Workspace, arrow_function, small_side, sorted_distinct
 
 ROWS = 6  # components per band, fewer for low similarities
@@ -176,8 +176,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = ws.save(usable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
                      .where("n > 1").drop("n"))
     known = sketched.join(copies, "fingerprint", "left").withColumn("first", F.coalesce("first", "doc_id"))
-    members = (known.where("doc_id = first AND fingerprint IS NOT NULL")
-               .select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size")))
+    items = (known.where("doc_id = first AND fingerprint IS NOT NULL")
+             .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         named = small_side(ws.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), 16)
@@ -190,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         wanted = texts.join(small_side(ws.save(ids), 8), F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
         return wanted.select("id", F.explode(shingles(width)("text")).alias("feature"))
 
-    groups = link_buckets(ws, members, percent, confirm, features)
+    groups = link_buckets(ws, shared_buckets(ws, items), percent, confirm, features)
     merged = groups.select(F.col("id").alias("first"), "component")
     found = kept.save(known.join(merged, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
     ws.close()

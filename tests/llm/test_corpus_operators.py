@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import archive_audit, chat, decontamination, line_dedup, quality, toxicity
-from ledgerlens.llm.components import components
+from ledgerlens.llm.components import components, shared_buckets
 from ledgerlens.llm.decontamination import find_contamination
 from ledgerlens.llm.line_dedup import remove_repeated_lines
 from ledgerlens.llm.mixing import fair_queue, mix
@@ -54,6 +54,21 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 61)}, 100: 99}
 
 
+def test_only_shared_buckets_become_rows(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlens.llm.components.SHARE", 50)
+    rng = random.Random(8)
+    rows = [(i << 33, i % 9, [rng.choice([-7, 2**40 + 1, rng.getrandbits(62), -rng.getrandbits(62)]) + 3 * b for b in range(4)]) for i in range(150)]
+    buckets = {}
+    for i, size, keys in rows:
+        for k in keys:
+            buckets.setdefault(k, []).append((i, size))
+    want = [(k, i, size, len(b), *min(b)) for k, b in buckets.items() if len(b) > 1 for i, size in b]
+    items = spark.createDataFrame([*rows, (5, 1, None), (6, 1, [])], "id long, size long, bands array<long>").repartition(6)
+    got = shared_buckets(Workspace(spark, "test"), items)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert shared_buckets(Workspace(spark, "test"), items.limit(0)).count() == 0
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(1)
     base = prose(rng, 200)
