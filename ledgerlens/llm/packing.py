@@ -10,6 +10,7 @@ Tokens are never moved for that: a sequence that joins another only gets a new n
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
@@ -157,9 +158,9 @@ def _merged(underfull: DataFrame, ws: Workspace, length: int, group: int) -> Dat
         return pa.Table.from_pylist([dict(zip(("bin", "target", "shift", "room", "on"), row)) for row in rows], schema)
 
     schema = pa.schema([("bin", pa.int64()), ("target", pa.int64()), ("shift", pa.int32()), ("room", pa.int32()), ("on", pa.bool_())])
-    moves = None
+    moves, groups = None, math.inf
     while n := underfull.count():
-        groups = -(-n // group)
+        groups = min(-(-n // group), groups - 1)  # always fewer, so that bins left alone meet others in the next round
         found = ws.save(underfull.groupBy(F.pmod(F.xxhash64("bin"), F.lit(groups)))
                         .applyInArrow(packed, "bin long, target long, shift int, room int, on boolean"))
         new = found.where("bin <> target").select("bin", "target", "shift")
