@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import network as nn
-from ledgerlens.operators.train import TrainConfig, prepare_shards, train
+from ledgerlens.operators.train import TrainConfig, _merged, prepare_shards, train
 
 
 def _rows(spark, n):
@@ -41,3 +42,12 @@ def test_rows_of_a_fit_are_bounded_with_equal_shares(spark):
     chosen.unpersist()
     assert 430 < sum(n.values()) < 570
     assert 0.4 < n[1.0] / sum(n.values()) < 0.6
+
+
+def test_one_averaged_state_leaves_an_epoch():
+    states = [np.array([1.0, 2.0]), np.array([5.0, 6.0])]
+    rows = pd.DataFrame({"kind": ["train", "validation", "train"], "shard": [1, -1, 0], "n": [3, 4, 1],
+                         "state": [states[0].tobytes(), None, states[1].tobytes()]})
+    out = pd.concat(_merged(iter([rows.head(1), rows.tail(2)])))
+    assert out["state"].notna().sum() == 1 and sorted(out["kind"]) == ["merged", "train", "train", "validation"]
+    assert np.frombuffer(out.loc[out["kind"] == "merged", "state"].item()).tolist() == [2.0, 3.0]
