@@ -122,3 +122,14 @@ def test_single_precision_predictions_and_estimates_agree_with_double():
     fast = nn.kernel_shap(lambda z: nn.predict(p, z), x[0], x[1:50], 64, 3, quick=quick)
     assert np.allclose(exact, fast, atol=1e-5)
     assert abs(fast.sum() - (nn.predict(p, x[:1])[0] - nn.predict(p, x[1:50]).mean())) < 1e-12
+
+
+def test_rows_that_share_coalitions_get_the_same_kernel_attributions():
+    rng = np.random.default_rng(5)
+    for d, n in ((20, 64), (4, 64), (1, 64)):
+        p = nn.init_params(d, 1)
+        x, background = rng.normal(size=(3, d)), rng.normal(size=(30, d))
+        got = nn.kernel_shap_rows(p, x, background, n, 3)
+        want = [nn.kernel_shap(lambda z: nn.predict(p, z), row, background, n, 3) for row in x]
+        assert np.allclose(got, want, atol=1e-6)
+        assert np.allclose(got.sum(axis=1), nn.predict(p, x) - nn.predict(p, background).mean(), atol=1e-12)
