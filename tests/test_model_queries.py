@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlens.functions.items import ITEM_NAMES
 from ledgerlens.operators import network as nn
+from ledgerlens.operators.features import FeatureStats
 from ledgerlens.operators.train import TrainConfig
 from ledgerlens.plans import explain_jobs, feature_jobs, model_jobs, statement_jobs
 from ledgerlens.plans.labelling import build_labelled
@@ -155,3 +156,15 @@ def test_contributions_and_reports(spark, sf001, model, requests, shapley):
         assert abs(float(r.probability_text.rstrip("%")) - 100 * p[r.request_id]) < 0.006 and all(x in r.report for x in [*r.factors, r.advice, r.probability_text])
         advice.setdefault(r.risk_level, set()).add(r.advice)
     assert all(len(a) == 1 for a in advice.values())
+
+
+def test_attribution_tasks_stay_small_and_rank_ties_by_name(spark, monkeypatch):
+    monkeypatch.setattr(explain_jobs, "TASK_ROWS", 10)
+    names = ["b", "a", "c"]
+    stats = FeatureStats(names, [1] * 3, [0.0] * 3, [0.0] * 3, [0.0] * 3, [1.0] * 3)
+    model = model_jobs.Model(stats, nn.init_params(3, 1), background=np.zeros((2, 3)))
+    requests = spark.createDataFrame([(i, float(i), 1.0, 2.0) for i in range(200)], "request_id long, a double, b double, c double")
+    assert explain_jobs.attributions(requests, model).rdd.getNumPartitions() == 20
+    per = spark.createDataFrame([(1, [1.0, 2.0, 3.0], [0.5, -0.5, 0.7])], "request_id long, values array<double>, shap array<double>")
+    top = explain_jobs.top_contributions_frame(per, model, 3).orderBy("rank").collect()
+    assert [(r["feature"], r["value"], r["shap"]) for r in top] == [("c", 3.0, 0.7), ("a", 2.0, -0.5), ("b", 1.0, 0.5)]
