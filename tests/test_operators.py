@@ -133,3 +133,26 @@ def test_rows_that_share_coalitions_get_the_same_kernel_attributions():
         want = [nn.kernel_shap(lambda z: nn.predict(p, z), row, background, n, 3) for row in x]
         assert np.allclose(got, want, atol=1e-6)
         assert np.allclose(got.sum(axis=1), nn.predict(p, x) - nn.predict(p, background).mean(), atol=1e-12)
+
+
+def test_attributions_use_the_usual_background_values():
+    rng = np.random.default_rng(5)
+    p = {k: v + rng.random(v.shape) * 0.2 for k, v in nn.init_params(7, 1).items()}
+    background = np.where(rng.random((20, 7)) < 0.3, rng.normal(size=(20, 7)), 0.4)
+    background[:, 6] = 1.5
+    x = np.vstack([rng.normal(size=(200, 7)), background[:3]])
+    x[:, 6] = 1.5
+    phi = nn.deep_shap(p, x, background, chunk=64)
+    pairs = np.mean([nn.deep_shap(p, x, row[None]) for row in background], axis=0)
+    assert np.allclose(phi, pairs, atol=1e-12) and not phi[:, 6].any()
+    assert np.allclose(phi.sum(axis=1), nn.predict(p, x) - nn.predict(p, background).mean(), atol=1e-12)
+
+
+def test_wide_statements_shuffle_cells_once(spark):
+    cells = spark.createDataFrame([("a", "q1", "R_1", 1.0), ("a", "q1", "r_1", 2.0), ("b", None, "R_1", 3.0), ("b", "q1", "odd.`key`", 4.0)],
+                                  "company string, period string, item_key string, amount double")
+    wide = st.wide_statements(cells, ["R_1", "r_1", "none_2"], named=False)
+    assert wide.columns == ["company", "period", "R_1", "r_1", "none_2"]
+    assert wide._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(") == 1
+    assert sorted(map(str, map(tuple, wide.collect()))) == sorted(map(str, [("a", "q1", 1.0, 2.0, None), ("b", None, 3.0, None, None), ("b", "q1", None, None, None)]))
+    assert st.wide_statements(cells, []).count() == 3
