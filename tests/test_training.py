@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import network as nn
-from ledgerlens.operators.train import TrainConfig, _merged, prepare_shards, train
+from ledgerlens.operators.train import TrainConfig, _blocks, _gathered, _merged, prepare_shards, train
 
 
 def _rows(spark, n):
@@ -51,3 +51,19 @@ def test_one_averaged_state_leaves_an_epoch():
     out = pd.concat(_merged(iter([rows.head(1), rows.tail(2)])))
     assert out["state"].notna().sum() == 1 and sorted(out["kind"]) == ["merged", "train", "train", "validation"]
     assert np.frombuffer(out.loc[out["kind"] == "merged", "state"].item()).tolist() == [2.0, 3.0]
+
+
+def test_blocks_leave_before_all_rows_are_read():
+    read = []
+
+    def batches():
+        for i in range(3):
+            read.append(i)
+            yield pd.DataFrame({"shard": [0, 0], "split": ["train", "validation"], "h": [i, i], "features": [[float(i)], [9.0]],
+                                "label": [1.0, 0.0], "weight": [1.0, 1.0]})
+
+    blocks = _blocks(batches())
+    first = next(blocks)
+    assert read == [0] and np.frombuffer(first["x"][0]).tolist() == [0.0]
+    parts = _gathered(iter([first, *blocks]), 1, ("train", "validation"))
+    assert parts["train", 0][0].tolist() == [[0.0], [1.0], [2.0]] and parts["validation", -1][1].tolist() == [0.0] * 3
