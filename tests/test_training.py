@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.numeric import seeded_hash60
 from ledgerlens.operators import network as nn
 from ledgerlens.operators.train import TrainConfig, _blocks, _gathered, _merged, prepare_shards, train
+from ledgerlens.plans.model_jobs import SEED, background_rows
 
 
 def _rows(spark, n):
@@ -67,3 +69,13 @@ def test_blocks_leave_before_all_rows_are_read():
     assert read == [0] and np.frombuffer(first["x"][0]).tolist() == [0.0]
     parts = _gathered(iter([first, *blocks]), 1, ("train", "validation"))
     assert parts["train", 0][0].tolist() == [[0.0], [1.0], [2.0]] and parts["validation", -1][1].tolist() == [0.0] * 3
+
+
+def test_background_rows_are_found_from_their_keys(spark):
+    rows = _rows(spark, 2000).repartition(40)
+    chosen = background_rows(rows, ["id"], 30)
+    h = seeded_hash60(SEED + 1, "id")
+    assert [r["id"] for r in chosen.collect()] == [r["id"] for r in rows.orderBy(h, "id").limit(30).collect()]
+    sorted_rows = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in sorted_rows  # of each partition's rows, only chosen ones are sorted and sent
+    assert background_rows(rows.where("id < 5"), ["id"], 30).count() == 5 and background_rows(rows.where("id < 0"), ["id"], 30).count() == 0
