@@ -148,6 +148,18 @@ def test_attributions_use_the_usual_background_values():
     assert np.allclose(phi.sum(axis=1), nn.predict(p, x) - nn.predict(p, background).mean(), atol=1e-12)
 
 
+def test_single_precision_attributions_add_up_and_agree_with_double():
+    rng = np.random.default_rng(6)
+    p = {k: v + rng.random(v.shape) * 0.2 for k, v in nn.init_params(40, 1).items()}
+    background = rng.normal(size=(30, 40))
+    background[:, 39] = 0.5
+    x = np.vstack([rng.normal(size=(300, 40)), background[:2], rng.normal(size=(2, 40)) * 1e5])
+    x[:, 39] = 0.5
+    single, double = nn.deep_shap_single(p, x, background), nn.deep_shap(p, x, background)
+    assert np.allclose(single, double, atol=1e-6) and not single[:, 39].any()
+    assert np.allclose(single.sum(axis=1), nn.predict(p, x) - nn.predict(p, background).mean(), atol=1e-12)
+
+
 def test_wide_statements_shuffle_cells_once(spark):
     cells = spark.createDataFrame([("a", "q1", "R_1", 1.0), ("a", "q1", "r_1", 2.0), ("b", None, "R_1", 3.0), ("b", "q1", "odd.`key`", 4.0)],
                                   "company string, period string, item_key string, amount double")
