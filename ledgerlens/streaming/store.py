@@ -22,16 +22,24 @@ from ledgerlens.operators import statements as st
 from ledgerlens.session import checkpointed
 
 CELL_KEY = ["company", "period", "item_key"]
+TASK_ROWS = 500_000  # rows whose cells one task gathers, about
 STORE_SCHEMA = "company string, period string, item_key string, amount double, record_no bigint, batch long"
 
 
+def _first_amounts(rows: DataFrame) -> DataFrame:
+    """Per cell the amount with the smallest record number.
+
+    Rows are dealt by cell to as many tasks as they need. Few of them share a cell, so grouping
+    them where they are read would only fill the memory of tasks that grow with the files.
+    """
+    return rows.repartition(rows.count() // TASK_ROWS + 1, *CELL_KEY).groupBy(*CELL_KEY).agg(
+        F.min("record_no").alias("record_no"), F.min_by("amount", "record_no").alias("amount"))
+
+
 def candidate_cells(items: DataFrame) -> DataFrame:
     """Per cell of a batch, its usable amount with the smallest record number."""
-    usable = st.usable_rows(items).select(
-        "company", "period", st.item_key_expr().alias("item_key"), "amount", "record_no")
-    return usable.groupBy(*CELL_KEY).agg(
-        F.min("record_no").alias("record_no"),
-        F.min_by("amount", "record_no").alias("amount"))
+    return _first_amounts(st.usable_rows(items).select(
+        "company", "period", st.item_key_expr().alias("item_key"), "amount", "record_no"))
 
 
 def write_batch(cells: DataFrame, store_dir: str, batch_id: int) -> None:
@@ -47,8 +55,7 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], "company string, period string, item_key string, amount double, "
                                          "record_no bigint")
-    return raw.groupBy(*CELL_KEY).agg(F.min("record_no").alias("record_no"),
-                                      F.min_by("amount", "record_no").alias("amount"))
+    return _first_amounts(raw)
 
 
 def merge_rows(spark: SparkSession, items: DataFrame, store_dir: str, batch_id: int) -> None:
