@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import statements as st
-from ledgerlens.session import checkpointed
 
 CELL_KEY = ["company", "period", "item_key"]
 TASK_ROWS = 500_000  # rows whose cells one task gathers, about
@@ -48,14 +47,16 @@ def write_batch(cells: DataFrame, store_dir: str, batch_id: int) -> None:
     cells.select(*CELL_KEY, "amount", "record_no").write.mode("overwrite").parquet(path)
 
 
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current cells: per cell the candidate with the smallest record number."""
+def _candidates(spark: SparkSession, store_dir: str) -> DataFrame:
     try:
-        raw = spark.read.schema(STORE_SCHEMA).parquet(store_dir)
+        return spark.read.schema(STORE_SCHEMA).parquet(store_dir)
     except AnalysisException:
-        return spark.createDataFrame([], "company string, period string, item_key string, amount double, "
-                                         "record_no bigint")
-    return _first_amounts(raw)
+        return spark.createDataFrame([], STORE_SCHEMA)
+
+
+def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current cells: per cell the candidate with the smallest record number."""
+    return _first_amounts(_candidates(spark, store_dir))
 
 
 def merge_rows(spark: SparkSession, items: DataFrame, store_dir: str, batch_id: int) -> None:
@@ -68,15 +69,16 @@ def compact(spark: SparkSession, store_dir: str, out_dir: str) -> None:
     write_batch(read_store(spark, store_dir), out_dir, 0)
 
 
-def wide_from_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, list[str]]:
-    """The wide statements of the store as it is now, materialised.
+def item_keys(spark: SparkSession, store_dir: str) -> list[str]:
+    """The item keys of all cells, in code-point order."""
+    return st.distinct_item_keys(_candidates(spark, store_dir))
 
-    Not cached: a cached read of the same folder would be reused by Spark for
-    later reads of it and hide batches written since.
-    """
-    cells = read_store(spark, store_dir).select(*CELL_KEY, "amount")
-    keys = st.distinct_item_keys(cells)
-    return checkpointed(st.wide_statements(cells, keys)), keys
+
+def changed_cells(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
+    """The current cells of every statement that a batch has cells of, those from other batches included."""
+    candidates = _candidates(spark, store_dir)
+    changed = candidates.where(F.col("batch") == batch_id).select(*st.KEYS).distinct()
+    return _first_amounts(candidates.join(changed, st.KEYS, "left_semi"))
 
 
 def upsert_statements(spark: SparkSession, items: DataFrame, store_dir: str, split_at: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The cell store and the streams that feed it."""
 
-from ledgerlens.streaming import store
+from ledgerlens.plans.labelling import build_labelled
+from ledgerlens.streaming import jobs, store
 
 
 def test_tasks_of_the_cell_store_stay_small(spark, tmp_path, monkeypatch):
@@ -14,3 +15,22 @@ def test_tasks_of_the_cell_store_stay_small(spark, tmp_path, monkeypatch):
     current = store.read_store(spark, str(tmp_path))
     assert current.rdd.getNumPartitions() == 11  # 500 cells in each batch
     assert {(r["company"], r["amount"]) for r in current.collect()} == {(f"c{i}", float(i)) for i in range(500)}
+
+
+def test_batches_label_only_statements_they_change(spark, odd, tmp_path):
+    """Late rows, new items and moved medians included, the current table is that of all rows at once."""
+    items = spark.read.parquet(f"{odd}/line_items.parquet")
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    late = items.where("record_no % 7 = 0 AND period < '2010'")
+    for part in (items.join(late, "record_no", "left_anti").select(*items.columns), late):
+        part.coalesce(1).write.mode("append").parquet(source)
+        jobs.run_cell_stream(spark, source, out, str(tmp_path / "checkpoint"), labels=True)
+    expected = build_labelled(spark, odd, reuse=False).table
+    names = sorted(expected.columns)
+    current = jobs.latest_labels(spark, out)
+    assert sorted(current.columns) == names
+    rows = lambda df: sorted(map(repr, df.select("company", "period", *names).collect()))
+    assert rows(current) == rows(expected)
+    second = spark.read.parquet(f"{out}/labelled/version=1")
+    changed = late.where("company IS NOT NULL AND report IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)")
+    assert 0 < second.count() == changed.select("company", "period").distinct().count() < expected.count()
